@@ -38,6 +38,7 @@ CASES = {
     "top_nightlife_spots": (on_tables.top_nightlife_spots, analyses_sql.TOP_NIGHTLIFE_SPOTS_SQL),
     "monthly_top_routes": (on_tables.monthly_top_routes, analyses_sql.MONTHLY_TOP_ROUTES_SQL),
     "monthly_top_locations": (on_tables.monthly_top_locations, analyses_sql.MONTHLY_TOP_LOCATIONS_SQL),
+    "monthly_top_expensive_routes": (on_tables.monthly_top_expensive_routes, analyses_sql.MONTHLY_TOP_EXPENSIVE_ROUTES_SQL),
     "monthly_top_nightlife_spots": (on_tables.monthly_top_nightlife_spots, analyses_sql.MONTHLY_TOP_NIGHTLIFE_SPOTS_SQL),
     "yearly_top_routes": (on_tables.yearly_top_routes, analyses_sql.YEARLY_TOP_ROUTES_SQL),
     "yearly_top_nightlife_spots": (on_tables.yearly_top_nightlife_spots, analyses_sql.YEARLY_TOP_NIGHTLIFE_SPOTS_SQL),

@@ -140,6 +140,11 @@ def monthly_top_routes(rides: DataFrame, year: int = S.DEFAULT_YEAR, k: int = S.
     return top_k_per_group(monthly_route_counts(rides, year), ["month"], "trip_count", "route", k)
 
 
+def monthly_top_expensive_routes(rides: DataFrame, year: int = S.DEFAULT_YEAR, k: int = S.TOP_K) -> DataFrame:
+    """(month, rank, route, max_fare): each month's k routes with the highest single valid fare."""
+    return top_k_per_group(monthly_route_max_fares(rides, year), ["month"], "max_fare", "route", k)
+
+
 def monthly_top_locations(rides: DataFrame, year: int = S.DEFAULT_YEAR, k: int = S.TOP_K) -> DataFrame:
     """(month, location_type, rank, location, trip_count) per month and endpoint type."""
     return top_k_per_group(

@@ -63,6 +63,7 @@ TOP_NIGHTLIFE_SPOTS_SQL = f"WITH t AS ({NIGHTLIFE_TOTALS_SQL}) {_top('t', 'trip_
 
 # Top five of every month.
 MONTHLY_TOP_ROUTES_SQL = f"WITH t AS ({MONTHLY_ROUTE_COUNTS_SQL}) {_top_per('t', 'month', 'trip_count', 'route')}"
+MONTHLY_TOP_EXPENSIVE_ROUTES_SQL = f"WITH t AS ({MONTHLY_ROUTE_MAX_FARES_SQL}) {_top_per('t', 'month', 'max_fare', 'route')}"
 MONTHLY_TOP_LOCATIONS_SQL = (
     f"WITH t AS ({MONTHLY_LOCATION_COUNTS_SQL}) {_top_per('t', 'month, location_type', 'trip_count', 'location')}"
 )

@@ -143,6 +143,10 @@ def monthly_top_routes(spark: SparkSession, d: str) -> DataFrame:
     return AN.monthly_top_routes(_rides(spark, d))
 
 
+def monthly_top_expensive_routes(spark: SparkSession, d: str) -> DataFrame:
+    return AN.monthly_top_expensive_routes(_rides(spark, d))
+
+
 def monthly_top_locations(spark: SparkSession, d: str) -> DataFrame:
     return AN.monthly_top_locations(_rides(spark, d))
 
