@@ -47,10 +47,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written intermediate tables."""
+    """The cluster's shared folder for checkpoints and written intermediate tables.
+
+    Read from ``spark.checkpoint.dir``.  A local session without the setting
+    gets a fresh temporary folder; a cluster session must name one that every
+    executor can reach.
+    """
     folder = spark.conf.get(CHECKPOINT_KEY, None)
     if not folder:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tripgrid-ckpt-")
+        spark.conf.set(CHECKPOINT_KEY, folder)
     return folder.rstrip("/")
 
 
