@@ -1,9 +1,11 @@
 """Validation report: why each analysis rejects the trips it does not keep.
 
 Every row gets, per analysis, the first failing check in a fixed order, or
-'kept'.  All four analyses are judged in one scan: each row expands into
-four (analysis, reason) pairs that are counted with a partial aggregation,
-so only a handful of counters per task cross the shuffle.
+'kept'.  The checks are shared by the analyses, so each is evaluated once
+per row as a flag, and the rows are first counted per combination of flags
+(at most a few thousand combinations, collapsed by the partial aggregation
+inside each task).  Reasons are then assigned to those few combination rows
+for all four analyses at once.
 """
 
 from __future__ import annotations
@@ -15,42 +17,57 @@ from tripgrid import settings as S
 from tripgrid.operators import filters
 
 REASONS = ("header", "year", "month", "hour", "missing_coordinate", "zero_coordinate", "outside_box", "fare", "kept")
-
-# Checks per analysis, in order; each is (reason, keep predicate).
+ANALYSES = ("routes", "expensive_routes", "locations", "nightlife")
 _BOTH = ("pickup", "dropoff")
+_DROP = ("dropoff",)
+
+
+def _flags(year: int, box: S.Box) -> dict[str, Column]:
+    return {
+        "header_ok": filters.not_header(),
+        "year_ok": filters.in_year(year),
+        "month_ok": filters.valid_month(),
+        "hour_ok": filters.night_hours(),
+        "read_all": filters.readable_coordinates(_BOTH) & filters.on_grid(_BOTH, S.ROUTE_PRECISION),
+        "read_drop": filters.readable_coordinates(_DROP) & filters.on_grid(_DROP, S.CELL_PRECISION),
+        "nonzero_all": filters.nonzero(_BOTH),
+        "nonzero_drop": filters.nonzero(_DROP),
+        "box_all": filters.inside_box(_BOTH, box),
+        "box_drop": filters.inside_box(_DROP, box),
+        "fare_ok": filters.fare_ok(),
+    }
 
 
-def _checks(analysis: str, year: int, box: S.Box) -> list[tuple[str, Column]]:
-    ends = ("dropoff",) if analysis == "nightlife" else _BOTH
-    precision = S.ROUTE_PRECISION if analysis in ("routes", "expensive_routes") else S.CELL_PRECISION
-    checks = [
-        ("header", filters.not_header()),
-        ("year", filters.in_year(year)),
-        ("month", filters.valid_month()),
-    ]
+def _checks(analysis: str) -> list[tuple[str, str]]:
+    """(reason, flag column) in order for one analysis."""
+    ends = "drop" if analysis == "nightlife" else "all"
+    checks = [("header", "header_ok"), ("year", "year_ok"), ("month", "month_ok")]
     if analysis == "nightlife":
-        checks.append(("hour", filters.night_hours()))
-    checks.append(("missing_coordinate", filters.readable_coordinates(ends) & filters.on_grid(ends, precision)))
-    checks.append(("zero_coordinate", filters.nonzero(ends)))
+        checks.append(("hour", "hour_ok"))
+    checks += [("missing_coordinate", f"read_{ends}"), ("zero_coordinate", f"nonzero_{ends}")]
     if analysis in ("locations", "nightlife"):
-        checks.append(("outside_box", filters.inside_box(ends, box)))
+        checks.append(("outside_box", f"box_{ends}"))
     if analysis == "expensive_routes":
-        checks.append(("fare", filters.fare_ok()))
+        checks.append(("fare", "fare_ok"))
     return checks
 
 
-def first_failure(analysis: str, year: int = S.DEFAULT_YEAR, box: S.Box = S.CITY_BOX) -> Column:
-    """The reason a row is rejected by the analysis, or 'kept'."""
+def first_failure(analysis: str) -> Column:
+    """The reason a row (given its flag columns) is rejected by the analysis, or 'kept'."""
     expr = None
-    for reason, keep in _checks(analysis, year, box):
-        fails = ~F.coalesce(keep, F.lit(False))
+    for reason, flag in _checks(analysis):
+        fails = ~F.col(flag)
         expr = F.when(fails, F.lit(reason)) if expr is None else expr.when(fails, F.lit(reason))
     return expr.otherwise(F.lit("kept"))
 
 
 def trip_reject_counts(rides: DataFrame, year: int = S.DEFAULT_YEAR, box: S.Box = S.CITY_BOX) -> DataFrame:
     """(analysis, reason, row_count) for the four analyses, repeats included."""
-    analyses = ("routes", "expensive_routes", "locations", "nightlife")
-    pairs = F.array(*[F.struct(F.lit(a).alias("analysis"), first_failure(a, year, box).alias("reason")) for a in analyses])
-    exploded = rides.select(F.inline(pairs))
-    return exploded.groupBy("analysis", "reason").agg(F.count(F.lit(1)).alias("row_count"))
+    flags = _flags(year, box)
+    flagged = rides.select(*[F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()])
+    combos = flagged.groupBy(*flags).agg(F.count(F.lit(1)).alias("n"))
+    per_analysis = F.array(
+        *[F.struct(F.lit(a).alias("analysis"), first_failure(a).alias("reason"), F.col("n").alias("n")) for a in ANALYSES]
+    )
+    reasons = combos.select(F.inline(per_analysis))
+    return reasons.groupBy("analysis", "reason").agg(F.sum("n").cast("bigint").alias("row_count"))

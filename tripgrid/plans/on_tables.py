@@ -23,7 +23,7 @@ from tripgrid.plans import publish as PB
 from tripgrid.plans import saved as SV
 from tripgrid.plans import versioned
 from tripgrid.session import ensure_checkpoint_dir, run_folder
-from tripgrid.sources import sinks
+from tripgrid.sources import files, sinks
 from tripgrid.sources import tables as TB
 from tripgrid.sources.saved_lines import parse_monthly_lines as parse_monthly
 from tripgrid.sources.saved_lines import parse_totals_lines as parse_totals
@@ -325,14 +325,16 @@ def word_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def _stream_monthly(spark: SparkSession, d: str, analysis: str) -> DataFrame:
     out = run_folder(spark, f"stream_monthly_{analysis}")
-    q = ST.start_monthly_stream(spark, d, analysis, out, f"{out}/_checkpoint", file_glob="rides.parquet")
+    folder, glob = files.stream_location(spark, TB.table_path(d, "rides"))
+    q = ST.start_monthly_stream(spark, folder, analysis, out, f"{out}/_checkpoint", file_glob=glob)
     ST.run_to_end(q)
     return ST.read_monthly_stream(spark, out, analysis)
 
 
 def _stream_top(spark: SparkSession, d: str, analysis: str) -> DataFrame:
     out = run_folder(spark, f"stream_top_{analysis}")
-    q = ST.start_top_stream(spark, d, analysis, out, f"{out}/_checkpoint", file_glob="rides.parquet")
+    folder, glob = files.stream_location(spark, TB.table_path(d, "rides"))
+    q = ST.start_top_stream(spark, folder, analysis, out, f"{out}/_checkpoint", file_glob=glob)
     ST.run_to_end(q)
     return ST.read_top_stream(spark, out, analysis)
 
@@ -371,8 +373,7 @@ def stream_top_nightlife_spots(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_trip_ingest(spark: SparkSession, d: str) -> DataFrame:
     out = run_folder(spark, "stream_trip_ingest")
-    q = IN.start_trip_ingest(
-        spark, d, f"{out}/trips", f"{out}/quarantine", f"{out}/_checkpoint", file_glob="ride_lines.parquet"
-    )
+    folder, glob = files.stream_location(spark, TB.table_path(d, "ride_lines"))
+    q = IN.start_trip_ingest(spark, folder, f"{out}/trips", f"{out}/quarantine", f"{out}/_checkpoint", file_glob=glob)
     ST.run_to_end(q)
     return IN.read_ingested_trips(spark, f"{out}/trips")

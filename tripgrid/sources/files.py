@@ -30,3 +30,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def stream_location(spark: SparkSession, table_path: str) -> tuple[str, str | None]:
+    """(folder, file glob) to stream a table stored either as a folder or as one file."""
+    if is_directory(spark, table_path):
+        return table_path, None
+    folder, name = table_path.rstrip("/").rsplit("/", 1)
+    return folder, name
