@@ -27,11 +27,11 @@ ROUTE = P.ROUTE_KEYS
 CELL = P.CELL_KEYS
 
 
-def _route(df: DataFrame) -> F.Column:
+def _route() -> F.Column:
     return grid.route_label(*ROUTE).alias("route")
 
 
-def _location(df: DataFrame) -> F.Column:
+def _location() -> F.Column:
     return grid.cell_label(*CELL).alias("location")
 
 
@@ -42,7 +42,7 @@ def monthly_route_counts(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision
     """(month, route, trip_count): the popular-routes monthly table."""
     keyed = P.route_keys(rides, year, precision, extra=())
     counts = A.count_by(keyed, ["month", *ROUTE])
-    return counts.select("month", _route(counts), "trip_count")
+    return counts.select("month", _route(), "trip_count")
 
 
 def monthly_route_max_fares(
@@ -51,7 +51,7 @@ def monthly_route_max_fares(
     """(month, route, max_fare): the expensive-routes monthly table."""
     keyed = P.expensive_route_keys(rides, year, precision, extra=())
     best = A.max_by_key(keyed, ["month", *ROUTE], "fare_amount", "max_fare")
-    return best.select("month", _route(best), "max_fare")
+    return best.select("month", _route(), "max_fare")
 
 
 def monthly_location_counts(
@@ -60,7 +60,7 @@ def monthly_location_counts(
     """(month, location_type, location, trip_count): the popular-locations monthly table."""
     keyed = P.endpoint_keys(rides, year, precision, extra=())
     counts = A.count_by(keyed, ["month", "location_type", *CELL])
-    return counts.select("month", "location_type", _location(counts), "trip_count")
+    return counts.select("month", "location_type", _location(), "trip_count")
 
 
 def monthly_nightlife_counts(
@@ -69,7 +69,7 @@ def monthly_nightlife_counts(
     """(month, location, trip_count): the nightlife monthly table."""
     keyed = P.nightlife_keys(rides, year, precision, extra=())
     counts = A.count_by(keyed, ["month", *CELL])
-    return counts.select("month", _location(counts), "trip_count")
+    return counts.select("month", _location(), "trip_count")
 
 
 # Totals over the year ----------------------------------------------------------
@@ -78,25 +78,25 @@ def monthly_nightlife_counts(
 def route_totals(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.ROUTE_PRECISION) -> DataFrame:
     """(route, trip_count) over all months of the year."""
     counts = A.count_by(P.route_keys(rides, year, precision, extra=()), list(ROUTE))
-    return counts.select(_route(counts), "trip_count")
+    return counts.select(_route(), "trip_count")
 
 
 def route_max_fares(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.ROUTE_PRECISION) -> DataFrame:
     """(route, max_fare): each route's highest valid fare of the year."""
     best = A.max_by_key(P.expensive_route_keys(rides, year, precision, extra=()), list(ROUTE), "fare_amount", "max_fare")
-    return best.select(_route(best), "max_fare")
+    return best.select(_route(), "max_fare")
 
 
 def location_totals(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.CELL_PRECISION) -> DataFrame:
     """(location_type, location, trip_count) over all months; the two types stay apart."""
     counts = A.count_by(P.endpoint_keys(rides, year, precision, extra=()), ["location_type", *CELL])
-    return counts.select("location_type", _location(counts), "trip_count")
+    return counts.select("location_type", _location(), "trip_count")
 
 
 def nightlife_totals(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.CELL_PRECISION) -> DataFrame:
     """(location, trip_count): night dropoffs per cell over all months."""
     counts = A.count_by(P.nightlife_keys(rides, year, precision, extra=()), list(CELL))
-    return counts.select(_location(counts), "trip_count")
+    return counts.select(_location(), "trip_count")
 
 
 # Roll-ups of saved monthly tables --------------------------------------------
@@ -173,7 +173,7 @@ def yearly_top_routes(rides: DataFrame, k: int = S.TOP_K, precision: int = S.ROU
     coords = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
     keyed = kept.select("year", *[grid.snap(c, precision).alias(n) for c, n in zip(coords, ROUTE)])
     counts = A.count_by(keyed, ["year", *ROUTE])
-    totals = counts.select("year", _route(counts), "trip_count")
+    totals = counts.select("year", _route(), "trip_count")
     return top_k_per_group(totals, ["year"], "trip_count", "route", k)
 
 
@@ -195,5 +195,5 @@ def yearly_top_nightlife_spots(
         grid.snap("dropoff_latitude", precision).alias("lat"),
     )
     counts = A.count_by(keyed, ["year", *CELL])
-    totals = counts.select("year", _location(counts), "trip_count")
+    totals = counts.select("year", _location(), "trip_count")
     return top_k_per_group(totals, ["year"], "trip_count", "location", k)

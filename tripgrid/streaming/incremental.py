@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -46,7 +46,7 @@ class StreamSpec:
     label: str
     measure: str
 
-    def labelled(self, df: DataFrame) -> F.Column:
+    def labelled(self) -> F.Column:
         if self.label == "route":
             return grid.route_label(*self.keys).alias("route")
         return grid.cell_label(*self.keys).alias("location")
@@ -113,7 +113,7 @@ def start_monthly_stream(
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("month", *spec.groups, spec.labelled(batch), spec.measure)
+        rows = batch.select("month", *spec.groups, spec.labelled(), spec.measure)
         rows.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
     return _start(agg, write, checkpoint, trigger, None)
@@ -166,7 +166,7 @@ def start_top_stream(
     cols = [*spec.groups, spec.label, spec.measure]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*spec.groups, spec.labelled(batch), spec.measure)
+        changed = batch.select(*spec.groups, spec.labelled(), spec.measure)
         earlier = [b for b in _committed_batches(spark, folder) if b < batch_id]
         if earlier:
             previous = spark.read.parquet(f"{folder}/batch_id={earlier[-1]}").select(*cols)
