@@ -132,3 +132,12 @@ def test_merge_is_idempotent_per_batch(spark, small, scratch):
     twice = versioned.upsert(spark, table, batch, "b2", SV.merge_route_counts)
     assert twice.agg(F.sum("trip_count")).first()[0] == total_once + batch.agg(F.sum("trip_count")).first()[0]
     assert versioned.latest_version(spark, table) == 2
+
+
+def test_failed_stage_stops_the_run(spark, small, scratch):
+    import pytest
+
+    lines = read_ride_lines(spark, small)
+    with pytest.raises(ValueError):
+        PB.publish(spark, lines, f"{scratch}/bad", analyses=("routes", "no_such_analysis"))
+    assert not os.path.exists(_local(f"{scratch}/bad"))
