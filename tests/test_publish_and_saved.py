@@ -141,3 +141,27 @@ def test_failed_stage_stops_the_run(spark, small, scratch):
     with pytest.raises(ValueError):
         PB.publish(spark, lines, f"{scratch}/bad", analyses=("routes", "no_such_analysis"))
     assert not os.path.exists(_local(f"{scratch}/bad"))
+
+
+def test_read_monthly_from_text_and_parquet_agree(spark, small, scratch):
+    from tripgrid.sources.saved_lines import read_monthly
+
+    lines = read_ride_lines(spark, small)
+    out = f"{scratch}/pub"
+    PB.publish(spark, lines, out, monthly_format="text")
+    for a in PB.ANALYSES:
+        text = read_monthly(spark, f"{out}/monthly_text/analysis={a}", a, fmt="text")
+        table = read_monthly(spark, f"{out}/monthly", a)
+        assert bag(text.collect()) == bag(table.collect())
+
+
+def test_read_totals_from_text(spark, scratch):
+    from tripgrid.sources.saved_lines import read_totals
+
+    folder = _local(f"{scratch}/totals")
+    os.makedirs(folder)
+    # Made-up totals lines of the locations analysis, one malformed.
+    with open(f"{folder}/part-r-00000", "w") as fh:
+        fh.write("PICKUP__-73.9800,40.7500\t7\nDROPOFF__-73.9900,40.7600\t6\nbroken\n")
+    got = sorted(tuple(r) for r in read_totals(spark, folder, "locations").collect())
+    assert got == [("DROPOFF", "-73.9900,40.7600", 6), ("PICKUP", "-73.9800,40.7500", 7)]

@@ -97,3 +97,39 @@ def read_saved_text(spark: SparkSession, path: str, root: str | None = None) ->
     raw = spark.read.text(path)
     rel = F.regexp_extract(F.col("_metadata.file_path"), re.escape(base) + "(.*)$", 1)
     return raw.select(rel.alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+
+
+def _as_folder(raw: DataFrame, folder: str) -> DataFrame:
+    """Text lines of one saved table, labelled with the folder name of its analysis."""
+    return raw.select(
+        F.concat(F.lit(folder + "/"), F.col("_metadata.file_name")).alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_monthly(spark: SparkSession, path: str, analysis: str, fmt: str = "parquet") -> DataFrame:
+    """A saved monthly table of one analysis, from Parquet or from ``MM__key<TAB>value`` text.
+
+    Returns (month, [location_type,] label, trip_count | max_fare); text lines
+    that do not parse are skipped.
+    """
+    measure = "max_fare" if analysis == "expensive_routes" else "trip_count"
+    typed = ["location_type"] if analysis == "locations" else []
+    if fmt == "parquet":
+        df = spark.read.parquet(path)
+        if "analysis" in df.columns:
+            df = df.filter(F.col("analysis") == analysis)
+        return df.select("month", *typed, "label", measure)
+    if fmt != "text":
+        raise ValueError(f"unknown monthly format {fmt!r}")
+    lines = _as_folder(spark.read.text(path), S.MONTHLY_FOLDERS[analysis])
+    return parse_monthly_lines(lines).select("month", *typed, "label", measure)
+
+
+def read_totals(spark: SparkSession, path: str, analysis: str) -> DataFrame:
+    """Saved totals of one analysis from ``key<TAB>value`` text: ([location_type,] label, measure)."""
+    measure = "max_fare" if analysis == "expensive_routes" else "trip_count"
+    typed = ["location_type"] if analysis == "locations" else []
+    lines = _as_folder(spark.read.text(path), S.TOTALS_FOLDERS[analysis])
+    return parse_totals_lines(lines).select(*typed, "label", measure)
