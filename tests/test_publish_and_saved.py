@@ -165,3 +165,17 @@ def test_read_totals_from_text(spark, scratch):
         fh.write("PICKUP__-73.9800,40.7500\t7\nDROPOFF__-73.9900,40.7600\t6\nbroken\n")
     got = sorted(tuple(r) for r in read_totals(spark, folder, "locations").collect())
     assert got == [("DROPOFF", "-73.9900,40.7600", 6), ("PICKUP", "-73.9800,40.7500", 7)]
+
+
+def test_files_per_month_bounds_the_file_count(spark, small, scratch):
+    lines = read_ride_lines(spark, small)
+    out = f"{scratch}/pub"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranked = PB.publish(spark, lines, out, analyses=("routes",), files_per_month=1)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for m in range(1, 13):
+        files = glob.glob(f"{_local(out)}/monthly/analysis=routes/month={m}/part-*")
+        assert len(files) == 1
+    assert bag(ranked.collect()) == bag(PB.publish(spark, lines, f"{scratch}/plain", analyses=("routes",)).collect())

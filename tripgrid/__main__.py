@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("--year", type=int, default=S.DEFAULT_YEAR)
     pub.add_argument("--k", type=int, default=S.TOP_K)
     pub.add_argument("--text", action="store_true", help="also write the monthly tables as text lines")
+    pub.add_argument("--files-per-month", type=int, default=None, help="bound the files per month folder (one more shuffle)")
     rr = sub.add_parser("rerank", help="top K from saved monthly text output")
     rr.add_argument("--saved", required=True, help="folder whose first level names the output folders")
     rr.add_argument("--analysis", required=True, choices=sorted(_RERANK))
@@ -63,7 +64,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "publish":
         lines = read_trip_csv(spark, args.input)
         analyses = tuple(a for a in args.analyses.split(",") if a)
-        ranked = PB.publish(spark, lines, args.output, analyses, args.year, args.k, "text" if args.text else "parquet")
+        ranked = PB.publish(
+            spark, lines, args.output, analyses, args.year, args.k, "text" if args.text else "parquet", args.files_per_month
+        )
         for row in ranked.orderBy("analysis", "location_type", "rank").collect():
             print("\t".join("" if v is None else str(v) for v in row))
     elif args.command == "rerank":

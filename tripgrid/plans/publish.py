@@ -191,6 +191,7 @@ def publish_monthly(
     out_dir: str,
     analyses: Sequence[str] = ANALYSES,
     year: int = S.DEFAULT_YEAR,
+    files_per_month: int | None = None,
 ) -> None:
     """Stage 1 alone: write the monthly tables under ``out_dir/monthly``.
 
@@ -199,7 +200,9 @@ def publish_monthly(
     not commit.
     """
     rows = analysis_rows(trips_from_lines(lines), analyses, year)
-    sinks.write_monthly(monthly_tables(rows), f"{out_dir.rstrip('/')}/monthly", partitions=("analysis", "month"))
+    sinks.write_monthly(
+        monthly_tables(rows), f"{out_dir.rstrip('/')}/monthly", partitions=("analysis", "month"), files_per_partition=files_per_month
+    )
 
 
 def publish(
@@ -210,18 +213,20 @@ def publish(
     year: int = S.DEFAULT_YEAR,
     k: int = S.TOP_K,
     monthly_format: str = "parquet",
+    files_per_month: int | None = None,
 ) -> DataFrame:
     """Publish monthly tables and rankings for the analyses; returns the ranked rows.
 
     Output layout under ``out_dir``:
     ``monthly/analysis=NAME/month=M/`` and ``ranking/analysis=NAME/part-*.txt``.
     With ``monthly_format='text'`` a text copy of the monthly lines is also
-    written under ``monthly_text/``.
+    written under ``monthly_text/``.  ``files_per_month`` bounds the number
+    of files per month folder (see :func:`tripgrid.sources.sinks.write_monthly`).
     """
     out = out_dir.rstrip("/")
     # Stage 1: monthly tables.  No single task owns a month: each task writes
     # its share of every month it holds.
-    publish_monthly(spark, lines, out, analyses, year)
+    publish_monthly(spark, lines, out, analyses, year, files_per_month)
     if monthly_format == "text":
         saved_for_text = read_published_monthly(spark, out)
         sinks.write_monthly(

@@ -45,13 +45,25 @@ def write_monthly(
     line: Column | None = None,
     partitions: Sequence[str] = ("month",),
     mode: str = "overwrite",
+    files_per_partition: int | None = None,
 ) -> None:
     """Write a monthly table partitioned by month.
 
     ``fmt='text'`` writes the ``line`` column (see :func:`month_key_line`)
     instead of the typed columns.
+
+    By default every task writes its own share of each month, which needs no
+    extra shuffle but writes up to one file per task and month.  With
+    ``files_per_partition=n`` the rows are first spread over n hash buckets
+    per month (one more shuffle), so each month folder gets about n files
+    however many tasks produced it -- the better choice when the table is
+    large and the aggregation ran with many small tasks.
     """
     parts = list(partitions)
+    if files_per_partition:
+        bucket = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
+        slots = files_per_partition * 12 * (4 if len(parts) > 1 else 1)
+        df = df.repartition(slots, *parts, bucket)
     if fmt == "parquet":
         df.write.mode(mode).partitionBy(*parts).parquet(path)
     elif fmt == "text":
