@@ -126,3 +126,29 @@ def test_route_that_wins_the_year_without_leading_a_month(spark):
     winner = AN.top_routes(trips, k=1).collect()[0]
     assert winner.route == "-73.50000,40.50000,-73.40000,40.40000" and winner.trip_count == 7
     assert winner.route not in monthly_leaders
+
+
+def test_rows_the_analyses_treat_as_unreadable(spark):
+    # Made-up lines: NaN and infinite coordinates and fares, a tiny negative
+    # coordinate, months 00 and 13, a line of commas, and a very long key.
+    lines = [
+        "n1,5.0,2013-05-01 10:00:00 UTC,NaN,40.75,-73.99,40.76,1",
+        "n2,NaN,2013-05-01 10:00:00 UTC,-73.98,40.75,-73.99,40.76,1",
+        "n3,5.0,2013-05-01 10:00:00 UTC,-73.98,40.75,1e400,40.76,1",
+        "n4,5.0,2013-05-01 10:00:00 UTC,-0.000001,40.75,-73.99,40.76,1",
+        "n5,5.0,2013-00-01 10:00:00 UTC,-73.98,40.75,-73.99,40.76,1",
+        "n6,5.0,2013-13-01 10:00:00 UTC,-73.98,40.75,-73.99,40.76,1",
+        ",,,,,,,,",
+        "k" * 500 + ",5.0,2013-05-01 21:00:00 UTC,-73.98,40.75,-73.99,40.76,1",
+    ]
+    df = spark.createDataFrame([("odd.csv", i, ln) for i, ln in enumerate(lines)], "file_name string, byte_offset bigint, line string")
+    trips = trips_from_lines(df)
+    routes = {(r.route, r.trip_count) for r in AN.route_totals(trips).collect()}
+    assert routes == {
+        ("0.00000,40.75000,-73.99000,40.76000", 1),
+        ("-73.98000,40.75000,-73.99000,40.76000", 2),
+    }
+    fares = {r.route: r.max_fare for r in AN.route_max_fares(trips).collect()}
+    assert fares == {"0.00000,40.75000,-73.99000,40.76000": 5.0, "-73.98000,40.75000,-73.99000,40.76000": 5.0}
+    assert [r.byte_offset for r in quarantined_trip_lines(df).collect()] == [6]
+    assert AN.nightlife_totals(trips).collect()[0].trip_count == 1

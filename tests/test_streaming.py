@@ -83,3 +83,32 @@ def test_trip_ingest_restart_lands_each_line_once(spark, small, scratch):
     ST.run_to_end(IN.start_trip_ingest(spark, landing, table, quarantine, ckpt))
     assert bag(IN.read_ingested_trips(spark, table).collect()) == bag(parse_trip_lines(lines).collect())
     assert bag(IN.read_quarantine(spark, quarantine).collect()) == bag(quarantined_trip_lines(lines).collect())
+
+
+def _forget_commit(ckpt: str, batch: str) -> None:
+    for name in (batch, f".{batch}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+
+
+def test_replayed_batch_is_not_counted_twice(spark, small, scratch):
+    """A batch whose commit was lost (as after a crash mid-batch) runs again on restart."""
+    landing = f"{scratch}/landing"
+    _arrivals(spark, small, landing, parts=3)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    ST.run_to_end(ST.start_monthly_stream(spark, landing, "routes", out, ckpt, max_files_per_trigger=1))
+    commits = sorted((n for n in os.listdir(f"{ckpt}/commits") if n.isdigit()), key=int)
+    assert len(commits) == 3
+    # Forget the last commit, which the checkpoint wrote itself; Spark must replay that batch.
+    _forget_commit(ckpt, commits[-1])
+    ST.run_to_end(ST.start_monthly_stream(spark, landing, "routes", out, ckpt, max_files_per_trigger=1))
+    assert os.path.exists(f"{ckpt}/commits/{commits[-1]}")
+    got = ST.read_monthly_stream(spark, out, "routes")
+    expected = AN.monthly_route_counts(read_rides(spark, small))
+    assert bag(got.collect()) == bag(expected.collect())
+    top_out, top_ckpt = f"{scratch}/top", f"{scratch}/top_ckpt"
+    ST.run_to_end(ST.start_top_stream(spark, landing, "routes", top_out, top_ckpt, max_files_per_trigger=1))
+    last = sorted((n for n in os.listdir(f"{top_ckpt}/commits") if n.isdigit()), key=int)[-1]
+    _forget_commit(top_ckpt, last)
+    ST.run_to_end(ST.start_top_stream(spark, landing, "routes", top_out, top_ckpt, max_files_per_trigger=1))
+    assert bag(ST.read_top_stream(spark, top_out, "routes").collect()) == bag(AN.top_routes(read_rides(spark, small)).collect())
