@@ -179,3 +179,11 @@ def test_files_per_month_bounds_the_file_count(spark, small, scratch):
         files = glob.glob(f"{_local(out)}/monthly/analysis=routes/month={m}/part-*")
         assert len(files) == 1
     assert bag(ranked.collect()) == bag(PB.publish(spark, lines, f"{scratch}/plain", analyses=("routes",)).collect())
+
+
+def test_monthly_text_files_list_keys_in_order(spark, small, scratch):
+    out = f"{scratch}/pub"
+    PB.publish(spark, read_ride_lines(spark, small), out, analyses=("locations",), monthly_format="text")
+    for path in glob.glob(f"{_local(out)}/monthly_text/analysis=locations/month=*/part-*"):
+        keys = [ln.split("\t")[0] for ln in open(path).read().splitlines()]
+        assert keys == sorted(keys)

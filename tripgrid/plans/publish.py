@@ -201,7 +201,11 @@ def publish_monthly(
     """
     rows = analysis_rows(trips_from_lines(lines), analyses, year)
     sinks.write_monthly(
-        monthly_tables(rows), f"{out_dir.rstrip('/')}/monthly", partitions=("analysis", "month"), files_per_partition=files_per_month
+        monthly_tables(rows),
+        f"{out_dir.rstrip('/')}/monthly",
+        partitions=("analysis", "month"),
+        files_per_partition=files_per_month,
+        sort_by=("location_type", "label"),
     )
 
 
@@ -230,7 +234,12 @@ def publish(
     if monthly_format == "text":
         saved_for_text = read_published_monthly(spark, out)
         sinks.write_monthly(
-            saved_for_text, f"{out}/monthly_text", fmt="text", line=_monthly_line(saved_for_text), partitions=("analysis", "month")
+            saved_for_text,
+            f"{out}/monthly_text",
+            fmt="text",
+            line=_monthly_line(saved_for_text),
+            partitions=("analysis", "month"),
+            sort_by=("location_type", "label"),
         )
     # Stage 2: rank from the committed monthly tables.
     saved = read_published_monthly(spark, out)

@@ -46,6 +46,7 @@ def write_monthly(
     partitions: Sequence[str] = ("month",),
     mode: str = "overwrite",
     files_per_partition: int | None = None,
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Write a monthly table partitioned by month.
 
@@ -58,12 +59,19 @@ def write_monthly(
     per month (one more shuffle), so each month folder gets about n files
     however many tasks produced it -- the better choice when the table is
     large and the aggregation ran with many small tasks.
+
+    ``sort_by`` orders the rows of each file by those columns after the
+    partition columns (the writer sorts by the partition columns anyway), so
+    text files list their keys in order and Parquet row groups carry tight
+    min/max statistics for filters on the key.
     """
     parts = list(partitions)
     if files_per_partition:
         bucket = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
         slots = files_per_partition * 12 * (4 if len(parts) > 1 else 1)
         df = df.repartition(slots, *parts, bucket)
+    if sort_by:
+        df = df.sortWithinPartitions(*parts, *sort_by)
     if fmt == "parquet":
         df.write.mode(mode).partitionBy(*parts).parquet(path)
     elif fmt == "text":
