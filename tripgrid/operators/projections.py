@@ -21,7 +21,8 @@ CELL_KEYS = ("lon", "lat")
 
 def _dated(rides: DataFrame, year: int) -> DataFrame:
     """Header, year and month checks shared by all analyses."""
-    return rides.filter(filters.not_header() & filters.in_year(year) & filters.valid_month())
+    # The year prefix is the most selective and cheapest test, so it runs first.
+    return rides.filter(filters.in_year(year) & filters.valid_month() & filters.not_header())
 
 
 def _month() -> F.Column:

@@ -163,7 +163,7 @@ def monthly_top_nightlife_spots(rides: DataFrame, year: int = S.DEFAULT_YEAR, k:
 def _years(rides: DataFrame) -> DataFrame:
     """Rows with a four-digit year prefix, a valid month and no header key, plus year and month."""
     year = calendar.year_of("pickup_datetime")
-    kept = rides.filter(filters.not_header() & year.isNotNull() & filters.valid_month())
+    kept = rides.filter(year.isNotNull() & filters.valid_month() & filters.not_header())
     return kept.withColumn("year", year).withColumn("month", F.substring("pickup_datetime", 6, 2).cast("int"))
 
 

@@ -62,7 +62,8 @@ def analysis_rows(
     unknown = set(analyses) - set(ANALYSES)
     if unknown:
         raise ValueError(f"unknown analyses: {sorted(unknown)}")
-    dated = trips.filter(filters.not_header() & filters.in_year(year) & filters.valid_month())
+    # The year prefix is the most selective and cheapest test, so it runs first.
+    dated = trips.filter(filters.in_year(year) & filters.valid_month() & filters.not_header())
     both = ("pickup", "dropoff")
     route_ok = filters.nonzero(both) & filters.on_grid(both, S.ROUTE_PRECISION)
     r5 = [grid.snap(c, S.ROUTE_PRECISION) for e in both for c in S.ENDS[e]]
