@@ -48,16 +48,24 @@ def readable_coordinates(ends: Iterable[str] = ("pickup", "dropoff")) -> Column:
 
 
 def on_grid(ends: Iterable[str] = ("pickup", "dropoff"), precision: int = S.ROUTE_PRECISION) -> Column:
-    """Every checked coordinate fits the snapped decimal type (|x| below 10^(18-p))."""
+    """Every checked coordinate fits the snapped decimal type (|x| below 10^(18-p)).
+
+    NULL, NaN and infinities fail, so this also says the coordinates are readable.
+    """
     cond = F.lit(True)
     for c in _end_columns(ends):
         cond = cond & grid.fits(c, precision)
     return cond
 
 
-def nonzero(ends: Iterable[str] = ("pickup", "dropoff")) -> Column:
-    """Every checked coordinate is present, finite and not 0 (either sign)."""
-    cond = readable_coordinates(ends)
+def nonzero(ends: Iterable[str] = ("pickup", "dropoff"), precision: int | None = None) -> Column:
+    """Every checked coordinate is present, finite and not 0 (either sign).
+
+    With ``precision`` the coordinates must also fit the snapped grid type;
+    that range test already rejects NULL, NaN and infinities, so it replaces
+    the finiteness test instead of adding to it.
+    """
+    cond = on_grid(ends, precision) if precision is not None else readable_coordinates(ends)
     for c in _end_columns(ends):
         cond = cond & (F.col(c) != F.lit(0.0))
     return cond

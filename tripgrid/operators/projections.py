@@ -48,7 +48,7 @@ def route_keys(
 
     No bounding box: far-away and swapped points stay.
     """
-    kept = _dated(rides, year).filter(filters.nonzero(("pickup", "dropoff")) & filters.on_grid(("pickup", "dropoff"), precision))
+    kept = _dated(rides, year).filter(filters.nonzero(("pickup", "dropoff"), precision))
     return kept.select(*extra, _month(), *_snapped_route(precision))
 
 
@@ -62,7 +62,7 @@ def expensive_route_keys(
 ) -> DataFrame:
     """Route trips that also have a fare in (low, high]: adds fare_amount."""
     kept = _dated(rides, year).filter(
-        filters.nonzero(("pickup", "dropoff")) & filters.on_grid(("pickup", "dropoff"), precision) & filters.fare_ok(low, high)
+        filters.nonzero(("pickup", "dropoff"), precision) & filters.fare_ok(low, high)
     )
     return kept.select(*extra, _month(), *_snapped_route(precision), "fare_amount")
 
@@ -168,7 +168,8 @@ def snap_trip_coordinates(
 ) -> DataFrame:
     """(key, route, pickup_cell, dropoff_cell) for every row with four finite coordinates."""
     coords = [c for end in ("pickup", "dropoff") for c in S.ENDS[end]]
-    kept = rides.filter(filters.readable_coordinates(("pickup", "dropoff")) & filters.on_grid(("pickup", "dropoff"), cell_precision))
+    # The finer grid has the smaller range, so it decides which values can be snapped.
+    kept = rides.filter(filters.on_grid(("pickup", "dropoff"), max(route_precision, cell_precision)))
     r = [grid.snap(c, route_precision) for c in coords]
     c4 = [grid.snap(c, cell_precision) for c in coords]
     return kept.select(

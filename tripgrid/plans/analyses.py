@@ -169,7 +169,7 @@ def _years(rides: DataFrame) -> DataFrame:
 
 def yearly_top_routes(rides: DataFrame, k: int = S.TOP_K, precision: int = S.ROUTE_PRECISION) -> DataFrame:
     """(year, rank, route, trip_count): the k most travelled routes of every year in the data."""
-    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff")) & filters.on_grid(("pickup", "dropoff"), precision))
+    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff"), precision))
     coords = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
     keyed = kept.select("year", *[grid.snap(c, precision).alias(n) for c, n in zip(coords, ROUTE)])
     counts = A.count_by(keyed, ["year", *ROUTE])

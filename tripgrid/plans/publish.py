@@ -65,7 +65,7 @@ def analysis_rows(
     # The year prefix is the most selective and cheapest test, so it runs first.
     dated = trips.filter(filters.in_year(year) & filters.valid_month() & filters.not_header())
     both = ("pickup", "dropoff")
-    route_ok = filters.nonzero(both) & filters.on_grid(both, S.ROUTE_PRECISION)
+    route_ok = filters.nonzero(both, S.ROUTE_PRECISION)
     r5 = [grid.snap(c, S.ROUTE_PRECISION) for e in both for c in S.ENDS[e]]
     c4 = [grid.snap(c, S.CELL_PRECISION) for e in both for c in S.ENDS[e]]
     options = []
