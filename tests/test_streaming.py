@@ -112,3 +112,20 @@ def test_replayed_batch_is_not_counted_twice(spark, small, scratch):
     _forget_commit(top_ckpt, last)
     ST.run_to_end(ST.start_top_stream(spark, landing, "routes", top_out, top_ckpt, max_files_per_trigger=1))
     assert bag(ST.read_top_stream(spark, top_out, "routes").collect()) == bag(AN.top_routes(read_rides(spark, small)).collect())
+
+
+def test_compaction_keeps_the_current_table(spark, small, scratch):
+    landing = f"{scratch}/landing"
+    tables = _split(read_rides(spark, small), 4)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for i in range(2):
+        _arrive(tables[i], landing, i)
+    ST.run_to_end(ST.start_monthly_stream(spark, landing, "locations", out, ckpt, max_files_per_trigger=1))
+    assert ST.compact_monthly_stream(spark, out, "locations") == 1
+    for i in range(2, 4):
+        _arrive(tables[i], landing, i)
+    ST.run_to_end(ST.start_monthly_stream(spark, landing, "locations", out, ckpt, max_files_per_trigger=1))
+    expected = bag(AN.monthly_location_counts(read_rides(spark, small)).collect())
+    assert bag(ST.read_monthly_stream(spark, out, "locations").collect()) == expected
+    assert ST.compact_monthly_stream(spark, out, "locations") == 3
+    assert bag(ST.read_monthly_stream(spark, out, "locations").collect()) == expected

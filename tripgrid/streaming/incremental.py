@@ -119,27 +119,68 @@ def start_monthly_stream(
     return _start(agg, write, checkpoint, trigger, None)
 
 
-def read_monthly_stream(spark: SparkSession, out_dir: str, analysis: str) -> DataFrame:
-    """The current monthly table: each key's row from the newest batch that changed it."""
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    out = []
+    for name in files.child_names(spark, folder):
+        if name.startswith(prefix) and files.is_committed(spark, f"{folder}/{name}"):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _current_monthly(spark: SparkSession, out: str, analysis: str, upto: int | None = None) -> DataFrame:
     spec = SPECS[analysis]
     keys = ["month", *spec.groups, spec.label]
+    cols = [*keys, spec.measure, "batch_id"]
+    snapshots = [v for v in _committed(spark, f"{out}/snapshots", "upto=") if upto is None or v <= upto]
+    start = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        snap = spark.read.parquet(f"{out}/snapshots/upto={start}")
+        parts.append(snap.withColumn("batch_id", F.lit(start)).select(*cols))
     try:
-        updates = spark.read.parquet(f"{out_dir.rstrip('/')}/updates")
+        updates = spark.read.parquet(f"{out}/updates")
+        newer = updates.filter(F.col("batch_id") > start)
+        if upto is not None:
+            newer = newer.filter(F.col("batch_id") <= upto)
+        parts.append(newer.select(*cols))
     except AnalysisException:
+        pass
+    if not parts:
         return _empty(spark, keys, spec)
-    latest = updates.groupBy(*keys).agg(F.max_by(spec.measure, "batch_id").alias(spec.measure))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy(*keys).agg(F.max_by(spec.measure, "batch_id").alias(spec.measure))
     return latest.select(*keys, spec.measure)
 
 
+def read_monthly_stream(spark: SparkSession, out_dir: str, analysis: str) -> DataFrame:
+    """The current monthly table: each key's row from the newest batch that changed it.
+
+    Starts from the newest compacted snapshot, if any, so only the batches
+    after it are read.
+    """
+    return _current_monthly(spark, out_dir.rstrip("/"), analysis)
+
+
+def compact_monthly_stream(spark: SparkSession, out_dir: str, analysis: str) -> int | None:
+    """Fold every committed batch into a snapshot ``snapshots/upto=N``; returns N.
+
+    Later reads start from the snapshot instead of every batch folder.  Safe
+    while the stream runs: the snapshot covers exactly the batches up to N.
+    """
+    out = out_dir.rstrip("/")
+    batches = _committed(spark, f"{out}/updates", "batch_id=")
+    if not batches:
+        return None
+    upto = batches[-1]
+    _current_monthly(spark, out, analysis, upto).write.mode("overwrite").parquet(f"{out}/snapshots/upto={upto}")
+    return upto
+
+
 # Rankings -------------------------------------------------------------------------
 
 
 def _committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    out = []
-    for name in files.child_names(spark, folder):
-        if name.startswith("batch_id=") and files.is_committed(spark, f"{folder}/{name}"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return _committed(spark, folder, "batch_id=")
 
 
 def _rank(df: DataFrame, spec: StreamSpec, k: int) -> DataFrame:
