@@ -1,0 +1 @@
+"""Column expressions: calendar slices, lenient numbers, grid snapping and labels, text rules."""

@@ -1,0 +1 @@
+"""DataFrame steps: filters, projections, aggregates, rankings, sketches and the validation report."""

@@ -1,0 +1 @@
+"""Complete analyses and jobs built from the operators."""
