@@ -20,24 +20,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_typed(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A table read with its known schema, so no file footer is read on the driver to infer it."""
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+
+
 def read_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed trip table with its eight columns in their fixed order."""
-    return read_table(spark, tables_dir, "rides").select(*S.TRIP_COLUMNS)
+    return read_typed(spark, tables_dir, "rides", S.TRIP_SCHEMA)
 
 
 def read_ride_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip CSV lines: (file_name, byte_offset, line)."""
-    return read_table(spark, tables_dir, "ride_lines").select("file_name", "byte_offset", "line")
+    return read_typed(spark, tables_dir, "ride_lines", S.TRIP_LINE_SCHEMA)
 
 
 def read_monthly_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved monthly text lines: (file_name, line_no, line)."""
-    return read_table(spark, tables_dir, "monthly_lines").select("file_name", "line_no", "line")
+    return read_typed(spark, tables_dir, "monthly_lines", S.SAVED_LINE_SCHEMA)
 
 
 def read_totals_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved totals text lines: (file_name, line_no, line)."""
-    return read_table(spark, tables_dir, "totals_lines").select("file_name", "line_no", "line")
+    return read_typed(spark, tables_dir, "totals_lines", S.SAVED_LINE_SCHEMA)
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
