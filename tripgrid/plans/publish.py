@@ -173,7 +173,8 @@ def read_published_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/monthly"
     if not files.is_committed(spark, path):
         raise FileNotFoundError(f"no committed monthly tables under {path}")
-    return spark.read.parquet(path).select("analysis", "month", "location_type", "label", "trip_count", "max_fare")
+    table = spark.read.schema(S.PUBLISHED_MONTHLY_SCHEMA).parquet(path)
+    return table.select("analysis", "month", "location_type", "label", "trip_count", "max_fare")
 
 
 def analysis_view(df: DataFrame, analysis: str, ranked: bool = False) -> DataFrame:

@@ -54,6 +54,21 @@ SAVED_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# Text corpus for the word count (only the columns it reads).
+DOCUMENT_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())])
+
+# Published monthly tables of the publish job; analysis and month are folder partitions.
+PUBLISHED_MONTHLY_SCHEMA = T.StructType(
+    [
+        T.StructField("location_type", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("trip_count", T.LongType()),
+        T.StructField("max_fare", T.DoubleType()),
+        T.StructField("analysis", T.StringType()),
+        T.StructField("month", T.IntegerType()),
+    ]
+)
+
 DEFAULT_YEAR = 2013
 TOP_K = 5
 ROUTE_PRECISION = 5

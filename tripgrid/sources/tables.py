@@ -47,4 +47,4 @@ def read_totals_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text corpus for the word count: (doc_id, text)."""
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return read_typed(spark, tables_dir, "documents", S.DOCUMENT_SCHEMA)
