@@ -59,3 +59,15 @@ def test_whitespace_tokens(spark):
     df = spark.createDataFrame([("a\tb  c\u00a0d\ne",)], "t string")
     tokens = df.select(F.explode(text.ascii_tokens("t")).alias("w")).collect()
     assert [r.w for r in tokens] == ["a", "b", "c\u00a0d", "e"]
+
+
+def test_require_fields_checks_only_the_named_fields(spark):
+    # Made-up rows: an unreadable fare, a missing coordinate and a NaN coordinate.
+    from tripgrid.operators.filters import require_fields
+
+    df = spark.createDataFrame(
+        [("a", None, -73.9), ("b", 5.0, None), ("c", 5.0, float("nan")), ("d", 5.0, -73.9)],
+        "key string, fare_amount double, pickup_longitude double",
+    )
+    assert [r.key for r in require_fields(df, ["pickup_longitude"]).collect()] == ["a", "d"]
+    assert [r.key for r in require_fields(df, ["key", "fare_amount"]).collect()] == ["b", "c", "d"]

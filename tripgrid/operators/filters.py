@@ -100,6 +100,19 @@ def drop_header_rows(df: DataFrame, key: str = "key") -> DataFrame:
     return df.filter(not_header(key))
 
 
+def require_fields(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Keep rows whose listed fields are readable: present, and finite for numbers.
+
+    Each analysis names only the fields it reads, so a row with an unreadable
+    fare still counts for the analyses that never look at the fare.
+    """
+    cond = F.lit(True)
+    for c in columns:
+        kind = df.schema[c].dataType.typeName()
+        cond = cond & (numbers.is_finite(c) if kind in ("double", "float") else F.col(c).isNotNull())
+    return df.filter(cond)
+
+
 def trips_in_year(df: DataFrame, year: int = S.DEFAULT_YEAR, column: str = "pickup_datetime") -> DataFrame:
     """Keep rows whose pickup text starts with the year; nothing else is checked."""
     return df.filter(in_year(year, column))
