@@ -42,6 +42,8 @@ CASES = {
     "monthly_top_nightlife_spots": (on_tables.monthly_top_nightlife_spots, analyses_sql.MONTHLY_TOP_NIGHTLIFE_SPOTS_SQL),
     "yearly_top_routes": (on_tables.yearly_top_routes, analyses_sql.YEARLY_TOP_ROUTES_SQL),
     "yearly_top_nightlife_spots": (on_tables.yearly_top_nightlife_spots, analyses_sql.YEARLY_TOP_NIGHTLIFE_SPOTS_SQL),
+    "yearly_top_expensive_routes": (on_tables.yearly_top_expensive_routes, analyses_sql.YEARLY_TOP_EXPENSIVE_ROUTES_SQL),
+    "yearly_top_locations": (on_tables.yearly_top_locations, analyses_sql.YEARLY_TOP_LOCATIONS_SQL),
     "monthly_breakdown": (on_tables.monthly_breakdown, analyses_sql.MONTHLY_BREAKDOWN_SQL),
     "monthly_route_lines": (on_tables.monthly_route_lines, analyses_sql.MONTHLY_ROUTE_LINES_SQL),
     "ranking_lines": (on_tables.ranking_lines, publish_sql.RANKING_LINES_SQL),

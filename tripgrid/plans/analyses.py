@@ -197,3 +197,41 @@ def yearly_top_nightlife_spots(
     counts = A.count_by(keyed, ["year", *CELL])
     totals = counts.select("year", _location(), "trip_count")
     return top_k_per_group(totals, ["year"], "trip_count", "location", k)
+
+
+def yearly_top_expensive_routes(
+    rides: DataFrame,
+    k: int = S.TOP_K,
+    precision: int = S.ROUTE_PRECISION,
+    low: float = S.FARE_LOW,
+    high: float = S.FARE_HIGH,
+) -> DataFrame:
+    """(year, rank, route, max_fare): the k routes with the highest single valid fare in every year."""
+    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff"), precision) & filters.fare_ok(low, high))
+    coords = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+    keyed = kept.select("year", *[grid.snap(c, precision).alias(n) for c, n in zip(coords, ROUTE)], "fare_amount")
+    best = A.max_by_key(keyed, ["year", *ROUTE], "fare_amount", "max_fare")
+    totals = best.select("year", _route(), "max_fare")
+    return top_k_per_group(totals, ["year"], "max_fare", "route", k)
+
+
+def yearly_top_locations(
+    rides: DataFrame, k: int = S.TOP_K, precision: int = S.CELL_PRECISION, box: S.Box = S.CITY_BOX
+) -> DataFrame:
+    """(year, location_type, rank, location, trip_count): the k busiest cells per endpoint type in every year."""
+    both = ("pickup", "dropoff")
+    kept = _years(rides).filter(filters.nonzero(both) & filters.inside_box(both, box))
+    ends = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("location_type"),
+                grid.snap(S.ENDS[e][0], precision).alias("lon"),
+                grid.snap(S.ENDS[e][1], precision).alias("lat"),
+            )
+            for t, e in ((S.PICKUP, "pickup"), (S.DROPOFF, "dropoff"))
+        ]
+    )
+    keyed = kept.select("year", F.inline(ends))
+    counts = A.count_by(keyed, ["year", "location_type", *CELL])
+    totals = counts.select("year", "location_type", _location(), "trip_count")
+    return top_k_per_group(totals, ["year", "location_type"], "trip_count", "location", k)

@@ -113,3 +113,27 @@ MONTHLY_ROUTE_LINES_SQL = (
     f"WITH t AS ({MONTHLY_ROUTE_COUNTS_SQL}) "
     "SELECT month, lpad(CAST(month AS VARCHAR), 2, '0') || '__' || route || chr(9) || CAST(trip_count AS VARCHAR) AS line FROM t"
 )
+
+# Top five most expensive routes of every year in the data.
+YEARLY_TOP_EXPENSIVE_ROUTES_SQL = f"""
+WITH t AS (
+  SELECT CAST(substring(pickup_datetime, 1, 4) AS INTEGER) AS year, {Q.ROUTE} AS route, max(fare_amount) AS max_fare
+  FROM rides WHERE {_YEARLY_BASE} AND {Q.nonzero(Q.ALL_COLS)} AND {Q.FARE_OK}
+  GROUP BY 1, 2)
+{_top_per('t', 'year', 'max_fare', 'route')}
+"""
+
+_YEARLY_ENDPOINTS = f"""
+FROM rides
+WHERE {_YEARLY_BASE} AND {Q.nonzero(Q.ALL_COLS)} AND {Q.in_box([Q.PICKUP_COLS, Q.DROPOFF_COLS])}
+"""
+
+# Top five pickup cells and top five dropoff cells of every year in the data.
+YEARLY_TOP_LOCATIONS_SQL = f"""
+WITH e AS (
+  SELECT CAST(substring(pickup_datetime, 1, 4) AS INTEGER) AS year, 'PICKUP' AS location_type, {Q.PICKUP_CELL} AS location {_YEARLY_ENDPOINTS}
+  UNION ALL
+  SELECT CAST(substring(pickup_datetime, 1, 4) AS INTEGER), 'DROPOFF', {Q.DROPOFF_CELL} {_YEARLY_ENDPOINTS}
+), t AS (SELECT year, location_type, location, CAST(count(*) AS BIGINT) AS trip_count FROM e GROUP BY 1, 2, 3)
+{_top_per('t', 'year, location_type', 'trip_count', 'location')}
+"""

@@ -163,6 +163,14 @@ def yearly_top_nightlife_spots(spark: SparkSession, d: str) -> DataFrame:
     return AN.yearly_top_nightlife_spots(_rides(spark, d))
 
 
+def yearly_top_expensive_routes(spark: SparkSession, d: str) -> DataFrame:
+    return AN.yearly_top_expensive_routes(_rides(spark, d))
+
+
+def yearly_top_locations(spark: SparkSession, d: str) -> DataFrame:
+    return AN.yearly_top_locations(_rides(spark, d))
+
+
 def monthly_breakdown(spark: SparkSession, d: str) -> DataFrame:
     """Rows per month of the four monthly tables, from one scan of the trips."""
     monthly = PB.monthly_tables(PB.analysis_rows(_rides(spark, d)))
