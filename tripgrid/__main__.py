@@ -32,8 +32,8 @@ _RERANK = {
 }
 
 
-def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("tripgrid")
+def _session(ui: bool) -> SparkSession:
+    builder = SparkSession.builder.appName("tripgrid").config("spark.ui.enabled", "true" if ui else "false")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
@@ -41,6 +41,7 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tripgrid")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     sub = parser.add_subparsers(dest="command", required=True)
     pub = sub.add_parser("publish", help="monthly tables and top K from trip CSV files")
     pub.add_argument("--input", required=True)
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     wc.add_argument("--output", required=True)
     args = parser.parse_args(argv)
 
-    spark = _session()
+    spark = _session(args.ui)
     if args.command == "publish":
         lines = read_trip_csv(spark, args.input)
         analyses = tuple(a for a in args.analyses.split(",") if a)
