@@ -152,3 +152,14 @@ def test_rows_the_analyses_treat_as_unreadable(spark):
     assert fares == {"0.00000,40.75000,-73.99000,40.76000": 5.0, "-73.98000,40.75000,-73.99000,40.76000": 5.0}
     assert [r.byte_offset for r in quarantined_trip_lines(df).collect()] == [6]
     assert AN.nightlife_totals(trips).collect()[0].trip_count == 1
+
+
+def test_ranking_through_the_monthly_table_equals_direct_ranking(spark, small):
+    from tripgrid.operators.ranking import top_k
+    from tripgrid.sources.tables import read_rides
+
+    rides = read_rides(spark, small)
+    via_counts = top_k(AN.roll_up_counts(AN.monthly_route_counts(rides), ["route"]), "trip_count", "route", 5)
+    assert via_counts.collect() == AN.top_routes(rides).collect()
+    via_fares = top_k(AN.roll_up_max(AN.monthly_route_max_fares(rides), ["route"]), "max_fare", "route", 5)
+    assert via_fares.collect() == AN.top_expensive_routes(rides).collect()

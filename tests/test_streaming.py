@@ -48,6 +48,10 @@ def test_monthly_stream_with_restart(spark, small, scratch, analysis, batch):
     for i in range(PARTS // 2):
         _arrive(tables[i], landing, i)
     ST.run_to_end(ST.start_monthly_stream(spark, landing, analysis, out, ckpt, max_files_per_trigger=1))
+    # The published table is current for the files seen so far.
+    so_far = batch(spark.read.schema(read_rides(spark, small).schema).parquet(landing))
+    first = ST.read_monthly_stream(spark, out, analysis)
+    assert bag(first.collect()) == bag(so_far.select(*first.columns).collect())
     for i in range(PARTS // 2, PARTS):
         _arrive(tables[i], landing, i)
     ST.run_to_end(ST.start_monthly_stream(spark, landing, analysis, out, ckpt, max_files_per_trigger=2))
