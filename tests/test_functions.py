@@ -71,3 +71,12 @@ def test_require_fields_checks_only_the_named_fields(spark):
     )
     assert [r.key for r in require_fields(df, ["pickup_longitude"]).collect()] == ["a", "d"]
     assert [r.key for r in require_fields(df, ["key", "fare_amount"]).collect()] == ["b", "c", "d"]
+
+
+def test_fare_text_is_the_shortest_plain_decimal(spark):
+    from tripgrid.sources.sinks import double_text
+
+    values = [2000.0, 25.5, 0.01, 1051.74, 0.0001, 0.0004724114654053989, 12345678.5, 1e7]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(double_text("x").alias("t")).collect()]
+    assert got == ["2000.0", "25.5", "0.01", "1051.74", "0.0001", "0.0004724114654053989", "12345678.5", "10000000.0"]

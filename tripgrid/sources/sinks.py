@@ -22,7 +22,9 @@ def double_text(value: Column | str) -> Column:
     """Shortest decimal text of a double with at least one digit after the point ('2000.0', '25.5')."""
     v = F.col(value) if isinstance(value, str) else value
     plain = v.cast("string")
-    wide = v.cast("decimal(38,18)").cast("string")
+    # Scientific notation only appears below 1e-3 or from 1e7 on; print those in plain digits,
+    # with enough places for all seventeen significant digits of small values.
+    wide = F.when(F.abs(v) < 1, v.cast("decimal(38,37)").cast("string")).otherwise(v.cast("decimal(38,18)").cast("string"))
     trimmed = F.regexp_replace(F.regexp_replace(wide, "0+$", ""), r"\.$", ".0")
     return F.when(plain.contains("E"), trimmed).otherwise(plain)
 
