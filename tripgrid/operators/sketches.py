@@ -15,14 +15,20 @@ Distinct counts
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-task summary function travels to the Python workers with its code,
+# so the workers need pyarrow but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Counters kept per task and group: under-count at most 1/2001 of the rows, below 0.05%.
 DEFAULT_CAPACITY = 2000
 # Distinct pending keys held by a task before its counters are merged.
