@@ -187,3 +187,16 @@ def test_monthly_text_files_list_keys_in_order(spark, small, scratch):
     for path in glob.glob(f"{_local(out)}/monthly_text/analysis=locations/month=*/part-*"):
         keys = [ln.split("\t")[0] for ln in open(path).read().splitlines()]
         assert keys == sorted(keys)
+
+
+def test_merge_rewrites_only_the_months_of_the_batch(spark, scratch):
+    # Made-up monthly counts: the table holds months 1 and 2, the batch touches 2 and adds 3.
+    table = f"{scratch}/table"
+    saved = spark.createDataFrame([(1, "a", 5), (2, "a", 1), (2, "b", 2)], "month int, route string, trip_count bigint")
+    versioned.create(spark, table, saved)
+    batch = spark.createDataFrame([(2, "a", 3), (3, "c", 4)], "month int, route string, trip_count bigint")
+    merged = versioned.upsert(spark, table, batch, "b1", SV.merge_route_counts)
+    assert sorted(tuple(r) for r in merged.select("month", "route", "trip_count").collect()) == [
+        (1, "a", 5), (2, "a", 4), (2, "b", 2), (3, "c", 4)]
+    assert versioned.manifest(spark, table, 1) == {1: 0, 2: 1, 3: 1}
+    assert not os.path.exists(_local(f"{table}/snapshots/version=1/month=1"))

@@ -1,15 +1,18 @@
-"""Idempotent upserts into a month-partitioned table kept as versioned snapshots.
+"""Idempotent upserts into a month-partitioned table kept as versioned month folders.
 
 Layout under the table folder::
 
-    snapshots/version=N/month=M/part-*.parquet   one full snapshot per version
-    ledger/version=N/part-*.parquet              batch ids folded into version N
-
-A merge reads the newest committed version, folds one batch in and writes
-version N+1; the ledger entry is written last and is the commit point, so a
-snapshot without a ledger entry is ignored and simply rewritten on retry.
-A batch id already in the ledger is not applied again, so a retried merge of
-the same batch adds it only once.  Readers see only committed versions.
+    snapshots/version=N/month=M/part-*.parquet   months rewritten by version N
+    manifest/version=N/                          month -> version holding its current rows
+    ledger/version=N/                            batch ids folded in up to version N
+
+A merge reads only the months its batch touches, folds the batch in, and
+writes those months as version N+1; untouched months stay where they are
+and the new manifest points to them.  The ledger entry is written last and
+is the commit point, so a version without a ledger entry is ignored and
+simply rewritten on retry.  A batch id already in the ledger is not applied
+again, so a retried merge of the same batch adds it only once.  Readers see
+only committed versions.
 """
 
 from __future__ import annotations
@@ -22,12 +25,12 @@ from pyspark.sql import types as T
 from tripgrid.sources import files
 
 _LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
+_MANIFEST_SCHEMA = T.StructType([T.StructField("month", T.IntegerType()), T.StructField("at_version", T.IntegerType())])
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    names = files.child_names(spark, f"{table}/ledger")
     out = []
-    for n in names:
+    for n in files.child_names(spark, f"{table}/ledger"):
         if n.startswith("version=") and files.is_committed(spark, f"{table}/ledger/{n}"):
             out.append(int(n.split("=", 1)[1]))
     return sorted(out)
@@ -38,29 +41,55 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-    """The snapshot of a committed version (default: the newest)."""
-    v = latest_version(spark, table) if version is None else version
-    if v is None:
-        raise FileNotFoundError(f"{table} has no committed version")
-    return spark.read.parquet(f"{table}/snapshots/version={v}")
+def manifest(spark: SparkSession, table: str, version: int) -> dict[int, int]:
+    """Month -> version folder of its current rows; one short row per month."""
+    rows = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{table}/manifest/version={version}").collect()
+    return {r.month: r.at_version for r in rows}
 
 
 def applied_batches(spark: SparkSession, table: str, version: int) -> set[str]:
     """Batch ids folded into a version; the ledger holds one short row per batch."""
-    rows = spark.read.parquet(f"{table}/ledger/version={version}").collect()
+    rows = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/ledger/version={version}").collect()
     return {r.batch_id for r in rows}
 
 
-def _commit(spark: SparkSession, table: str, version: int, snapshot: DataFrame, batches: set[str]) -> None:
-    snapshot.write.mode("overwrite").partitionBy("month").parquet(f"{table}/snapshots/version={version}")
+def _read_months(spark: SparkSession, table: str, months: dict[int, int]) -> DataFrame | None:
+    paths = [f"{table}/snapshots/version={v}/month={m}" for m, v in sorted(months.items())]
+    if not paths:
+        return None
+    df = spark.read.option("basePath", f"{table}/snapshots").parquet(*paths)
+    return df.drop("version")
+
+
+def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+    """The full table as of a committed version (default: the newest)."""
+    v = latest_version(spark, table) if version is None else version
+    if v is None:
+        raise FileNotFoundError(f"{table} has no committed version")
+    df = _read_months(spark, table, manifest(spark, table, v))
+    if df is None:
+        raise FileNotFoundError(f"{table} version {v} holds no months")
+    return df
+
+
+def _commit(spark: SparkSession, table: str, version: int, months: dict[int, int], batches: set[str]) -> None:
+    spark.createDataFrame(sorted(months.items()), _MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{table}/manifest/version={version}"
+    )
     ledger = spark.createDataFrame([(b,) for b in sorted(batches)], _LEDGER_SCHEMA)
     ledger.coalesce(1).write.mode("overwrite").parquet(f"{table}/ledger/version={version}")
 
 
+def _months_of(df: DataFrame) -> list[int]:
+    """The months present in a DataFrame (at most one row per month reaches the driver)."""
+    return sorted(r.month for r in df.select("month").distinct().collect())
+
+
 def create(spark: SparkSession, table: str, initial: DataFrame) -> None:
     """Start a table at version 0 from an existing monthly DataFrame."""
-    _commit(spark, table, 0, initial, set())
+    initial.write.mode("overwrite").partitionBy("month").parquet(f"{table}/snapshots/version=0")
+    months = _months_of(spark.read.parquet(f"{table}/snapshots/version=0"))
+    _commit(spark, table, 0, {m: 0 for m in months}, set())
 
 
 def upsert(
@@ -70,13 +99,21 @@ def upsert(
     batch_id: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Fold ``batch`` into the table unless ``batch_id`` was already applied; return the newest snapshot."""
+    """Fold ``batch`` into the table unless ``batch_id`` was already applied; return the newest table."""
     v = latest_version(spark, table)
     if v is None:
         raise FileNotFoundError(f"{table} has no committed version; create it first")
     batches = applied_batches(spark, table, v)
     if batch_id in batches:
         return read_version(spark, table, v)
-    merged = merge(read_version(spark, table, v), batch)
-    _commit(spark, table, v + 1, merged, batches | {batch_id})
+    current = manifest(spark, table, v)
+    touched = _months_of(batch)
+    if touched:
+        saved = _read_months(spark, table, {m: current[m] for m in touched if m in current})
+        base = saved if saved is not None else batch.limit(0)
+        merged = merge(base, batch)
+        merged.write.mode("overwrite").partitionBy("month").parquet(f"{table}/snapshots/version={v + 1}")
+    months = dict(current)
+    months.update({m: v + 1 for m in touched})
+    _commit(spark, table, v + 1, months, batches | {batch_id})
     return read_version(spark, table, v + 1)
