@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripgrid.sources import files
@@ -47,10 +48,14 @@ def manifest(spark: SparkSession, table: str, version: int) -> dict[int, int]:
     return {r.month: r.at_version for r in rows}
 
 
-def applied_batches(spark: SparkSession, table: str, version: int) -> set[str]:
-    """Batch ids folded into a version; the ledger holds one short row per batch."""
-    rows = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/ledger/version={version}").collect()
-    return {r.batch_id for r in rows}
+def ledger(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """Batch ids folded into a version, one row per batch."""
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{table}/ledger/version={version}")
+
+
+def is_applied(spark: SparkSession, table: str, version: int, batch_id: str) -> bool:
+    """Whether the batch is already in the version's ledger (looked up by Spark, not collected)."""
+    return ledger(spark, table, version).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
 def _read_months(spark: SparkSession, table: str, months: dict[int, int]) -> DataFrame | None:
@@ -72,12 +77,11 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
     return df
 
 
-def _commit(spark: SparkSession, table: str, version: int, months: dict[int, int], batches: set[str]) -> None:
+def _commit(spark: SparkSession, table: str, version: int, months: dict[int, int], batches: DataFrame) -> None:
     spark.createDataFrame(sorted(months.items()), _MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{table}/manifest/version={version}"
     )
-    ledger = spark.createDataFrame([(b,) for b in sorted(batches)], _LEDGER_SCHEMA)
-    ledger.coalesce(1).write.mode("overwrite").parquet(f"{table}/ledger/version={version}")
+    batches.write.mode("overwrite").parquet(f"{table}/ledger/version={version}")
 
 
 def _months_of(df: DataFrame) -> list[int]:
@@ -89,7 +93,7 @@ def create(spark: SparkSession, table: str, initial: DataFrame) -> None:
     """Start a table at version 0 from an existing monthly DataFrame."""
     initial.write.mode("overwrite").partitionBy("month").parquet(f"{table}/snapshots/version=0")
     months = _months_of(spark.read.parquet(f"{table}/snapshots/version=0"))
-    _commit(spark, table, 0, {m: 0 for m in months}, set())
+    _commit(spark, table, 0, {m: 0 for m in months}, spark.createDataFrame([], _LEDGER_SCHEMA))
 
 
 def upsert(
@@ -103,8 +107,7 @@ def upsert(
     v = latest_version(spark, table)
     if v is None:
         raise FileNotFoundError(f"{table} has no committed version; create it first")
-    batches = applied_batches(spark, table, v)
-    if batch_id in batches:
+    if is_applied(spark, table, v, batch_id):
         return read_version(spark, table, v)
     current = manifest(spark, table, v)
     touched = _months_of(batch)
@@ -115,5 +118,6 @@ def upsert(
         merged.write.mode("overwrite").partitionBy("month").parquet(f"{table}/snapshots/version={v + 1}")
     months = dict(current)
     months.update({m: v + 1 for m in touched})
-    _commit(spark, table, v + 1, months, batches | {batch_id})
+    batches = ledger(spark, table, v).unionByName(spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA))
+    _commit(spark, table, v + 1, months, batches)
     return read_version(spark, table, v + 1)
