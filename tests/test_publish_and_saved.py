@@ -200,3 +200,12 @@ def test_merge_rewrites_only_the_months_of_the_batch(spark, scratch):
         (1, "a", 5), (2, "a", 4), (2, "b", 2), (3, "c", 4)]
     assert versioned.manifest(spark, table, 1) == {1: 0, 2: 1, 3: 1}
     assert not os.path.exists(_local(f"{table}/snapshots/version=1/month=1"))
+
+
+def test_one_text_file_per_month_when_asked(spark, small, scratch):
+    out = f"{scratch}/pub"
+    PB.publish(spark, read_ride_lines(spark, small), out, analyses=("nightlife",), monthly_format="text", files_per_month=1)
+    for m in range(1, 13):
+        folder = f"{_local(out)}/monthly_text/analysis=nightlife/month={m}"
+        if os.path.isdir(folder):
+            assert len(glob.glob(f"{folder}/part-*")) == 1
