@@ -209,3 +209,10 @@ def test_one_text_file_per_month_when_asked(spark, small, scratch):
         folder = f"{_local(out)}/monthly_text/analysis=nightlife/month={m}"
         if os.path.isdir(folder):
             assert len(glob.glob(f"{folder}/part-*")) == 1
+
+
+def test_empty_input_publishes_empty_tables(spark, scratch):
+    empty = spark.createDataFrame([], "file_name string, byte_offset bigint, line string")
+    ranked = PB.publish(spark, empty, f"{scratch}/pub")
+    assert ranked.count() == 0
+    assert PB.read_published_monthly(spark, f"{scratch}/pub").count() == 0
