@@ -41,50 +41,62 @@ def _rides(spark: SparkSession, d: str) -> DataFrame:
 
 
 def drop_header_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Trips without stray header rows (key 'key' in any ASCII case)."""
     return FL.drop_header_rows(_rides(spark, d))
 
 
 def trips_in_year(spark: SparkSession, d: str) -> DataFrame:
+    """Trips whose pickup text starts with 2013."""
     return FL.trips_in_year(_rides(spark, d))
 
 
 def nonzero_coordinates(spark: SparkSession, d: str) -> DataFrame:
+    """Trips whose four coordinates are present, finite and non-zero."""
     return FL.nonzero_coordinates(_rides(spark, d))
 
 
 def within_box(spark: SparkSession, d: str) -> DataFrame:
+    """Trips whose pickup and dropoff lie inside the city box."""
     return FL.within_box(_rides(spark, d))
 
 
 def fare_in_range(spark: SparkSession, d: str) -> DataFrame:
+    """Trips with a fare above 0 and at most 2000."""
     return FL.fare_in_range(_rides(spark, d))
 
 
 def night_hour_trips(spark: SparkSession, d: str) -> DataFrame:
+    """Trips picked up from 20:00:00 through 02:59:59 on the clock as written."""
     return FL.night_hour_trips(_rides(spark, d))
 
 
 def trip_calendar(spark: SparkSession, d: str) -> DataFrame:
+    """Year, month and hour of every trip, sliced from the pickup text."""
     return P.trip_calendar(_rides(spark, d))
 
 
 def snap_trip_coordinates(spark: SparkSession, d: str) -> DataFrame:
+    """Every trip's 5-decimal route and 4-decimal end cells."""
     return P.snap_trip_coordinates(_rides(spark, d))
 
 
 def route_trips(spark: SparkSession, d: str) -> DataFrame:
+    """Trips kept by the route analyses, with month and route."""
     return P.route_trips(_rides(spark, d))
 
 
 def expensive_route_trips(spark: SparkSession, d: str) -> DataFrame:
+    """Trips kept by the expensive-route analysis, with month, route and fare."""
     return P.expensive_route_trips(_rides(spark, d))
 
 
 def location_endpoints(spark: SparkSession, d: str) -> DataFrame:
+    """A PICKUP and a DROPOFF row per trip kept by the location analysis."""
     return P.location_endpoints(_rides(spark, d))
 
 
 def nightlife_dropoffs(spark: SparkSession, d: str) -> DataFrame:
+    """Night trips by month and dropoff cell."""
     return P.nightlife_dropoffs(_rides(spark, d))
 
 
@@ -92,82 +104,102 @@ def nightlife_dropoffs(spark: SparkSession, d: str) -> DataFrame:
 
 
 def monthly_route_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Trips per month and route in 2013."""
     return AN.monthly_route_counts(_rides(spark, d))
 
 
 def monthly_route_max_fares(spark: SparkSession, d: str) -> DataFrame:
+    """Highest fare per month and route in 2013."""
     return AN.monthly_route_max_fares(_rides(spark, d))
 
 
 def monthly_location_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Visits per month, endpoint type and cell in 2013."""
     return AN.monthly_location_counts(_rides(spark, d))
 
 
 def monthly_nightlife_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Night trips per month and dropoff cell in 2013."""
     return AN.monthly_nightlife_counts(_rides(spark, d))
 
 
 def route_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Trips per route over 2013."""
     return AN.route_totals(_rides(spark, d))
 
 
 def route_max_fares(spark: SparkSession, d: str) -> DataFrame:
+    """Highest 2013 fare per route."""
     return AN.route_max_fares(_rides(spark, d))
 
 
 def location_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Visits per endpoint type and cell over 2013."""
     return AN.location_totals(_rides(spark, d))
 
 
 def nightlife_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Night trips per dropoff cell over 2013."""
     return AN.nightlife_totals(_rides(spark, d))
 
 
 def top_routes(spark: SparkSession, d: str) -> DataFrame:
+    """The five most travelled routes of 2013."""
     return AN.top_routes(_rides(spark, d))
 
 
 def top_expensive_routes(spark: SparkSession, d: str) -> DataFrame:
+    """The five routes of 2013 with the highest single fare."""
     return AN.top_expensive_routes(_rides(spark, d))
 
 
 def top_locations(spark: SparkSession, d: str) -> DataFrame:
+    """The five busiest pickup cells and dropoff cells of 2013."""
     return AN.top_locations(_rides(spark, d))
 
 
 def top_nightlife_spots(spark: SparkSession, d: str) -> DataFrame:
+    """The five busiest night dropoff cells of 2013."""
     return AN.top_nightlife_spots(_rides(spark, d))
 
 
 def monthly_top_routes(spark: SparkSession, d: str) -> DataFrame:
+    """The five most travelled routes of each month of 2013."""
     return AN.monthly_top_routes(_rides(spark, d))
 
 
 def monthly_top_expensive_routes(spark: SparkSession, d: str) -> DataFrame:
+    """The five most expensive routes of each month of 2013."""
     return AN.monthly_top_expensive_routes(_rides(spark, d))
 
 
 def monthly_top_locations(spark: SparkSession, d: str) -> DataFrame:
+    """The five busiest cells per endpoint type and month of 2013."""
     return AN.monthly_top_locations(_rides(spark, d))
 
 
 def monthly_top_nightlife_spots(spark: SparkSession, d: str) -> DataFrame:
+    """The five busiest night dropoff cells of each month of 2013."""
     return AN.monthly_top_nightlife_spots(_rides(spark, d))
 
 
 def yearly_top_routes(spark: SparkSession, d: str) -> DataFrame:
+    """The five most travelled routes of every year in the data."""
     return AN.yearly_top_routes(_rides(spark, d))
 
 
 def yearly_top_nightlife_spots(spark: SparkSession, d: str) -> DataFrame:
+    """The five busiest night dropoff cells of every year in the data."""
     return AN.yearly_top_nightlife_spots(_rides(spark, d))
 
 
 def yearly_top_expensive_routes(spark: SparkSession, d: str) -> DataFrame:
+    """The five most expensive routes of every year in the data."""
     return AN.yearly_top_expensive_routes(_rides(spark, d))
 
 
 def yearly_top_locations(spark: SparkSession, d: str) -> DataFrame:
+    """The five busiest cells per endpoint type of every year in the data."""
     return AN.yearly_top_locations(_rides(spark, d))
 
 
@@ -178,6 +210,7 @@ def monthly_breakdown(spark: SparkSession, d: str) -> DataFrame:
 
 
 def monthly_route_lines(spark: SparkSession, d: str) -> DataFrame:
+    """The popular-routes monthly table as its published MM__route<TAB>count lines."""
     monthly = AN.monthly_route_counts(_rides(spark, d))
     line = sinks.month_key_line("month", F.col("route"), F.col("trip_count").cast("string"))
     return monthly.select("month", line.alias("line"))
@@ -190,6 +223,7 @@ def ranking_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def trip_reject_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Rows each validation rule rejects, per analysis."""
     return reject_counts(_rides(spark, d))
 
 
@@ -197,18 +231,22 @@ def trip_reject_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_top_routes(spark: SparkSession, d: str) -> DataFrame:
+    """Top five routes with bounded-error counts."""
     return AP.approx_top_routes(_rides(spark, d))
 
 
 def approx_top_locations(spark: SparkSession, d: str) -> DataFrame:
+    """Top five cells per endpoint type with bounded-error counts."""
     return AP.approx_top_locations(_rides(spark, d))
 
 
 def approx_top_nightlife_spots(spark: SparkSession, d: str) -> DataFrame:
+    """Top five night dropoff cells with bounded-error counts."""
     return AP.approx_top_nightlife_spots(_rides(spark, d))
 
 
 def approx_distinct_routes_per_month(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct routes per month of 2013."""
     return AP.approx_distinct_routes_per_month(_rides(spark, d))
 
 
@@ -216,14 +254,17 @@ def approx_distinct_routes_per_month(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_trip_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Typed trips parsed from the raw CSV lines."""
     return parse_lines(TB.read_ride_lines(spark, d))
 
 
 def parse_monthly_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Saved monthly text lines parsed back into rows."""
     return parse_monthly(TB.read_monthly_lines(spark, d))
 
 
 def parse_totals_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Saved totals text lines parsed back into rows."""
     return parse_totals(TB.read_totals_lines(spark, d))
 
 
@@ -237,26 +278,31 @@ def _publish_ranking(spark: SparkSession, name: str, ranked: DataFrame, label: s
 
 
 def rerank_saved_routes(spark: SparkSession, d: str) -> DataFrame:
+    """Top routes rebuilt from saved monthly text; writes the result file."""
     ranked = SV.rerank_saved_routes(TB.read_monthly_lines(spark, d))
     return _publish_ranking(spark, "rerank_saved_routes", ranked, "route", "trip_count")
 
 
 def rerank_saved_fares(spark: SparkSession, d: str) -> DataFrame:
+    """Top expensive routes rebuilt from saved monthly text; writes the result file."""
     ranked = SV.rerank_saved_fares(TB.read_monthly_lines(spark, d))
     return _publish_ranking(spark, "rerank_saved_fares", ranked, "route", "max_fare")
 
 
 def rerank_saved_locations(spark: SparkSession, d: str) -> DataFrame:
+    """Top cells per type rebuilt from saved monthly text; writes the result file."""
     ranked = SV.rerank_saved_locations(TB.read_monthly_lines(spark, d))
     return _publish_ranking(spark, "rerank_saved_locations", ranked, "location", "trip_count", group="location_type")
 
 
 def rerank_saved_nightlife(spark: SparkSession, d: str) -> DataFrame:
+    """Top night dropoff cells rebuilt from saved monthly text; writes the result file."""
     ranked = SV.rerank_saved_nightlife(TB.read_monthly_lines(spark, d))
     return _publish_ranking(spark, "rerank_saved_nightlife", ranked, "location", "trip_count")
 
 
 def rank_saved_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Top five of every analysis from saved totals text."""
     return SV.rank_saved_totals(TB.read_totals_lines(spark, d))
 
 
@@ -287,23 +333,28 @@ def _job(spark: SparkSession, d: str, name: str, analyses) -> DataFrame:
 
 
 def popular_routes_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the popular-routes monthly table and top five from the raw lines."""
     return PB.analysis_view(_job(spark, d, "popular_routes_job", ("routes",)), "routes", ranked=True)
 
 
 def expensive_routes_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the expensive-routes monthly table and top five from the raw lines."""
     ranked = _job(spark, d, "expensive_routes_job", ("expensive_routes",))
     return PB.analysis_view(ranked, "expensive_routes", ranked=True)
 
 
 def popular_locations_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the locations monthly table and top five per type from the raw lines."""
     return PB.analysis_view(_job(spark, d, "popular_locations_job", ("locations",)), "locations", ranked=True)
 
 
 def nightlife_spots_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the nightlife monthly table and top five from the raw lines."""
     return PB.analysis_view(_job(spark, d, "nightlife_spots_job", ("nightlife",)), "nightlife", ranked=True)
 
 
 def all_analyses_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish all four analyses from one read of the raw lines."""
     return _job(spark, d, "all_analyses_job", PB.ANALYSES)
 
 
@@ -348,38 +399,47 @@ def _stream_top(spark: SparkSession, d: str, analysis: str) -> DataFrame:
 
 
 def stream_monthly_route_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Popular-routes monthly table kept current from arriving trip files."""
     return _stream_monthly(spark, d, "routes")
 
 
 def stream_monthly_route_max_fares(spark: SparkSession, d: str) -> DataFrame:
+    """Expensive-routes monthly table kept current from arriving trip files."""
     return _stream_monthly(spark, d, "expensive_routes")
 
 
 def stream_monthly_location_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Locations monthly table kept current from arriving trip files."""
     return _stream_monthly(spark, d, "locations")
 
 
 def stream_monthly_nightlife_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Nightlife monthly table kept current from arriving trip files."""
     return _stream_monthly(spark, d, "nightlife")
 
 
 def stream_top_routes(spark: SparkSession, d: str) -> DataFrame:
+    """Top five routes kept current from arriving trip files."""
     return _stream_top(spark, d, "routes")
 
 
 def stream_top_expensive_routes(spark: SparkSession, d: str) -> DataFrame:
+    """Top five expensive routes kept current from arriving trip files."""
     return _stream_top(spark, d, "expensive_routes")
 
 
 def stream_top_locations(spark: SparkSession, d: str) -> DataFrame:
+    """Top five cells per type kept current from arriving trip files."""
     return _stream_top(spark, d, "locations")
 
 
 def stream_top_nightlife_spots(spark: SparkSession, d: str) -> DataFrame:
+    """Top five night dropoff cells kept current from arriving trip files."""
     return _stream_top(spark, d, "nightlife")
 
 
 def stream_trip_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Typed trip table and quarantine kept current from arriving line files."""
     out = run_folder(spark, "stream_trip_ingest")
     folder, glob = files.stream_location(spark, TB.table_path(d, "ride_lines"))
     q = IN.start_trip_ingest(spark, folder, f"{out}/trips", f"{out}/quarantine", f"{out}/_checkpoint", file_glob=glob)
