@@ -216,3 +216,14 @@ def test_empty_input_publishes_empty_tables(spark, scratch):
     ranked = PB.publish(spark, empty, f"{scratch}/pub")
     assert ranked.count() == 0
     assert PB.read_published_monthly(spark, f"{scratch}/pub").count() == 0
+
+
+def test_every_line_is_a_trip_a_quarantined_line_or_a_header(spark, medium):
+    from tripgrid.sources.trip_lines import classify_trip_lines, parse_trip_lines, quarantined_trip_lines
+
+    lines = read_ride_lines(spark, medium)
+    kinds = {r.line_kind: r["count"] for r in classify_trip_lines(lines).groupBy("line_kind").count().collect()}
+    assert parse_trip_lines(lines).count() == kinds["trip"]
+    assert quarantined_trip_lines(lines).count() == kinds.get("short", 0)
+    assert sum(kinds.values()) == lines.count()
+    assert kinds.get("header", 0) > 0 and kinds.get("short", 0) > 0
