@@ -127,3 +127,26 @@ def test_results_do_not_depend_on_session_time_zone(spark, small):
 def test_pickup_and_dropoff_totals_are_equal(spark, small):
     totals = AN.location_totals(read_rides(spark, small)).groupBy("location_type").agg(F.sum("trip_count").alias("n"))
     assert len({r.n for r in totals.collect()}) == 1
+
+
+@pytest.mark.parametrize("name", ["monthly_route_counts", "top_locations", "yearly_top_routes", "trip_reject_counts",
+                                  "ranking_lines", "merge_source"])
+def test_no_broadcast_or_single_partition_shuffle(spark, small, name):
+    from tripgrid.operators.validation import trip_reject_counts
+    from tripgrid.plans import publish as PB
+    from tripgrid.plans import saved as SV
+    from tripgrid.sources.tables import read_monthly_lines
+
+    rides = read_rides(spark, small)
+    build = {
+        "monthly_route_counts": lambda: AN.monthly_route_counts(rides),
+        "top_locations": lambda: AN.top_locations(rides),
+        "yearly_top_routes": lambda: AN.yearly_top_routes(rides),
+        "trip_reject_counts": lambda: trip_reject_counts(rides),
+        "ranking_lines": lambda: PB.rank_totals(PB.direct_totals(PB.analysis_rows(rides))),
+        "merge_source": lambda: SV.merge_route_counts(SV.saved_route_counts(read_monthly_lines(spark, small)),
+                                                      AN.monthly_route_counts(rides)),
+    }[name]
+    plan = _plan(build())
+    assert "BroadcastExchange" not in plan and "SinglePartition" not in plan
+    assert "BatchEvalPython" not in plan
