@@ -23,9 +23,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped from both ends of a number: U+0000 through U+0020.
+CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
 def strip_control(text: Column | str) -> Column:
     """Remove characters at or below U+0020 from both ends."""
-    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(_col(text), F.lit(CONTROL_AND_SPACE))
 
 
 def is_finite(value: Column | str) -> Column:

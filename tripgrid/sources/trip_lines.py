@@ -6,6 +6,10 @@ guess at quotes and headers.  Header lines can appear anywhere (every export
 file starts with one) and are recognised by content.  Lines with fewer than
 seven fields go to a quarantine instead of failing the job; unreadable
 numbers become NULL and are judged later by each analysis's own rules.
+
+Parsing runs as a few stacked projections (fields, trimmed texts, numbers,
+finite numbers): each intermediate is used more than once, so Spark keeps
+the projections apart and computes every split, trim and cast once per line.
 """
 
 from __future__ import annotations
@@ -18,10 +22,15 @@ from tripgrid.functions import numbers, text
 
 # Eight fields are read; a ninth part holds the unread rest of the line.
 _READ_FIELDS = 8
-
-
-def _parts(line: Column) -> Column:
-    return F.split(line, ",", _READ_FIELDS + 1)
+# 0-based positions of the double fields and the integer field.
+_DOUBLE_FIELDS = {
+    1: "fare_amount",
+    3: "pickup_longitude",
+    4: "pickup_latitude",
+    5: "dropoff_longitude",
+    6: "dropoff_latitude",
+}
+_INT_FIELD = (7, "passenger_count")
 
 
 def _field(parts: Column, index: int) -> Column:
@@ -40,35 +49,49 @@ def _has_seven_fields(parts: Column) -> Column:
 
 
 def classify_trip_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_kind``: 'header', 'short' (fewer than seven fields) or 'trip'."""
-    parts = _parts(F.col("line"))
+    """Add ``fields`` (the line cut at commas) and ``line_kind``: 'header', 'short' or 'trip'.
+
+    'short' lines have fewer than seven fields; header lines are recognised by
+    a first field of 'key' in any ASCII case.
+    """
+    cut = lines.withColumn("fields", F.split(F.col("line"), ",", _READ_FIELDS + 1))
+    parts = F.col("fields")
     kind = (
         F.when(text.is_header_key(_field(parts, 0)), F.lit("header"))
         .when(~_has_seven_fields(parts), F.lit("short"))
         .otherwise(F.lit("trip"))
     )
-    return lines.withColumn("line_kind", kind)
+    return cut.withColumn("line_kind", kind)
 
 
-def typed_trip_columns(line: str = "line") -> list[Column]:
-    """The eight trip columns parsed from a line, in their fixed order."""
-    parts = _parts(F.col(line))
-    return [
+def typed_trips(classified: DataFrame, keep: tuple[str, ...] = ("file_name", "byte_offset")) -> DataFrame:
+    """(keep..., the eight trip columns) for the classified lines of kind 'trip'."""
+    parts = F.col("fields")
+    trips = classified.filter(F.col("line_kind") == "trip")
+    texts = trips.select(
+        *keep,
         _field(parts, 0).alias("key"),
-        numbers.lenient_double(_field(parts, 1)).alias("fare_amount"),
         _field(parts, 2).alias("pickup_datetime"),
-        numbers.lenient_double(_field(parts, 3)).alias("pickup_longitude"),
-        numbers.lenient_double(_field(parts, 4)).alias("pickup_latitude"),
-        numbers.lenient_double(_field(parts, 5)).alias("dropoff_longitude"),
-        numbers.lenient_double(_field(parts, 6)).alias("dropoff_latitude"),
-        numbers.lenient_int(_field(parts, 7)).alias("passenger_count"),
-    ]
+        *[numbers.strip_control(_field(parts, i)).alias(f"_text{i}") for i in [*_DOUBLE_FIELDS, _INT_FIELD[0]]],
+    )
+    values = texts.select(
+        *keep,
+        "key",
+        "pickup_datetime",
+        *[
+            F.when(F.col(f"_text{i}").rlike(numbers.DECIMAL_NUMBER), F.col(f"_text{i}").try_cast("double")).alias(f"_value{i}")
+            for i in _DOUBLE_FIELDS
+        ],
+        numbers.integer_text_to_int(f"_text{_INT_FIELD[0]}").alias(_INT_FIELD[1]),
+    )
+    typed = {name: numbers.finite_or_null(f"_value{i}").alias(name) for i, name in _DOUBLE_FIELDS.items()}
+    typed.update({"key": F.col("key"), "pickup_datetime": F.col("pickup_datetime"), _INT_FIELD[1]: F.col(_INT_FIELD[1])})
+    return values.select(*keep, *[typed[c] for c in S.TRIP_COLUMNS])
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Typed trips from (file_name, byte_offset, line); header and short lines dropped."""
-    kept = classify_trip_lines(lines).filter(F.col("line_kind") == "trip")
-    return kept.select("file_name", "byte_offset", *typed_trip_columns())
+    return typed_trips(classify_trip_lines(lines))
 
 
 def quarantined_trip_lines(lines: DataFrame) -> DataFrame:
@@ -79,7 +102,7 @@ def quarantined_trip_lines(lines: DataFrame) -> DataFrame:
 
 def trips_from_lines(lines: DataFrame) -> DataFrame:
     """Typed trips with only the eight trip columns, for the analyses."""
-    return parse_trip_lines(lines).select(*S.TRIP_COLUMNS)
+    return typed_trips(classify_trip_lines(lines), keep=())
 
 
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:

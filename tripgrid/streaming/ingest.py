@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tripgrid import settings as S
-from tripgrid.sources.trip_lines import classify_trip_lines, typed_trip_columns
+from tripgrid.sources.trip_lines import classify_trip_lines, typed_trips
 
 TYPED_COLUMNS = ("file_name", "byte_offset", *S.TRIP_COLUMNS)
 
@@ -43,7 +43,7 @@ def start_trip_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_trip_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            trips = classified.filter(F.col("line_kind") == "trip").select("file_name", "byte_offset", *typed_trip_columns())
+            trips = typed_trips(classified)
             trips.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
             short = classified.filter(F.col("line_kind") == "short").select("file_name", "byte_offset", "line")
             short.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
