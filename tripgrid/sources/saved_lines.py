@@ -25,29 +25,51 @@ def _tokens(line: Column) -> Column:
     return text.ascii_tokens(numbers.strip_control(line))
 
 
-def _value_columns(folder: Column, value_text: Column) -> list[Column]:
-    is_fare = folder.isin(list(FARES_FOLDERS))
-    fare = numbers.decimal_text_to_double(value_text)
-    count = numbers.integer_text_to_int(value_text).cast("bigint")
-    return [
-        F.when(~is_fare, count).alias("trip_count"),
-        F.when(is_fare, fare).alias("max_fare"),
-    ]
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, folder, key, parts, value_text) for lines of at least two tokens.
 
-
-def parse_monthly_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, line_no, folder, month, location_type, label, trip_count, max_fare)."""
-    tokens = _tokens(F.col("line"))
+    Each step is its own projection, so the tokens and the key's parts are cut
+    once per line however often later steps use them.
+    """
     base = lines.select(
         "file_name",
         "line_no",
         F.substring_index("file_name", "/", 1).alias("folder"),
-        tokens.alias("tokens"),
+        _tokens(F.col("line")).alias("tokens"),
     ).filter(F.size("tokens") >= 2)
-    parts = F.split(F.get(F.col("tokens"), 0), "__", -1)
+    key = F.get(F.col("tokens"), 0)
+    return base.select(
+        "file_name",
+        "line_no",
+        "folder",
+        key.alias("key"),
+        F.split(key, "__", -1).alias("parts"),
+        F.get(F.col("tokens"), 1).alias("value_text"),
+    )
+
+
+def _raw_values() -> list[Column]:
+    v = F.col("value_text")
+    return [
+        F.when(v.rlike(numbers.DECIMAL_NUMBER), v.try_cast("double")).alias("fare_value"),
+        numbers.integer_text_to_int(v).cast("bigint").alias("count_value"),
+    ]
+
+
+def _values() -> list[Column]:
+    is_fare = F.col("folder").isin(list(FARES_FOLDERS))
+    return [
+        F.when(~is_fare, F.col("count_value")).alias("trip_count"),
+        F.when(is_fare, numbers.finite_or_null("fare_value")).alias("max_fare"),
+    ]
+
+
+def parse_monthly_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, folder, month, location_type, label, trip_count, max_fare)."""
+    parts = F.col("parts")
     typed = F.col("folder") == TYPED_MONTHLY_FOLDER
     month_text = F.get(parts, 0)
-    keyed = base.select(
+    keyed = _split_lines(lines).select(
         "file_name",
         "line_no",
         "folder",
@@ -55,35 +77,29 @@ def parse_monthly_lines(lines: DataFrame) -> DataFrame:
         F.when(typed, F.get(parts, 1)).alias("location_type"),
         F.when(typed, F.get(parts, 2)).otherwise(F.get(parts, 1)).alias("label"),
         F.when(typed, text.has_field_from(parts, 3)).otherwise(text.has_field_from(parts, 2)).alias("enough"),
-        *_value_columns(F.col("folder"), F.get(F.col("tokens"), 1)),
+        *_raw_values(),
     )
+    valued = keyed.select("file_name", "line_no", "folder", "month", "location_type", "label", "enough", *_values())
     valid = F.col("enough") & F.col("month").isNotNull() & (F.col("trip_count").isNotNull() | F.col("max_fare").isNotNull())
-    return keyed.filter(valid).drop("enough")
+    return valued.filter(valid).drop("enough")
 
 
 def parse_totals_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, folder, location_type, label, trip_count, max_fare)."""
-    tokens = _tokens(F.col("line"))
-    base = lines.select(
-        "file_name",
-        "line_no",
-        F.substring_index("file_name", "/", 1).alias("folder"),
-        tokens.alias("tokens"),
-    ).filter(F.size("tokens") >= 2)
-    key = F.get(F.col("tokens"), 0)
-    parts = F.split(key, "__", -1)
+    parts = F.col("parts")
     typed = F.col("folder") == TYPED_TOTALS_FOLDER
-    keyed = base.select(
+    keyed = _split_lines(lines).select(
         "file_name",
         "line_no",
         "folder",
         F.when(typed, F.get(parts, 0)).alias("location_type"),
-        F.when(typed, F.get(parts, 1)).otherwise(key).alias("label"),
+        F.when(typed, F.get(parts, 1)).otherwise(F.col("key")).alias("label"),
         F.when(typed, text.has_field_from(parts, 2)).otherwise(F.lit(True)).alias("enough"),
-        *_value_columns(F.col("folder"), F.get(F.col("tokens"), 1)),
+        *_raw_values(),
     )
+    valued = keyed.select("file_name", "line_no", "folder", "location_type", "label", "enough", *_values())
     valid = F.col("enough") & (F.col("trip_count").isNotNull() | F.col("max_fare").isNotNull())
-    return keyed.filter(valid).drop("enough")
+    return valued.filter(valid).drop("enough")
 
 
 def read_saved_text(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
