@@ -52,7 +52,7 @@ class PieceCache:
     ids are the same either way.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 1_200_000):
         self._encode, self._most = encode, most
         self._ids: dict[str, bytes] = {}
 

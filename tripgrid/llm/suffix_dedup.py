@@ -45,7 +45,7 @@ _GROUP_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _SLOTS = pa.schema([("slot", pa.int64()), ("n", pa.int64())])
 _PLACE = [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("start", pa.int64())]
-_PIECES = pa.schema([("key", pa.int64()), ("slot", pa.int64()), ("piece", pa.int64()), *_PLACE, ("strings", pa.int64()), ("n", pa.int64()), ("raw", pa.binary())])
+_PIECES = pa.schema([("key", pa.int64()), ("piece", pa.int64()), *_PLACE, ("strings", pa.int64()), ("n", pa.int64()), ("raw", pa.binary())])
 _SPANS = pa.schema([("piece", pa.int64()), *_PLACE, ("n", pa.int64()), ("spans", pa.list_(pa.int64()))])
 _STRINGS = pa.schema([("string", pa.int64()), ("piece", pa.int64()), *_PLACE, ("n", pa.int64()), ("at", pa.int64())])
 
@@ -124,19 +124,23 @@ def _key_counts(rows: DataFrame) -> DataFrame:
     return on_batches(rows.select("text"), count, _SLOTS).groupBy("slot").agg(F.sum("n").alias("n"))
 
 
-def _pieces(rows: DataFrame, repeated: np.ndarray, with_text: bool) -> DataFrame:
-    """The pieces of text whose key may occur more than once.
+def _pieces(rows: DataFrame, repeated: np.ndarray, with_text: bool = False, crowded: np.ndarray | None = None, inside: bool = False) -> DataFrame:
+    """The pieces of text whose key may occur more than once; with ``crowded``, only those in or outside these filter positions.
 
     With their text, equal pieces of neighbouring documents come as one row, at
-    the earliest of their ``n`` places.
+    the earliest of their ``n`` places, and a task gives the text of a piece
+    only with its first row.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for own, raws in _grouped(batches):
             document, first, count, key = _runs(raws)
             key = key.astype(np.uint64)
             slot = _slot(key)
             hit = np.flatnonzero((repeated[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
+            if crowded is not None:
+                hit = hit[np.isin(slot[hit], crowded) == inside]
             views = [memoryview(raw) for raw in raws]
             spans = zip(document[hit].tolist(), first[hit].tolist(), count[hit].tolist(), strict=True)
             piece = np.array([xxhash.xxh3_64_intdigest(views[d][a : a + n + LENGTH - 1]) for d, a, n in spans], np.uint64).view(np.int64)
@@ -149,8 +153,13 @@ def _pieces(rows: DataFrame, repeated: np.ndarray, with_text: bool) -> DataFrame
                 piece, at, n = np.unique(piece[order], return_index=True, return_counts=True)
                 hit = hit[order][at]
             document, first, count = document[hit].tolist(), first[hit], count[hit]
-            raw = [bytes(views[d][a : a + c + LENGTH - 1]) for d, a, c in zip(document, first.tolist(), count.tolist(), strict=True)] if with_text else [None] * len(hit)
-            columns = key[hit].view(np.int64), slot[hit], piece, [own[d][0] for d in document], [own[d][1] for d in document], first, count, n, raw
+            raw: list[bytes | None] = [None] * len(hit)
+            if with_text:
+                for i, (p, d, a, c) in enumerate(zip(piece.tolist(), document, first.tolist(), count.tolist(), strict=True)):
+                    if p not in sent:
+                        raw[i] = bytes(views[d][a : a + c + LENGTH - 1])
+                sent.update(piece.tolist())
+            columns = key[hit].view(np.int64), piece, [own[d][0] for d in document], [own[d][1] for d in document], first, count, n, raw
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PIECES, strict=True)], schema=_PIECES)
 
     return on_batches(rows.select("doc_id", "text_hash", "text"), cut, _PIECES)
@@ -226,7 +235,7 @@ def _matched(pieces: DataFrame, keep_first: bool) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
-            rows = table.to_pylist()
+            rows = _merged(table.to_pylist())
             keys = [row["key"] for row in rows]
             # Alone with its key, a piece has nothing to match.
             alone = [a != key != b for a, key, b in zip([None, *keys], keys, [*keys[1:], None])]
@@ -243,7 +252,24 @@ def _matched(pieces: DataFrame, keep_first: bool) -> DataFrame:
                 columns = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SPANS, strict=True)], schema=_SPANS)
 
-    return on_batches(pieces.repartition("key").sortWithinPartitions("key"), match, _SPANS)
+    return on_batches(pieces.repartition("key").sortWithinPartitions("key", "piece"), match, _SPANS)
+
+
+def _merged(rows: list[dict]) -> list[dict]:
+    """One row for each run of equal pieces: their number, the earliest place and the text."""
+    out: list[dict] = []
+    for row in rows:
+        last = out[-1] if out else None
+        if last is None or last["piece"] != row["piece"]:
+            out.append(row)
+            continue
+        first, other = (row, last) if _place(row) < _place(last) else (last, row)
+        out[-1] = first | {"n": row["n"] + last["n"], "raw": first["raw"] or other["raw"]}
+    return out
+
+
+def _place(row: dict) -> tuple:
+    return _order(row["doc_id"], row["text_hash"], row["start"])
 
 
 def _facts(row: dict) -> tuple:
@@ -251,7 +277,7 @@ def _facts(row: dict) -> tuple:
 
 
 def _compare(group: list[dict], keep_first: bool) -> Iterator[tuple]:
-    group.sort(key=lambda row: _order(row["doc_id"], row["text_hash"], row["start"]))
+    group.sort(key=_place)
     sizes = np.array([len(row["raw"]) for row in group])
     begins, strings = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
     edges = np.cumsum(strings)
@@ -296,18 +322,14 @@ def repeated_spans(docs: DataFrame, keep_first: bool = True, crowded: int = CROW
     counts.unpersist()
 
     place = F.struct("doc_id", "text_hash", "start")
-    merged = _pieces(rows, repeated, True).groupBy("piece").agg(
-        F.first("key").alias("key"), F.first("slot").alias("slot"), F.sum("n").alias("n"), F.min(place).alias("place"), F.first("raw").alias("raw")
-    )
-    merged = merged.select("key", "slot", "piece", "place.*", "n", "raw")
+    found = _matched(_pieces(rows, repeated, True, full), keep_first)
     if len(full):
-        crowd = F.broadcast(rows.sparkSession.createDataFrame([(int(s),) for s in full], "slot bigint"))  # one slot per ``crowded`` runs at most
-        found = _matched(merged.join(crowd, "slot", "left_anti").select(*merged.columns), keep_first)
-        found = found.unionByName(_counted(merged.join(crowd, "slot", "left_semi"), keep_first))
-    else:
-        found = _matched(merged, keep_first)
+        merged = _pieces(rows, repeated, True, full, inside=True).groupBy("piece").agg(
+            F.sum("n").alias("n"), F.min(place).alias("place"), F.first("raw", ignorenulls=True).alias("raw")
+        )
+        found = found.unionByName(_counted(merged.select("piece", "place.*", "n", "raw"), keep_first))
     found = found.select("piece", F.struct("doc_id", "text_hash", "start").alias("first"), "n", F.col("spans").alias("own"))
-    each = join_skewed(_pieces(rows, repeated, False).drop("key", "slot", "n", "raw"), found, "piece")
+    each = join_skewed(_pieces(rows, repeated).drop("key", "n", "raw"), found, "piece")
     whole = ~place.eqNullSafe(F.col("first")) if keep_first else F.col("n") > 1
     strings = F.when(whole, F.array(F.lit(0).cast("bigint"), F.col("strings"))).otherwise(F.col("own"))
     # A run of strings covers the bytes up to the end of its last one.
