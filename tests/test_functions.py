@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import functions as F
 
+from tripgrid.operators.validation import trip_reject_counts
+from tripgrid.plans import analyses as AN
 from tripgrid.functions import calendar, grid, numbers, text
 
 
@@ -38,7 +40,7 @@ def test_snapping_rounds_half_away_from_zero_on_the_text(spark):
     vals = [(-73.980005,), (40.75005,), (-0.000004,), (-3356.666,), (float("nan"),), (73.9999950,)]
     df = spark.createDataFrame(vals, "x double")
     got = [(r.a, r.b) for r in df.select(
-        grid.coordinate_text(grid.snap("x", 5)).alias("a"), grid.coordinate_text(grid.snap("x", 4)).alias("b")).collect()]
+        grid.coordinate_text("x", 5).alias("a"), grid.coordinate_text("x", 4).alias("b")).collect()]
     assert got == [("-73.98001", "-73.9800"), ("40.75005", "40.7501"), ("0.00000", "0.0000"),
                    ("-3356.66600", "-3356.6660"), (None, None), ("74.00000", "74.0000")]
 
@@ -80,3 +82,29 @@ def test_fare_text_is_the_shortest_plain_decimal(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.t for r in df.select(double_text("x").alias("t")).collect()]
     assert got == ["2000.0", "25.5", "0.01", "1051.74", "0.0001", "0.0004724114654053989", "12345678.5", "10000000.0"]
+
+
+def test_coordinates_of_any_size_are_snapped(spark):
+    from tripgrid.operators import projections as P
+
+    # Made-up trips with coordinates far outside any map.
+    for x, label in ((1e13, "1" + "0" * 13), (-1e15, "-1" + "0" * 15), (1e300, "1" + "0" * 300)):
+        rides = spark.createDataFrame(
+            [("a", 5.0, "2013-06-01 10:00:00 UTC", x, 40.5, -73.9, 40.6)] * 2,
+            "key string, fare_amount double, pickup_datetime string, pickup_longitude double, pickup_latitude double, "
+            "dropoff_longitude double, dropoff_latitude double",
+        )
+        route = f"{label}.00000,40.50000,-73.90000,40.60000"
+        assert [r.route for r in P.route_trips(rides).collect()] == [route] * 2
+        assert P.snap_trip_coordinates(rides).first().pickup_cell == f"{label}.0000,40.5000"
+        assert [tuple(r) for r in AN.top_routes(rides).collect()] == [(1, route, 2)]
+        assert {r.reason for r in trip_reject_counts(rides).filter("analysis = 'routes'").collect()} == {"kept"}
+
+
+def test_fares_of_any_size_print_in_plain_digits(spark):
+    from tripgrid.sources.sinks import double_text
+
+    values = [1e-300, 1e-5, 0.1, 25.5, 2000.0, 1e20, 1.5e300]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", double_text("x").alias("t")).collect():
+        assert float(r.t) == r.x and set(r.t) <= set("0123456789.")

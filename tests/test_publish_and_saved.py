@@ -25,13 +25,16 @@ def test_publish_writes_monthly_and_ranking_and_rerun_replaces(spark, small, scr
     lines = read_ride_lines(spark, small)
     out = f"{scratch}/pub"
     first = PB.publish(spark, lines, out, analyses=("routes", "locations"), monthly_format="text")
-    months = sorted((os.path.basename(p) for p in glob.glob(f"{_local(out)}/monthly/analysis=routes/month=*")), key=lambda s: int(s.split("=")[1]))
+    months = sorted((os.path.basename(p) for p in glob.glob(f"{_local(out)}/routes/monthly/month=*")), key=lambda s: int(s.split("=")[1]))
     assert months == [f"month={m}" for m in range(1, 13)]
-    ranking = open(glob.glob(f"{_local(out)}/ranking/analysis=locations/part-*")[0]).read().splitlines()
+    ranking = open(glob.glob(f"{_local(out)}/locations/ranking/part-*")[0]).read().splitlines()
     assert [ln.split(":")[0] for ln in ranking] == ["DROPOFF"] * 5 + ["PICKUP"] * 5
-    # A rerun with one analysis replaces everything the first run wrote.
+    # Another analysis leaves them alone; publishing one again leaves none of its old text.
     PB.publish(spark, lines, out, analyses=("nightlife",))
-    assert sorted(os.listdir(f"{_local(out)}/ranking")) == ["._SUCCESS.crc", "_SUCCESS", "analysis=nightlife"]
+    assert {r.analysis for r in PB.read_published_monthly(spark, out).select("analysis").distinct().collect()} == {"routes", "locations", "nightlife"}
+    PB.publish(spark, lines, out, analyses=("routes",))
+    assert not glob.glob(f"{_local(out)}/routes/monthly_text/**/part-*", recursive=True) or not spark.read.text(f"{out}/routes/monthly_text").count()
+    assert glob.glob(f"{_local(out)}/locations/monthly_text/month=*/part-*")
     assert first.count() == 15
 
 
@@ -39,7 +42,7 @@ def test_monthly_text_round_trip(spark, small, scratch):
     lines = read_ride_lines(spark, small)
     out = f"{scratch}/pub"
     PB.publish(spark, lines, out, analyses=("routes",), monthly_format="text")
-    text = read_saved_text(spark, f"{out}/monthly_text/analysis=routes/*/*.txt")
+    text = read_saved_text(spark, f"{out}/routes/monthly_text/*/*.txt")
     parsed = text.select(F.split("line", "\t").alias("p")).select(
         F.split(F.get("p", 0), "__").alias("k"), F.get("p", 1).cast("bigint").alias("trip_count")
     ).select(F.get("k", 0).cast("int").alias("month"), F.get("k", 1).alias("route"), "trip_count")
@@ -58,7 +61,7 @@ def test_all_analyses_equal_single_jobs(spark, small, scratch):
 def test_unfinished_monthly_write_is_not_read(spark, small, scratch):
     import pytest
 
-    os.makedirs(_local(f"{scratch}/pub/monthly/_temporary"), exist_ok=True)
+    os.makedirs(_local(f"{scratch}/pub/routes/monthly/_temporary"), exist_ok=True)
     with pytest.raises(FileNotFoundError):
         PB.read_published_monthly(spark, f"{scratch}/pub")
 
@@ -150,8 +153,8 @@ def test_read_monthly_from_text_and_parquet_agree(spark, small, scratch):
     out = f"{scratch}/pub"
     PB.publish(spark, lines, out, monthly_format="text")
     for a in PB.ANALYSES:
-        text = read_monthly(spark, f"{out}/monthly_text/analysis={a}", a, fmt="text")
-        table = read_monthly(spark, f"{out}/monthly", a)
+        text = read_monthly(spark, f"{out}/{a}/monthly_text", a, fmt="text")
+        table = PB.analysis_view(PB.read_published_monthly(spark, out), a)
         assert bag(text.collect()) == bag(table.collect())
 
 
@@ -167,24 +170,17 @@ def test_read_totals_from_text(spark, scratch):
     assert got == [("DROPOFF", "-73.9900,40.7600", 6), ("PICKUP", "-73.9800,40.7500", 7)]
 
 
-def test_files_per_month_bounds_the_file_count(spark, small, scratch):
-    lines = read_ride_lines(spark, small)
-    out = f"{scratch}/pub"
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        ranked = PB.publish(spark, lines, out, analyses=("routes",), files_per_month=1)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+def test_file_count_follows_the_data_not_the_tasks(spark, small, scratch):
+    lines = read_ride_lines(spark, small).repartition(40)
+    PB.publish(spark, lines, f"{scratch}/pub", analyses=("routes",))
     for m in range(1, 13):
-        files = glob.glob(f"{_local(out)}/monthly/analysis=routes/month={m}/part-*")
-        assert len(files) == 1
-    assert bag(ranked.collect()) == bag(PB.publish(spark, lines, f"{scratch}/plain", analyses=("routes",)).collect())
+        assert len(glob.glob(f"{_local(scratch)}/pub/routes/monthly/month={m}/part-*")) == 1
 
 
 def test_monthly_text_files_list_keys_in_order(spark, small, scratch):
     out = f"{scratch}/pub"
     PB.publish(spark, read_ride_lines(spark, small), out, analyses=("locations",), monthly_format="text")
-    for path in glob.glob(f"{_local(out)}/monthly_text/analysis=locations/month=*/part-*"):
+    for path in glob.glob(f"{_local(out)}/locations/monthly_text/month=*/part-*"):
         keys = [ln.split("\t")[0] for ln in open(path).read().splitlines()]
         assert keys == sorted(keys)
 
@@ -202,13 +198,45 @@ def test_merge_rewrites_only_the_months_of_the_batch(spark, scratch):
     assert not os.path.exists(_local(f"{table}/snapshots/version=1/month=1"))
 
 
-def test_one_text_file_per_month_when_asked(spark, small, scratch):
+def test_no_stale_ranking_after_a_failed_first_stage(spark, small, scratch):
+    import pytest
+
     out = f"{scratch}/pub"
-    PB.publish(spark, read_ride_lines(spark, small), out, analyses=("nightlife",), monthly_format="text", files_per_month=1)
-    for m in range(1, 13):
-        folder = f"{_local(out)}/monthly_text/analysis=nightlife/month={m}"
-        if os.path.isdir(folder):
-            assert len(glob.glob(f"{folder}/part-*")) == 1
+    PB.publish(spark, read_ride_lines(spark, small), out, analyses=("routes",))
+    broken = spark.createDataFrame([(1,)], "x int").select(F.raise_error(F.lit("no more lines")).cast("string").alias("line"))
+    broken = broken.select(F.lit("f").alias("file_name"), F.lit(0).cast("bigint").alias("byte_offset"), "line")
+    with pytest.raises(Exception, match="no more lines"):
+        PB.publish(spark, broken, out, analyses=("routes",))
+    assert spark.read.text(f"{out}/routes/ranking").count() == 0
+
+
+def test_publish_after_a_stop_equals_one_run(spark, small, scratch):
+    lines = read_ride_lines(spark, small)
+    got = PB.publish_after_a_stop(spark, lines, f"{scratch}/pub")
+    assert bag(got.collect()) == bag(AN.monthly_route_counts(trips_from_lines(lines)).collect())
+
+
+def test_command_line_ranks_again_what_it_published(spark, small, scratch, monkeypatch):
+    import tripgrid.__main__ as cli
+
+    monkeypatch.setattr(cli, "_session", lambda ui: spark)
+    base = f"{scratch}/a folder"
+    read_ride_lines(spark, small).select("line").write.text(f"{base}/csv")
+    cli.main(["publish", "--input", f"{base}/csv", "--output", f"{base}/out", "--text"])
+    for name in PB.ANALYSES:
+        cli.main(["rerank", "--saved", f"{base}/out", "--analysis", name, "--output", f"{base}/again/{name}"])
+        first, again = (spark.read.text(p).collect() for p in (f"{base}/out/{name}/ranking", f"{base}/again/{name}"))
+        assert len(first) >= 5 and first == again
+    assert read_saved_text(spark, f"{base}/csv", root=base).filter("file_name = ''").count() == 0
+
+
+def test_merge_with_empty_sides(spark, scratch):
+    empty = spark.createDataFrame([], "month int, route string, trip_count bigint")
+    rows = spark.createDataFrame([(2, "a", 3)], empty.schema)
+    for i, (saved, batch, expected) in enumerate([(empty, rows, [(2, "a", 3)]), (rows, empty, [(2, "a", 3)]), (empty, empty, [])]):
+        versioned.create(spark, f"{scratch}/{i}", saved)
+        merged = versioned.upsert(spark, f"{scratch}/{i}", batch, "b", SV.merge_route_counts)
+        assert [tuple(r) for r in merged.select("month", "route", "trip_count").collect()] == expected
 
 
 def test_empty_input_publishes_empty_tables(spark, scratch):

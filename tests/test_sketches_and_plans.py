@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tripgrid.operators import sketches
 from tripgrid.plans import analyses as AN
 from tripgrid.plans import approximate as AP
 from tripgrid.operators import projections as P
+from tripgrid.operators.ranking import top_k_per_group
 from tripgrid.sources.tables import read_rides
 
 
@@ -50,18 +50,22 @@ def test_approx_top_nightlife_within_bounds(spark, medium):
     _check_top(AP.approx_top_nightlife_spots(rides), AN.nightlife_totals(rides), "location", n)
 
 
-def test_heavy_hitters_error_bound_with_small_capacity(spark):
-    # Made-up skewed keys: one key holds a third of the rows, the rest are spread thin.
-    df = spark.range(0, 60000, numPartitions=6).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000).alias("k")
+def test_approx_top_routes_when_all_are_rare(spark):
+    # Made-up trips: 40,000 routes with one trip each, so no route is frequent.
+    point = ("cast(-73.9 - (id % 200) * 0.001 as double) {0}_longitude", "cast(40.7 + (id div 200) * 0.001 as double) {0}_latitude")
+    rides = spark.range(0, 40000, numPartitions=40).selectExpr(
+        "cast(id as string) key", "10D fare_amount", "'2013-05-01 10:00:00 UTC' pickup_datetime", *(c.format(end) for end in ("pickup", "dropoff") for c in point)
     )
-    cap = 50
-    got = {r.k: r.n for r in sketches.heavy_hitters(df, ["k"], capacity=cap, name="n").collect()}
-    exact = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
-    bound = 60000 / (cap + 1)
-    assert all(0 <= exact[k] - v <= bound for k, v in got.items())
-    assert all(v <= bound for k, v in exact.items() if k not in got)
-    assert got[7] >= exact[7] - bound
+    got = AP.approx_top_routes(rides).collect()
+    assert len({r.route for r in got}) == 5 and all(r.trip_count <= 40 for r in got)
+
+
+def test_large_k_per_group_is_exact_and_splits_groups(spark):
+    rows = spark.range(0, 30000).selectExpr("id % 2 g", "concat('k', id) label", "id % 977 n")
+    got = top_k_per_group(rows, ["g"], "n", "label", 5000)
+    expected = {g: sorted(((-n, k) for g2, k, n in rows.collect() if g2 == g))[:5000] for g in (0, 1)}
+    assert {(r.g, r["rank"], r.label) for r in got.collect()} == {(g, i + 1, k) for g in expected for i, (_, k) in enumerate(expected[g])}
+    assert _plan(got).count("Window ") >= 2
 
 
 def test_approx_distinct_within_five_percent(spark, medium):

@@ -21,7 +21,7 @@ from tripgrid.plans import publish as PB
 from tripgrid.plans import saved as SV
 from tripgrid.session import RECOMMENDED_CONF
 from tripgrid.sources import sinks
-from tripgrid.sources.saved_lines import read_saved_text
+from tripgrid.sources.saved_lines import read_saved_monthly_lines
 from tripgrid.sources.trip_lines import read_trip_csv
 
 _RERANK = {
@@ -50,9 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("--year", type=int, default=S.DEFAULT_YEAR)
     pub.add_argument("--k", type=int, default=S.TOP_K)
     pub.add_argument("--text", action="store_true", help="also write the monthly tables as text lines")
-    pub.add_argument("--files-per-month", type=int, default=None, help="bound the files per month folder (one more shuffle)")
     rr = sub.add_parser("rerank", help="top K from saved monthly text output")
-    rr.add_argument("--saved", required=True, help="folder whose first level names the output folders")
+    rr.add_argument("--saved", required=True, help="output folder of publish --text, or a folder of earlier monthly output")
     rr.add_argument("--analysis", required=True, choices=sorted(_RERANK))
     rr.add_argument("--output", required=True)
     rr.add_argument("--k", type=int, default=S.TOP_K)
@@ -66,14 +65,13 @@ def main(argv: list[str] | None = None) -> None:
         lines = read_trip_csv(spark, args.input)
         analyses = tuple(a for a in args.analyses.split(",") if a)
         ranked = PB.publish(
-            spark, lines, args.output, analyses, args.year, args.k, "text" if args.text else "parquet", args.files_per_month
+            spark, lines, args.output, analyses, args.year, args.k, "text" if args.text else "parquet"
         )
         for row in ranked.orderBy("analysis", "location_type", "rank").collect():
             print("\t".join("" if v is None else str(v) for v in row))
     elif args.command == "rerank":
         fn, label, value, group = _RERANK[args.analysis]
-        saved = read_saved_text(spark, f"{args.saved.rstrip('/')}/*/*/*", root=args.saved)
-        ranked = fn(saved, args.k)
+        ranked = fn(read_saved_monthly_lines(spark, args.saved, args.analysis), args.k)
         sinks.write_ranking(SV.ranked_lines(ranked, label, value, value == "max_fare", group), args.output)
     else:
         counts = word_counts(spark.read.text(args.input).withColumnRenamed("value", "text"))

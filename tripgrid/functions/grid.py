@@ -10,10 +10,14 @@ inside Spark's binary rows; the text labels are built after aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripgrid.functions import numbers
+
 # Widest decimal that Spark still keeps in a single long.
 _GRID_DIGITS = 18
 
@@ -40,16 +44,31 @@ def fits(value: Column | str, precision: int) -> Column:
     return _col(value).between(-bound, bound)
 
 
-def coordinate_text(snapped: Column | str) -> Column:
-    """Text of a snapped coordinate with exactly its scale's places."""
-    return _col(snapped).cast("string")
+def coordinate_text(value: Column | str, precision: int) -> Column:
+    """Text of a double snapped to the grid, with exactly ``precision`` places; NULL unless finite."""
+    # Doubles too large for the grid type have fewer decimals than the grid, so nothing is left to round.
+    whole, rest = numbers.plain_digits(value)
+    wide = F.concat(F.when(_col(value) < 0, "-").otherwise(""), whole, F.lit("."), F.rpad(rest, precision, F.lit("0")))
+    return F.when(numbers.is_finite(value), F.coalesce(snap(value, precision).cast("string"), wide))
+
+
+def wide_route(coordinates: Sequence[str], precision: int) -> Column:
+    """The label of a route with a coordinate too large for the grid type, else NULL.
+
+    Routes are grouped by their snapped coordinates and this text, so no finite
+    coordinate is too large to count.
+    """
+    inside = F.lit(True)
+    for c in coordinates:
+        inside = inside & fits(c, precision)
+    return F.when(~inside, F.concat_ws(",", *(coordinate_text(c, precision) for c in coordinates)))
 
 
 def cell_label(lon: Column | str, lat: Column | str) -> Column:
     """'lon,lat' from two snapped coordinates."""
-    return F.concat_ws(",", coordinate_text(lon), coordinate_text(lat))
+    return F.concat_ws(",", *(_col(c).cast("string") for c in (lon, lat)))
 
 
-def route_label(plon: Column | str, plat: Column | str, dlon: Column | str, dlat: Column | str) -> Column:
-    """'plon,plat,dlon,dlat' from four snapped coordinates; A to B differs from B to A."""
-    return F.concat_ws(",", *(coordinate_text(c) for c in (plon, plat, dlon, dlat)))
+def route_label(plon: Column | str, plat: Column | str, dlon: Column | str, dlat: Column | str, wide: Column | str) -> Column:
+    """'plon,plat,dlon,dlat' from four snapped coordinates, or the wide label; A to B differs from B to A."""
+    return F.coalesce(_col(wide), F.concat_ws(",", *(_col(c).cast("string") for c in (plon, plat, dlon, dlat))))

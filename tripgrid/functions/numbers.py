@@ -60,6 +60,24 @@ def lenient_int(text: Column | str) -> Column:
     return integer_text_to_int(strip_control(text))
 
 
+def plain_digits(value: Column | str) -> tuple[Column, Column]:
+    """The digits of a finite double before and after its decimal point, without exponent or sign.
+
+    They are the fewest digits that read back as the same double; the part
+    after the point is empty for whole numbers.
+    """
+    text = F.abs(_col(value)).cast("string")
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int"), F.lit(0))
+    mantissa = F.regexp_replace(text, r"(\.0)?(E.*)?$", "")
+    point = F.length(F.split_part(mantissa, F.lit("."), F.lit(1))) + exponent
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    whole = F.when(point > 0, F.rpad(digits, point, F.lit("0"))).otherwise(F.lit("0"))
+    rest = F.when(point > 0, F.substring(digits, point + 1, F.length(digits))).otherwise(
+        F.concat(F.repeat(F.lit("0"), -point), digits)
+    )
+    return whole, rest
+
+
 def finite_or_null(value: Column | str) -> Column:
     """Replace NaN and infinities by NULL."""
     v = _col(value)

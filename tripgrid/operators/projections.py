@@ -15,7 +15,7 @@ from tripgrid import settings as S
 from tripgrid.functions import calendar, grid
 from tripgrid.operators import filters
 
-ROUTE_KEYS = ("plon", "plat", "dlon", "dlat")
+ROUTE_KEYS = ("plon", "plat", "dlon", "dlat", "wide")
 CELL_KEYS = ("lon", "lat")
 
 
@@ -29,12 +29,13 @@ def _month() -> F.Column:
     return F.substring("pickup_datetime", 6, 2).cast("int").alias("month")
 
 
-def _snapped_route(precision: int) -> list[F.Column]:
+def snapped_route(precision: int) -> list[F.Column]:
     return [
         grid.snap("pickup_longitude", precision).alias("plon"),
         grid.snap("pickup_latitude", precision).alias("plat"),
         grid.snap("dropoff_longitude", precision).alias("dlon"),
         grid.snap("dropoff_latitude", precision).alias("dlat"),
+        grid.wide_route([c for end in ("pickup", "dropoff") for c in S.ENDS[end]], precision).alias("wide"),
     ]
 
 
@@ -44,12 +45,12 @@ def _snapped_route(precision: int) -> list[F.Column]:
 def route_keys(
     rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.ROUTE_PRECISION, extra: tuple[str, ...] = ("key",)
 ) -> DataFrame:
-    """Trips valid for the route analyses: (extra..., month, plon, plat, dlon, dlat).
+    """Trips valid for the route analyses: (extra..., month, plon, plat, dlon, dlat, wide).
 
     No bounding box: far-away and swapped points stay.
     """
-    kept = _dated(rides, year).filter(filters.nonzero(("pickup", "dropoff"), precision))
-    return kept.select(*extra, _month(), *_snapped_route(precision))
+    kept = _dated(rides, year).filter(filters.nonzero(("pickup", "dropoff")))
+    return kept.select(*extra, _month(), *snapped_route(precision))
 
 
 def expensive_route_keys(
@@ -62,9 +63,9 @@ def expensive_route_keys(
 ) -> DataFrame:
     """Route trips that also have a fare in (low, high]: adds fare_amount."""
     kept = _dated(rides, year).filter(
-        filters.nonzero(("pickup", "dropoff"), precision) & filters.fare_ok(low, high)
+        filters.nonzero(("pickup", "dropoff")) & filters.fare_ok(low, high)
     )
-    return kept.select(*extra, _month(), *_snapped_route(precision), "fare_amount")
+    return kept.select(*extra, _month(), *snapped_route(precision), "fare_amount")
 
 
 def endpoint_keys(
@@ -168,15 +169,13 @@ def snap_trip_coordinates(
 ) -> DataFrame:
     """(key, route, pickup_cell, dropoff_cell) for every row with four finite coordinates."""
     coords = [c for end in ("pickup", "dropoff") for c in S.ENDS[end]]
-    # The finer grid has the smaller range, so it decides which values can be snapped.
-    kept = rides.filter(filters.on_grid(("pickup", "dropoff"), max(route_precision, cell_precision)))
-    r = [grid.snap(c, route_precision) for c in coords]
-    c4 = [grid.snap(c, cell_precision) for c in coords]
+    kept = rides.filter(filters.readable_coordinates())
+    fine, coarse = ([grid.coordinate_text(c, p) for c in coords] for p in (route_precision, cell_precision))
     return kept.select(
         "key",
-        grid.route_label(*r).alias("route"),
-        grid.cell_label(c4[0], c4[1]).alias("pickup_cell"),
-        grid.cell_label(c4[2], c4[3]).alias("dropoff_cell"),
+        F.concat_ws(",", *fine).alias("route"),
+        F.concat_ws(",", *coarse[:2]).alias("pickup_cell"),
+        F.concat_ws(",", *coarse[2:]).alias("dropoff_cell"),
     )
 
 

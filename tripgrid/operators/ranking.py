@@ -16,10 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Up to this k Spark cuts every task's rows to k per group before the shuffle.
+_LIMITED_K = 1000
+_PARTS = 256
+
+
 def _check_k(k: int) -> None:
     if k < 0:
         raise ValueError(f"k must be >= 0, got {k}")
@@ -36,11 +41,22 @@ def top_k(df: DataFrame, value: str, label: str, k: int, rank: str = "rank") ->
 
 
 def top_k_per_group(
-    df: DataFrame, groups: Sequence[str], value: str, label: str, k: int, rank: str = "rank"
+    df: DataFrame, groups: Sequence[str], value: str | Sequence[str], label: str, k: int, rank: str = "rank"
 ) -> DataFrame:
-    """The k rows with the highest value in every group; rank restarts at 1 per group."""
+    """The k rows with the highest value in every group; rank restarts at 1 per group.
+
+    With several value columns, later ones order rows whose earlier ones are equal or NULL.
+    """
     _check_k(k)
-    w = Window.partitionBy(*groups).orderBy(F.col(value).desc(), F.col(label).asc())
-    ranked = df.withColumn(rank, F.row_number().over(w).cast("int")).filter(F.col(rank) <= k)
+    order = [F.col(v).desc() for v in ([value] if isinstance(value, str) else value)] + [F.col(label).asc()]
+
+    def best(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        own = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn(rank, F.row_number().over(own).cast("int")).filter(F.col(rank) <= k)
+
+    rows = df
+    if k > _LIMITED_K:
+        # Spark would sort each whole group in one task, so parts of a group are ranked first.
+        rows = best(df, *groups, F.pmod(F.xxhash64(label), F.lit(_PARTS))).drop(rank)
     others = [c for c in df.columns if c not in groups]
-    return ranked.select(*groups, rank, *others)
+    return best(rows, *groups).select(*groups, rank, *others)

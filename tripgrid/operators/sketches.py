@@ -1,103 +1,11 @@
-"""Approximate aggregates that trade exactness for a much smaller shuffle.
-
-Heavy hitters (approximate top K)
-    Each task counts its own rows exactly with Arrow's hash aggregation and
-    keeps only its ``capacity`` largest counters per group.  A key dropped by
-    a task had at most ``n_task / (capacity + 1)`` rows there (otherwise
-    ``capacity + 1`` keys would each exceed that share), so summing the kept
-    counters over all tasks under-counts any key by at most
-    ``N / (capacity + 1)`` in total.  Only ``capacity`` rows per group and
-    task cross the shuffle, however many distinct keys exist.
-
-Distinct counts
-    HyperLogLog++ through Spark's ``approx_count_distinct``.
-"""
+"""Approximate distinct counts through Spark's HyperLogLog++ aggregate."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The per-task summary function travels to the Python workers with its code,
-# so the workers need pyarrow but not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Counters kept per task and group: under-count at most 1/2001 of the rows, below 0.05%.
-DEFAULT_CAPACITY = 2000
-# Distinct pending keys held by a task before its counters are merged.
-_MERGE_EVERY = 200_000
-
-
-def _summarise(keys: list[str], groups: list[str], capacity: int):
-    all_keys = groups + keys
-
-    def merge(tables: list[pa.Table]) -> pa.Table:
-        t = pa.concat_tables(tables)
-        return t.group_by(all_keys).aggregate([("n", "sum")]).rename_columns(all_keys + ["n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[pa.Table] = []
-        held = 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            t = pa.Table.from_batches([batch]).select(all_keys)
-            counted = t.group_by(all_keys).aggregate([([], "count_all")]).rename_columns(all_keys + ["n"])
-            pending.append(counted)
-            held += counted.num_rows
-            if held > _MERGE_EVERY and len(pending) > 1:
-                pending = [merge(pending)]
-                held = pending[0].num_rows
-        if not pending:
-            return
-        totals = merge(pending) if len(pending) > 1 else pending[0]
-        totals = totals.set_column(totals.schema.get_field_index("n"), "n", pc.cast(totals["n"], pa.int64()))
-        if groups:
-            parts = []
-            group_rows = totals.group_by(groups).aggregate([]).to_pylist()
-            for g in group_rows:
-                mask = None
-                for name in groups:
-                    cond = pc.equal(totals[name], g[name]) if g[name] is not None else pc.is_null(totals[name])
-                    mask = cond if mask is None else pc.and_(mask, cond)
-                parts.append(_largest(totals.filter(mask), capacity))
-            kept = pa.concat_tables(parts)
-        else:
-            kept = _largest(totals, capacity)
-        yield from kept.to_batches()
-
-    return run
-
-
-def _largest(t: pa.Table, capacity: int) -> pa.Table:
-    if t.num_rows <= capacity:
-        return t
-    idx = pc.select_k_unstable(t, k=capacity, sort_keys=[("n", "descending")])
-    return t.take(idx)
-
-
-def heavy_hitters(
-    df: DataFrame, keys: Sequence[str], groups: Sequence[str] = (), capacity: int = DEFAULT_CAPACITY, name: str = "trip_count"
-) -> DataFrame:
-    """(groups..., keys..., name): estimated row counts of the frequent keys of each group.
-
-    Estimates never exceed the true count and fall short by at most
-    ``rows_in_group / (capacity + 1)``.  Keys whose estimate would be 0 are
-    absent.
-    """
-    keys, groups = list(keys), list(groups)
-    cols = groups + keys
-    fields = [df.schema[c] for c in cols]
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields] + [T.StructField("n", T.LongType())])
-    summaries = df.select(*cols).mapInArrow(_summarise(keys, groups, capacity), schema)
-    return summaries.groupBy(*cols).agg(F.sum("n").cast("bigint").alias(name))
 
 
 def approx_distinct(df: DataFrame, groups: Sequence[str], keys: Sequence[str], rsd: float = 0.01, name: str = "distinct") -> DataFrame:

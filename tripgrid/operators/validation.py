@@ -28,8 +28,8 @@ def _flags(year: int, box: S.Box) -> dict[str, Column]:
         "year_ok": filters.in_year(year),
         "month_ok": filters.valid_month(),
         "hour_ok": filters.night_hours(),
-        "read_all": filters.on_grid(_BOTH, S.ROUTE_PRECISION),
-        "read_drop": filters.on_grid(_DROP, S.CELL_PRECISION),
+        "read_all": filters.readable_coordinates(_BOTH),
+        "read_drop": filters.readable_coordinates(_DROP),
         "nonzero_all": filters.nonzero(_BOTH),
         "nonzero_drop": filters.nonzero(_DROP),
         "box_all": filters.inside_box(_BOTH, box),

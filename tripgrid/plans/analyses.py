@@ -169,9 +169,8 @@ def _years(rides: DataFrame) -> DataFrame:
 
 def yearly_top_routes(rides: DataFrame, k: int = S.TOP_K, precision: int = S.ROUTE_PRECISION) -> DataFrame:
     """(year, rank, route, trip_count): the k most travelled routes of every year in the data."""
-    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff"), precision))
-    coords = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
-    keyed = kept.select("year", *[grid.snap(c, precision).alias(n) for c, n in zip(coords, ROUTE)])
+    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff")))
+    keyed = kept.select("year", *P.snapped_route(precision))
     counts = A.count_by(keyed, ["year", *ROUTE])
     totals = counts.select("year", _route(), "trip_count")
     return top_k_per_group(totals, ["year"], "trip_count", "route", k)
@@ -207,9 +206,8 @@ def yearly_top_expensive_routes(
     high: float = S.FARE_HIGH,
 ) -> DataFrame:
     """(year, rank, route, max_fare): the k routes with the highest single valid fare in every year."""
-    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff"), precision) & filters.fare_ok(low, high))
-    coords = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
-    keyed = kept.select("year", *[grid.snap(c, precision).alias(n) for c, n in zip(coords, ROUTE)], "fare_amount")
+    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff")) & filters.fare_ok(low, high))
+    keyed = kept.select("year", *P.snapped_route(precision), "fare_amount")
     best = A.max_by_key(keyed, ["year", *ROUTE], "fare_amount", "max_fare")
     totals = best.select("year", _route(), "max_fare")
     return top_k_per_group(totals, ["year"], "max_fare", "route", k)

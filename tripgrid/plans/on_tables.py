@@ -10,7 +10,7 @@ published, read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid.operators import filters as FL
@@ -216,6 +216,26 @@ def monthly_route_lines(spark: SparkSession, d: str) -> DataFrame:
     return monthly.select("month", line.alias("line"))
 
 
+def _monthly_lines(monthly: DataFrame, key: Column, value: Column) -> DataFrame:
+    return monthly.select("month", sinks.month_key_line("month", key, value).alias("line"))
+
+
+def monthly_route_fare_lines(spark: SparkSession, d: str) -> DataFrame:
+    """The expensive-routes monthly table as its published MM__route<TAB>fare lines."""
+    return _monthly_lines(AN.monthly_route_max_fares(_rides(spark, d)), F.col("route"), sinks.double_text("max_fare"))
+
+
+def monthly_location_lines(spark: SparkSession, d: str) -> DataFrame:
+    """The locations monthly table as its published MM__TYPE__cell<TAB>count lines."""
+    key = F.concat_ws("__", "location_type", "location")
+    return _monthly_lines(AN.monthly_location_counts(_rides(spark, d)), key, F.col("trip_count").cast("string"))
+
+
+def monthly_nightlife_lines(spark: SparkSession, d: str) -> DataFrame:
+    """The nightlife monthly table as its published MM__cell<TAB>count lines."""
+    return _monthly_lines(AN.monthly_nightlife_counts(_rides(spark, d)), F.col("location"), F.col("trip_count").cast("string"))
+
+
 def ranking_lines(spark: SparkSession, d: str) -> DataFrame:
     """The four top-five result files as lines, from one scan of the trips."""
     ranked = PB.rank_totals(PB.direct_totals(PB.analysis_rows(_rides(spark, d))))
@@ -353,6 +373,11 @@ def nightlife_spots_job(spark: SparkSession, d: str) -> DataFrame:
     return PB.analysis_view(_job(spark, d, "nightlife_spots_job", ("nightlife",)), "nightlife", ranked=True)
 
 
+def resume_monthly_publish(spark: SparkSession, d: str) -> DataFrame:
+    """The popular-routes monthly table after a publish that was stopped while writing and run again."""
+    return PB.publish_after_a_stop(spark, TB.read_ride_lines(spark, d), run_folder(spark, "resume_monthly_publish"))
+
+
 def all_analyses_job(spark: SparkSession, d: str) -> DataFrame:
     """Publish all four analyses from one read of the raw lines."""
     return _job(spark, d, "all_analyses_job", PB.ANALYSES)

@@ -19,6 +19,7 @@ before any later stage starts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,14 +37,16 @@ ANALYSES = ("routes", "expensive_routes", "locations", "nightlife")
 LABEL_NAMES = {"routes": "route", "expensive_routes": "route", "locations": "location", "nightlife": "location"}
 _KEY = T.DecimalType(18, S.ROUTE_PRECISION)
 _SLOTS = ("c1", "c2", "c3", "c4")
+_STOPPED = "stopped while writing"
 
 
-def _row(analysis: str, location_type: Column | None, coords: Sequence[Column], fare: Column | None) -> Column:
+def _row(analysis: str, location_type: Column | None, coords: Sequence[Column], fare: Column | None, wide: Column | None = None) -> Column:
     cs = list(coords) + [F.lit(None)] * (4 - len(coords))
     return F.struct(
         F.lit(analysis).alias("analysis"),
         (location_type if location_type is not None else F.lit(None).cast("string")).alias("location_type"),
         *[c.cast(_KEY).alias(n) for c, n in zip(cs, _SLOTS)],
+        (wide if wide is not None else F.lit(None).cast("string")).alias("wide"),
         (fare if fare is not None else F.lit(None).cast("double")).alias("fare"),
     )
 
@@ -54,7 +57,7 @@ def analysis_rows(
     year: int = S.DEFAULT_YEAR,
     box: S.Box = S.CITY_BOX,
 ) -> DataFrame:
-    """(analysis, month, location_type, c1..c4, fare): one row per trip and accepting analysis.
+    """(analysis, month, location_type, c1..c4, wide, fare): one row per trip and accepting analysis.
 
     Routes use c1..c4 at 5 decimals; cells use c1, c2 at 4 decimals (held in
     the same decimal type, which represents them exactly).
@@ -65,14 +68,15 @@ def analysis_rows(
     # The year prefix is the most selective and cheapest test, so it runs first.
     dated = trips.filter(filters.in_year(year) & filters.valid_month() & filters.not_header())
     both = ("pickup", "dropoff")
-    route_ok = filters.nonzero(both, S.ROUTE_PRECISION)
+    route_ok = filters.nonzero(both)
+    wide = grid.wide_route([c for e in both for c in S.ENDS[e]], S.ROUTE_PRECISION)
     r5 = [grid.snap(c, S.ROUTE_PRECISION) for e in both for c in S.ENDS[e]]
     c4 = [grid.snap(c, S.CELL_PRECISION) for e in both for c in S.ENDS[e]]
     options = []
     if "routes" in analyses:
-        options.append(F.when(route_ok, _row("routes", None, r5, None)))
+        options.append(F.when(route_ok, _row("routes", None, r5, None, wide)))
     if "expensive_routes" in analyses:
-        options.append(F.when(route_ok & filters.fare_ok(), _row("expensive_routes", None, r5, F.col("fare_amount"))))
+        options.append(F.when(route_ok & filters.fare_ok(), _row("expensive_routes", None, r5, F.col("fare_amount"), wide)))
     if "locations" in analyses:
         loc_ok = filters.nonzero(both) & filters.inside_box(both, box)
         options.append(F.when(loc_ok, _row("locations", F.lit(S.PICKUP), c4[:2], None)))
@@ -81,12 +85,12 @@ def analysis_rows(
         night_ok = filters.night_hours() & filters.nonzero(("dropoff",)) & filters.inside_box(("dropoff",), box)
         options.append(F.when(night_ok, _row("nightlife", None, c4[2:], None)))
     month = F.substring("pickup_datetime", 6, 2).cast("int").alias("month")
-    rows = F.filter(F.array(*options), lambda r: r.isNotNull())
-    return dated.select(month, F.inline(rows))
+    # Analyses that reject a trip leave a row of NULLs, dropped here to keep the generator in generated code.
+    return dated.select(month, F.inline(F.array(*options))).filter(F.col("analysis").isNotNull())
 
 
 def _label(analysis: Column) -> Column:
-    route = grid.route_label(*_SLOTS)
+    route = grid.route_label(*_SLOTS, "wide")
     cell = grid.cell_label(*(F.col(c).cast(grid.grid_type(S.CELL_PRECISION)) for c in _SLOTS[:2]))
     return F.when(analysis.isin("routes", "expensive_routes"), route).otherwise(cell)
 
@@ -96,7 +100,7 @@ def monthly_tables(rows: DataFrame) -> DataFrame:
 
     trip_count is NULL for expensive routes and max_fare NULL for the others.
     """
-    keys = ["analysis", "month", "location_type", *_SLOTS]
+    keys = ["analysis", "month", "location_type", *_SLOTS, "wide"]
     agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("fare").alias("max_fare"))
     is_fare = F.col("analysis") == "expensive_routes"
     return agg.select(
@@ -115,7 +119,7 @@ def direct_totals(rows: DataFrame) -> DataFrame:
     Equal to rolling up the monthly tables (a sum of counts and a maximum of
     maxima), with one shuffle instead of two.
     """
-    keys = ["analysis", "location_type", *_SLOTS]
+    keys = ["analysis", "location_type", *_SLOTS, "wide"]
     agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("fare").alias("max_fare"))
     is_fare = F.col("analysis") == "expensive_routes"
     return agg.select(
@@ -136,8 +140,7 @@ def totals(monthly: DataFrame) -> DataFrame:
 
 def rank_totals(totals_df: DataFrame, k: int = S.TOP_K) -> DataFrame:
     """(analysis, location_type, rank, label, trip_count, max_fare): top K per analysis and type."""
-    scored = totals_df.withColumn("score", F.coalesce(F.col("max_fare"), F.col("trip_count").cast("double")))
-    ranked = top_k_per_group(scored, ["analysis", "location_type"], "score", "label", k)
+    ranked = top_k_per_group(totals_df, ["analysis", "location_type"], ["max_fare", "trip_count"], "label", k)
     return ranked.select("analysis", "location_type", "rank", "label", "trip_count", "max_fare")
 
 
@@ -168,13 +171,15 @@ def _monthly_line(monthly: DataFrame) -> Column:
     return sinks.month_key_line("month", key, value)
 
 
-def read_published_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The committed monthly tables of a publish run (Parquet form), all analyses."""
-    path = f"{out_dir.rstrip('/')}/monthly"
-    if not files.is_committed(spark, path):
-        raise FileNotFoundError(f"no committed monthly tables under {path}")
-    table = spark.read.schema(S.PUBLISHED_MONTHLY_SCHEMA).parquet(path)
-    return table.select("analysis", "month", "location_type", "label", "trip_count", "max_fare")
+def read_published_monthly(spark: SparkSession, out_dir: str, analyses: Sequence[str] = ANALYSES) -> DataFrame:
+    """The committed monthly tables (Parquet form) of the analyses that were published there."""
+    tables = [(name, f"{out_dir.rstrip('/')}/{name}/monthly") for name in analyses]
+    tables = [(name, path) for name, path in tables if files.is_committed(spark, path)]
+    if not tables:
+        raise FileNotFoundError(f"no committed monthly tables under {out_dir}")
+    schema = T.StructType([f for f in S.PUBLISHED_MONTHLY_SCHEMA if f.name != "analysis"])
+    rows = [spark.read.schema(schema).parquet(path).withColumn("analysis", F.lit(name)) for name, path in tables]
+    return reduce(DataFrame.unionByName, rows).select("analysis", "month", "location_type", "label", "trip_count", "max_fare")
 
 
 def analysis_view(df: DataFrame, analysis: str, ranked: bool = False) -> DataFrame:
@@ -187,28 +192,40 @@ def analysis_view(df: DataFrame, analysis: str, ranked: bool = False) -> DataFra
     return df.filter(F.col("analysis") == analysis).select(*lead, *typed, *rank, label, measure)
 
 
+def write_published_monthly(spark: SparkSession, monthly: DataFrame, out_dir: str, analyses: Sequence[str] = ANALYSES) -> None:
+    """Replace the published output of each analysis by its monthly table.
+
+    Its earlier ranking and text lines are emptied first, so if this stops
+    halfway no old result looks current.  Output of other analyses stays.
+    """
+    out, none = out_dir.rstrip("/"), spark.createDataFrame([], "value string")
+    for name in analyses:
+        for old in (f"{out}/{name}/ranking", f"{out}/{name}/monthly_text"):
+            if files.exists(spark, old):
+                none.write.mode("overwrite").text(old)
+    if len(analyses) > 1:
+        # One scan and one aggregation feed all tables.
+        ensure_checkpoint_dir(spark)
+        monthly = monthly.checkpoint(eager=True)
+    for name in analyses:
+        own = monthly.filter(F.col("analysis") == name).drop("analysis")
+        sinks.write_monthly(own, f"{out}/{name}/monthly", sort_by=("location_type", "label"))
+
+
 def publish_monthly(
     spark: SparkSession,
     lines: DataFrame,
     out_dir: str,
     analyses: Sequence[str] = ANALYSES,
     year: int = S.DEFAULT_YEAR,
-    files_per_month: int | None = None,
 ) -> None:
-    """Stage 1 alone: write the monthly tables under ``out_dir/monthly``.
+    """Stage 1 alone: write the monthly tables under ``out_dir/ANALYSIS/monthly``.
 
     Restart-safe: a rerun with the same input replaces whatever a stopped run
-    left, and :func:`read_published_monthly` refuses a folder whose write did
-    not commit.
+    left, and :func:`read_published_monthly` passes over a folder whose write
+    did not commit.
     """
-    rows = analysis_rows(trips_from_lines(lines), analyses, year)
-    sinks.write_monthly(
-        monthly_tables(rows),
-        f"{out_dir.rstrip('/')}/monthly",
-        partitions=("analysis", "month"),
-        files_per_partition=files_per_month,
-        sort_by=("location_type", "label"),
-    )
+    write_published_monthly(spark, monthly_tables(analysis_rows(trips_from_lines(lines), analyses, year)), out_dir, analyses)
 
 
 def publish(
@@ -219,34 +236,39 @@ def publish(
     year: int = S.DEFAULT_YEAR,
     k: int = S.TOP_K,
     monthly_format: str = "parquet",
-    files_per_month: int | None = None,
 ) -> DataFrame:
     """Publish monthly tables and rankings for the analyses; returns the ranked rows.
 
-    Output layout under ``out_dir``:
-    ``monthly/analysis=NAME/month=M/`` and ``ranking/analysis=NAME/part-*.txt``.
-    With ``monthly_format='text'`` a text copy of the monthly lines is also
-    written under ``monthly_text/``.  ``files_per_month`` bounds the number
-    of files per month folder (see :func:`tripgrid.sources.sinks.write_monthly`).
+    Every analysis owns the folder ``out_dir/ANALYSIS``, with ``monthly/month=M/``
+    and ``ranking/part-*.txt``; publishing it again replaces all of that and
+    nothing else.  With ``monthly_format='text'`` a text copy of the monthly
+    lines is also written under ``monthly_text/``.
     """
     out = out_dir.rstrip("/")
-    # Stage 1: monthly tables.  No single task owns a month: each task writes
-    # its share of every month it holds.
-    publish_monthly(spark, lines, out, analyses, year, files_per_month)
+    publish_monthly(spark, lines, out, analyses, year)
+    saved = read_published_monthly(spark, out, analyses)
     if monthly_format == "text":
-        saved_for_text = read_published_monthly(spark, out)
-        sinks.write_monthly(
-            saved_for_text,
-            f"{out}/monthly_text",
-            fmt="text",
-            line=_monthly_line(saved_for_text),
-            partitions=("analysis", "month"),
-            files_per_partition=files_per_month,
-            sort_by=("location_type", "label"),
-        )
-    # Stage 2: rank from the committed monthly tables.
-    saved = read_published_monthly(spark, out)
+        for name in analyses:
+            own = saved.filter(F.col("analysis") == name)
+            sinks.write_monthly(own, f"{out}/{name}/monthly_text", fmt="text", line=_monthly_line(own), sort_by=("location_type", "label"))
     ensure_checkpoint_dir(spark)
     ranked = rank_totals(totals(saved), k).checkpoint(eager=True)
-    sinks.write_ranking(ranking_lines(ranked), f"{out}/ranking", partitions=("analysis",))
+    for name in analyses:
+        sinks.write_ranking(ranking_lines(ranked).filter(F.col("analysis") == name), f"{out}/{name}/ranking")
     return ranked
+
+
+def publish_after_a_stop(spark: SparkSession, lines: DataFrame, out_dir: str, stop_month: int = 12, year: int = S.DEFAULT_YEAR) -> DataFrame:
+    """Publish the monthly route counts by a run that breaks off at one month and a second run; returns the table.
+
+    Shows that a restart needs no cleaning up: whatever the first run wrote is replaced.
+    """
+    monthly = monthly_tables(analysis_rows(trips_from_lines(lines), ("routes",), year))
+    broken = F.when(F.col("month") == stop_month, F.raise_error(F.lit(_STOPPED)).cast("int")).otherwise(F.col("month"))
+    try:
+        write_published_monthly(spark, monthly.withColumn("month", broken), out_dir, ("routes",))
+    except Exception as stopped:  # the kind depends on where Spark notices it
+        if _STOPPED not in str(stopped):
+            raise
+    publish_monthly(spark, lines, out_dir, ("routes",), year)
+    return analysis_view(read_published_monthly(spark, out_dir, ("routes",)), "routes")

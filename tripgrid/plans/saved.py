@@ -70,9 +70,8 @@ def rank_saved_totals(lines: DataFrame, k: int = S.TOP_K) -> DataFrame:
         "label",
         F.when(~is_fare, F.col("trip_count")).alias("trip_count"),
         F.when(is_fare, F.col("max_fare")).alias("max_fare"),
-        F.when(is_fare, F.col("max_fare")).otherwise(F.col("trip_count").cast("double")).alias("score"),
     )
-    ranked = top_k_per_group(scored, ["folder", "location_type"], "score", "label", k)
+    ranked = top_k_per_group(scored, ["folder", "location_type"], ["max_fare", "trip_count"], "label", k)
     return ranked.select("folder", "location_type", "rank", "label", "trip_count", "max_fare")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripgrid.session import ensure_checkpoint_dir
 from tripgrid.sources import files
 
 _LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
@@ -58,12 +59,13 @@ def is_applied(spark: SparkSession, table: str, version: int, batch_id: str) ->
     return ledger(spark, table, version).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
-def _read_months(spark: SparkSession, table: str, months: dict[int, int]) -> DataFrame | None:
+def _read_months(spark: SparkSession, table: str, months: dict[int, int]) -> DataFrame:
+    """The rows of the given months; an empty DataFrame with the table's columns if there are none."""
+    empty = spark.read.parquet(f"{table}/schema")
     paths = [f"{table}/snapshots/version={v}/month={m}" for m, v in sorted(months.items())]
     if not paths:
-        return None
-    df = spark.read.option("basePath", f"{table}/snapshots").parquet(*paths)
-    return df.drop("version")
+        return empty
+    return spark.read.schema(empty.schema).option("basePath", f"{table}/snapshots").parquet(*paths).select(*empty.columns)
 
 
 def read_version(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
@@ -71,10 +73,7 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
     v = latest_version(spark, table) if version is None else version
     if v is None:
         raise FileNotFoundError(f"{table} has no committed version")
-    df = _read_months(spark, table, manifest(spark, table, v))
-    if df is None:
-        raise FileNotFoundError(f"{table} version {v} holds no months")
-    return df
+    return _read_months(spark, table, manifest(spark, table, v))
 
 
 def _commit(spark: SparkSession, table: str, version: int, months: dict[int, int], batches: DataFrame) -> None:
@@ -91,8 +90,10 @@ def _months_of(df: DataFrame) -> list[int]:
 
 def create(spark: SparkSession, table: str, initial: DataFrame) -> None:
     """Start a table at version 0 from an existing monthly DataFrame."""
+    initial.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{table}/schema")
     initial.write.mode("overwrite").partitionBy("month").parquet(f"{table}/snapshots/version=0")
-    months = _months_of(spark.read.parquet(f"{table}/snapshots/version=0"))
+    names = files.child_names(spark, f"{table}/snapshots/version=0")
+    months = [int(name.removeprefix("month=")) for name in names if name.startswith("month=")]
     _commit(spark, table, 0, {m: 0 for m in months}, spark.createDataFrame([], _LEDGER_SCHEMA))
 
 
@@ -110,11 +111,12 @@ def upsert(
     if is_applied(spark, table, v, batch_id):
         return read_version(spark, table, v)
     current = manifest(spark, table, v)
+    ensure_checkpoint_dir(spark)
+    batch = batch.checkpoint(eager=True)  # its months and its rows come from one run over its sources
     touched = _months_of(batch)
     if touched:
         saved = _read_months(spark, table, {m: current[m] for m in touched if m in current})
-        base = saved if saved is not None else batch.limit(0)
-        merged = merge(base, batch)
+        merged = merge(saved, batch)
         merged.write.mode("overwrite").partitionBy("month").parquet(f"{table}/snapshots/version={v + 1}")
     months = dict(current)
     months.update({m: v + 1 for m in touched})

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripgrid import settings as S
+from tripgrid.sources import files
 from tripgrid.functions import calendar, numbers, text
 
 FARES_FOLDERS = (S.MONTHLY_FOLDERS["expensive_routes"], S.TOTALS_FOLDERS["expensive_routes"])
@@ -109,9 +110,11 @@ def read_saved_text(spark: SparkSession, path: str, root: str | None = None) ->
     so its first component names the output folder.  Line ids come from the
     reader and identify lines; they are not positions within the file.
     """
-    base = (root or path.rstrip("/").rsplit("/", 1)[0]).rstrip("/").split(":", 1)[-1] + "/"
+    base = re.sub("^[A-Za-z0-9+.-]+:(//[^/]*)?", "", (root or path.rstrip("/").rsplit("/", 1)[0]).rstrip("/")) + "/"
     raw = spark.read.text(path)
-    rel = F.regexp_extract(F.col("_metadata.file_path"), re.escape(base) + "(.*)$", 1)
+    # Spark gives the path as a URL, so a space in it reads %20.
+    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_extract(whole, re.escape(base) + "(.*)$", 1)
     return raw.select(rel.alias("file_name"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
 
 
@@ -124,6 +127,20 @@ def _as_folder(raw: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def read_saved_monthly_lines(spark: SparkSession, saved: str, analysis: str) -> DataFrame:
+    """Monthly text lines of one analysis as (file_name, line_no, line).
+
+    ``saved`` is the output folder of a publish run with text, or a folder of
+    earlier output with one subfolder for each analysis, such as
+    ``routes_by_month``.
+    """
+    folder = S.MONTHLY_FOLDERS[analysis]
+    for path in (f"{saved.rstrip('/')}/{analysis}/monthly_text", f"{saved.rstrip('/')}/{folder}"):
+        if files.exists(spark, path):
+            return _as_folder(spark.read.option("recursiveFileLookup", "true").text(path), folder)
+    raise FileNotFoundError(f"no saved monthly lines of {analysis} under {saved}")
+
+
 def read_monthly(spark: SparkSession, path: str, analysis: str, fmt: str = "parquet") -> DataFrame:
     """A saved monthly table of one analysis, from Parquet or from ``MM__key<TAB>value`` text.
 

@@ -2,8 +2,8 @@
 
 * Monthly tables are written partitioned by month (one ``month=N`` folder per
   month), as Parquet by default or as the published ``MM__key<TAB>value``
-  text lines.  Rows are not moved to one task per month: every task writes
-  its own share of each month, so the write scales with the data.
+  text lines.  A large month is written by several tasks, so the write scales
+  with the data.
 * A ranked result is at most K rows per group, so it is written as one
   ordered file of ``label<TAB>value`` lines.
 * All writes replace earlier output; Spark's commit protocol keeps partial
@@ -17,16 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripgrid.functions import numbers
+
 
 def double_text(value: Column | str) -> Column:
-    """Shortest decimal text of a double with at least one digit after the point ('2000.0', '25.5')."""
+    """A finite double in plain digits: the fewest that read back as the same double, at least one after the point."""
     v = F.col(value) if isinstance(value, str) else value
-    plain = v.cast("string")
-    # Scientific notation only appears below 1e-3 or from 1e7 on; print those in plain digits,
-    # with enough places for all seventeen significant digits of small values.
-    wide = F.when(F.abs(v) < 1, v.cast("decimal(38,37)").cast("string")).otherwise(v.cast("decimal(38,18)").cast("string"))
-    trimmed = F.regexp_replace(F.regexp_replace(wide, "0+$", ""), r"\.$", ".0")
-    return F.when(plain.contains("E"), trimmed).otherwise(plain)
+    whole, rest = numbers.plain_digits(v)
+    return F.concat(F.when(v < 0, "-").otherwise(""), whole, F.lit("."), F.when((rest == "") | (v == 0), "0").otherwise(rest))
 
 
 def value_text(value: Column | str, is_fare: bool) -> Column:
@@ -47,7 +45,6 @@ def write_monthly(
     line: Column | None = None,
     partitions: Sequence[str] = ("month",),
     mode: str = "overwrite",
-    files_per_partition: int | None = None,
     sort_by: Sequence[str] = (),
 ) -> None:
     """Write a monthly table partitioned by month.
@@ -55,12 +52,9 @@ def write_monthly(
     ``fmt='text'`` writes the ``line`` column (see :func:`month_key_line`)
     instead of the typed columns.
 
-    By default every task writes its own share of each month, which needs no
-    extra shuffle but writes up to one file per task and month.  With
-    ``files_per_partition=n`` the rows are first spread over n hash buckets
-    per month (one more shuffle), so each month folder gets about n files
-    however many tasks produced it -- the better choice when the table is
-    large and the aggregation ran with many small tasks.
+    Rows are rebalanced by the partition columns first: adaptive execution
+    splits large months over several tasks and joins small ones, so the number
+    of files follows the size of the data, not the number of tasks before.
 
     ``sort_by`` orders the rows of each file by those columns after the
     partition columns (the writer sorts by the partition columns anyway), so
@@ -68,10 +62,7 @@ def write_monthly(
     min/max statistics for filters on the key.
     """
     parts = list(partitions)
-    if files_per_partition:
-        bucket = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-        slots = files_per_partition * 12 * (4 if len(parts) > 1 else 1)
-        df = df.repartition(slots, *parts, bucket)
+    df = df.hint("rebalance", *parts)
     if sort_by:
         df = df.sortWithinPartitions(*parts, *sort_by)
     if fmt == "parquet":

@@ -26,8 +26,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tripgrid import settings as S
 from tripgrid.functions import grid
@@ -40,7 +40,7 @@ from tripgrid.sources import files
 class StreamSpec:
     """How one analysis keys, measures and labels its trips."""
 
-    keyed: Callable[[DataFrame], DataFrame]
+    keyed: Callable[..., DataFrame]
     keys: tuple[str, ...]
     groups: tuple[str, ...]
     label: str
@@ -53,12 +53,12 @@ class StreamSpec:
 
 
 SPECS = {
-    "routes": StreamSpec(lambda r: P.route_keys(r, extra=()), P.ROUTE_KEYS, (), "route", "trip_count"),
+    "routes": StreamSpec(P.route_keys, P.ROUTE_KEYS, (), "route", "trip_count"),
     "expensive_routes": StreamSpec(
-        lambda r: P.expensive_route_keys(r, extra=()), P.ROUTE_KEYS, (), "route", "max_fare"
+        P.expensive_route_keys, P.ROUTE_KEYS, (), "route", "max_fare"
     ),
-    "locations": StreamSpec(lambda r: P.endpoint_keys(r, extra=()), P.CELL_KEYS, ("location_type",), "location", "trip_count"),
-    "nightlife": StreamSpec(lambda r: P.nightlife_keys(r, extra=()), P.CELL_KEYS, (), "location", "trip_count"),
+    "locations": StreamSpec(P.endpoint_keys, P.CELL_KEYS, ("location_type",), "location", "trip_count"),
+    "nightlife": StreamSpec(P.nightlife_keys, P.CELL_KEYS, (), "location", "trip_count"),
 }
 
 
@@ -78,8 +78,8 @@ def read_trip_stream(
     return reader.parquet(source)
 
 
-def _aggregate(stream: DataFrame, spec: StreamSpec, by_month: bool) -> DataFrame:
-    keyed = spec.keyed(stream)
+def _aggregate(stream: DataFrame, spec: StreamSpec, by_month: bool, rules: dict) -> DataFrame:
+    keyed = spec.keyed(stream, extra=(), **rules)
     keys = (["month"] if by_month else []) + list(spec.groups) + list(spec.keys)
     if spec.measure == "max_fare":
         return keyed.groupBy(*keys).agg(F.max("fare_amount").alias("max_fare"))
@@ -106,10 +106,15 @@ def start_monthly_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    **rules: object,
 ) -> StreamingQuery:
-    """Keep one analysis's monthly table current as trip files arrive."""
+    """Keep one analysis's monthly table current as trip files arrive.
+
+    ``rules`` go to the analysis's projection: year, precision, and where it
+    has them box, first_hour and last_hour, or low and high fare.
+    """
     spec = SPECS[analysis]
-    agg = _aggregate(read_trip_stream(spark, source, max_files_per_trigger, file_glob), spec, by_month=True)
+    agg = _aggregate(read_trip_stream(spark, source, max_files_per_trigger, file_glob), spec, by_month=True, rules=rules)
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -137,14 +142,12 @@ def _current_monthly(spark: SparkSession, out: str, analysis: str, upto: int | N
     if snapshots:
         snap = spark.read.parquet(f"{out}/snapshots/upto={start}")
         parts.append(snap.withColumn("batch_id", F.lit(start)).select(*cols))
-    try:
-        updates = spark.read.parquet(f"{out}/updates")
-        newer = updates.filter(F.col("batch_id") > start)
+    if files.child_names(spark, f"{out}/updates"):
+        schema = _empty(spark, cols[:-1], spec).schema.add("batch_id", T.IntegerType())
+        newer = spark.read.schema(schema).parquet(f"{out}/updates").filter(F.col("batch_id") > start)
         if upto is not None:
             newer = newer.filter(F.col("batch_id") <= upto)
         parts.append(newer.select(*cols))
-    except AnalysisException:
-        pass
     if not parts:
         return _empty(spark, keys, spec)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -199,18 +202,19 @@ def start_top_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    **rules: object,
 ) -> StreamingQuery:
-    """Keep one analysis's top K of the year current as trip files arrive."""
+    """Keep one analysis's top K of the year current as trip files arrive; ``rules`` as for the monthly table."""
     spec = SPECS[analysis]
-    agg = _aggregate(read_trip_stream(spark, source, max_files_per_trigger, file_glob), spec, by_month=False)
+    agg = _aggregate(read_trip_stream(spark, source, max_files_per_trigger, file_glob), spec, by_month=False, rules=rules)
     folder = f"{out_dir.rstrip('/')}/top"
     cols = [*spec.groups, spec.label, spec.measure]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*spec.groups, spec.labelled(), spec.measure)
-        earlier = [b for b in _committed_batches(spark, folder) if b < batch_id]
-        if earlier:
-            previous = spark.read.parquet(f"{folder}/batch_id={earlier[-1]}").select(*cols)
+        # Batches are numbered without gaps and each is committed before the next starts.
+        if batch_id > 0:
+            previous = spark.read.parquet(f"{folder}/batch_id={batch_id - 1}").select(*cols)
             changed = changed.unionByName(previous)
         # Values only grow, so the larger one is the current value of a key.
         current = changed.groupBy(*spec.groups, spec.label).agg(F.max(spec.measure).alias(spec.measure))

@@ -9,13 +9,12 @@ line lands exactly once.  Header lines go to neither.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tripgrid import settings as S
+from tripgrid.sources import files
 from tripgrid.sources.trip_lines import classify_trip_lines, typed_trips
 
 TYPED_COLUMNS = ("file_name", "byte_offset", *S.TRIP_COLUMNS)
@@ -41,14 +40,10 @@ def start_trip_ingest(
     table, quarantine = table_dir.rstrip("/"), quarantine_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_trip_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            trips = typed_trips(classified)
-            trips.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-            short = classified.filter(F.col("line_kind") == "short").select("file_name", "byte_offset", "line")
-            short.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            classified.unpersist()
+        # Parsed twice rather than kept: a first batch can hold years of files.
+        typed_trips(classify_trip_lines(batch)).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        short = classify_trip_lines(batch).filter(F.col("line_kind") == "short").select("file_name", "byte_offset", "line")
+        short.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
     w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
@@ -74,7 +69,6 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 def _read(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     empty = spark.createDataFrame([], ddl)
-    try:
-        return spark.read.parquet(folder).select(*empty.columns)
-    except AnalysisException:
+    if not files.child_names(spark, folder):
         return empty
+    return spark.read.schema(empty.schema).parquet(folder).select(*empty.columns)
