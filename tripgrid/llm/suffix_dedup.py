@@ -401,5 +401,6 @@ def _column(name: str) -> Column:
     if name == "text":
         return F.col("cleaned").alias(name)
     if name == "n_chars":
-        return F.length("cleaned").cast("bigint").alias(name)
+        same = F.col("cleaned").eqNullSafe(F.col("row.text"))
+        return F.when(same, F.col("row.n_chars")).otherwise(F.length("cleaned")).alias(name)
     return F.col("row").getField(name).alias(name)
