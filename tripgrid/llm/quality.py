@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tripgrid.llm.frames import as_batch, on_batches, row_tuples, ship
 
 # Most documents to learn from, with and without label, and most words to tell them apart by.
-LABELLED, UNLABELLED, VOCABULARY = 12_000, 4_000, 1_500
+LABELLED, UNLABELLED, VOCABULARY = 9_000, 3_000, 1_500
 ROUNDS = 3
 # A view passes a label on if it is at least this sure of it.
 CONFIDENT = 0.98
