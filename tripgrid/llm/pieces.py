@@ -47,12 +47,13 @@ def split_pieces(text: str) -> list[str]:
 class PieceCache:
     """Encodes texts by looking their pieces up, after encoding those that are new.
 
-    ``encode`` turns a list of pieces into their ids, as bytes.  The cache
-    starts again when ``most`` pieces are in it, so its memory is bounded; the
-    ids are the same either way.
+    ``encode`` turns a list of pieces into their ids, as bytes.  When
+    it would hold more than ``most`` pieces, only those of the texts at hand
+    stay, so its memory is bounded and frequent pieces are kept; the ids are the
+    same either way.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 1_200_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
         self._encode, self._most = encode, most
         self._ids: dict[str, bytes] = {}
 
@@ -62,7 +63,7 @@ class PieceCache:
             pieces = [split_pieces(text) for text in group]
             seen = set().union(*pieces)
             if len(self._ids) + len(seen) > self._most:
-                self._ids.clear()
+                self._ids = {piece: self._ids[piece] for piece in seen & self._ids.keys()}
             new = list(seen.difference(self._ids))
             self._ids.update(zip(new, self._encode(new), strict=True))
             for own in pieces:

@@ -41,6 +41,8 @@ GRAM = 64
 CROWDED = 50_000
 FILTER_BITS = 28
 _GROUP_BYTES = 1_000_000
+# Arrays take many times the memory of the bytes they describe, so they cover fewer at a time.
+_BLOCK_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _SLOTS = pa.schema([("slot", pa.int64()), ("n", pa.int64())])
@@ -63,11 +65,22 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(document, first, count, key) of the runs of neighbouring strings with the same key."""
+    found, begin, size = [], 0, 0
+    for end, raw in enumerate(raws, 1):
+        size += len(raw)
+        if size >= _BLOCK_BYTES or end == len(raws):
+            document, *rest = _block_runs(raws[begin:end])
+            found.append((document + begin, *rest))
+            begin, size = end, 0
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _block_runs(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     text = np.frombuffer(b"".join(raws), np.uint8)
     ends = np.cumsum([len(raw) for raw in raws])
     begins = ends - [len(raw) for raw in raws]
     if len(text) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64)
     up, down = (p[: len(text)] for p in _powers(1 << len(text).bit_length()))
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((text + np.uint64(1)) * up, out=sums[1:])
@@ -245,7 +258,7 @@ def _matched(pieces: DataFrame, keep_first: bool) -> DataFrame:
                 if not single:
                     group.append(row)
                     size += len(row["raw"])
-                if group and (i + 1 == len(rows) or size >= _GROUP_BYTES and keys[i + 1] != keys[i]):
+                if group and (i + 1 == len(rows) or size >= _BLOCK_BYTES and keys[i + 1] != keys[i]):
                     out += _compare(group, keep_first)
                     group, size = [], 0
             if out:
