@@ -90,5 +90,5 @@ def _snap_text(x: float, p: int) -> str:
 ), min_size=1, max_size=50))
 def test_snapping_matches_decimal_rounding_of_the_shortest_text(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = df.select(grid.coordinate_text(grid.snap("x", 5)).alias("a"), grid.coordinate_text(grid.snap("x", 4)).alias("b")).collect()
+    got = df.select(grid.coordinate_text("x", 5).alias("a"), grid.coordinate_text("x", 4).alias("b")).collect()
     assert [(r.a, r.b) for r in got] == [(_snap_text(v, 5), _snap_text(v, 4)) for v in values]
