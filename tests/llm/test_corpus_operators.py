@@ -221,12 +221,20 @@ def test_fingerprints(docs, empty):
         row = got[i, len(t), hashlib.sha256(multiset_hash.edited_text(t, following).encode()).hexdigest()]
         assert 0 <= row.near_next <= 1 and 0 <= row.near_edited <= 1
         if len(t) > 300 and t != following:
-            assert row.near_edited > 0.3 > row.near_next
+            alike = PASSAGE in t and PASSAGE in following  # all but a few words
+            assert row.near_edited > 0.3 and (row.near_next > 0.85 if alike else row.near_next < 0.3)
     a, b, ab, ba = multiset_hash.fingerprints(["one two\n", "three", "one two\nthree", "three\none two"])
     assert (a + b == ab).all() and (ab == ba).all() and (ab - b == a).all()
     assert multiset_hash.compare_with_neighbours(empty).count() == 0
 
 
+def test_one_more_word_in_a_long_paragraph_keeps_the_likeness():
+    words = _prose(200).split()
+    texts = [" ".join(words), *(" ".join([*words[:at], "more", *words[at:]]) for at in (0, 3, 101, 200))]
+    own, *longer = multiset_hash.fingerprints(texts)
+    assert all(multiset_hash.likeness(own, other) > 0.85 for other in longer)
+
+
 def test_shards(docs, scratch, spark):
     names = [f"s{i}" for i in range(10)]
     table, fewer = shard_table.fill_table(names), shard_table.fill_table(names[:-1])

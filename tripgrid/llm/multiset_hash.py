@@ -6,8 +6,8 @@ does not matter, and adding or removing a paragraph adds or subtracts its
 vector without reading the rest.
 
 A paragraph's vector is itself a sum of vectors of +1 and -1 entries: one for
-each run of four words in it (for each word of a short paragraph) and one for
-the paragraph as a whole.  The squared distance of two fingerprints then
+each run of four words in it, at whichever word it starts (for each word of a
+short paragraph), and one for the paragraph as a whole.  The squared distance of two fingerprints then
 estimates how many runs the documents do not share, which gives a likeness
 between 0 and 1.
 """
@@ -53,7 +53,7 @@ def _runs(text: str) -> list[int]:
         if words := paragraph.split():
             out.append(xxhash.xxh3_64_intdigest(paragraph, 1))
             run = RUN_WORDS if len(words) > SHORT_WORDS else 1
-            out += [xxhash.xxh3_64_intdigest(" ".join(words[i : i + run])) for i in range(0, len(words), run)]
+            out += [xxhash.xxh3_64_intdigest(" ".join(words[i : i + run])) for i in range(len(words) - run + 1)]
         elif paragraph:
             out.append(xxhash.xxh3_64_intdigest(paragraph, 1))
     return out
@@ -74,9 +74,9 @@ def fingerprints(documents: Sequence[str]) -> np.ndarray:
     out = np.zeros((len(runs), LANES), np.uint16)
     for row, own in enumerate(runs):
         hashes = np.array(own, np.uint64)
-        for at in range(0, len(hashes), 4096):
-            part = hashes[at : at + 4096]
-            ones = _signs(part).sum(axis=0, dtype=np.int64)
+        for at in range(0, len(hashes), 255):  # as many as one byte can count
+            part = hashes[at : at + 255]
+            ones = _signs(part).sum(axis=0, dtype=np.uint8).astype(np.int64)
             out[row] += (2 * ones - len(part)).astype(np.uint16)
     return out
 
