@@ -258,3 +258,17 @@ def test_quality_on_held_out_labels(spark, medium, docs, empty):
     none = taught.limit(0)
     assert quality.drop_low_quality(docs, none).count() == docs.count() and quality.drop_low_quality(docs, none).columns == docs.columns
     assert quality.score_quality(empty, none).count() == 0
+
+
+def test_views_teach_each_other_from_all_unlabelled_documents(spark, monkeypatch):
+    # Made-up texts: one in fifteen of the unlabelled documents has a telling word or source.
+    kinds = [("good fine", "a"), ("bad poor", "b")]
+    rows = [(i, f"{kinds[i % 2][0]} {_prose(5)}", "en", kinds[i % 2][1]) for i in range(200)]
+    rows += [(i, *((kinds[i % 2][0], "en", kinds[i % 2][1]) if i % 15 == 0 else ("good bad fine poor", "en", "c"))) for i in range(200, 800)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(200)], "doc_id bigint, quality int, toxic int")
+    fitted, fit = [], quality.fit_logistic
+    monkeypatch.setattr(quality, "fit_logistic", lambda x, y: fitted.append(len(y)) or fit(x, y))
+    monkeypatch.setattr(quality, "UNLABELLED", 40)
+    assert quality.learn_quality(table, labels)
+    assert max(fitted) >= 150 + 25

@@ -2,13 +2,13 @@
 
 One classifier sees a document's words, the other only what is known about the
 page: its source, language, size and layout.  Both start from labelled
-documents.  In every round each view labels the unlabelled documents that it is
-sure about, and the other view learns from them.  At the end both are
+documents.  In every round each view looks at all unlabelled documents, labels
+those that it is sure about, and the other view learns from them.  At the end both are
 calibrated on labelled documents that neither has learnt from, and combined
 into one probability.
 
-Only the training set is a sample, with documented bounds; every document is
-scored.
+Only the rows that weights are fitted to are a sample, with documented bounds;
+every document is scored.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripgrid.llm.frames import as_batch, on_batches, row_tuples, ship
+from tripgrid.llm.frames import as_batch, keep, on_batches, row_tuples, ship
 
-# Most documents to learn from, with and without label, and most words to tell them apart by.
+# About the most documents to fit a view to, with a label and labelled by the other view, and most words to tell them apart by.
 LABELLED, UNLABELLED, VOCABULARY = 9_000, 3_000, 1_500
 ROUNDS = 3
 # A view passes a label on if it is at least this sure of it.
@@ -40,7 +41,11 @@ _SOURCES, _LANGUAGES = 64, 16
 _SHAPES = 9
 _VIEWS = _SHAPES + _SOURCES + _LANGUAGES
 _WORDS = pa.schema([("word", pa.string()), ("good", pa.bool_())])
-_EXAMPLES = pa.schema([("good", pa.float32()), ("words", pa.list_(pa.int32())), ("page", pa.list_(pa.float32()))])
+_VIEW_FIELDS = [("words", pa.list_(pa.int32())), ("page", pa.list_(pa.float32()))]
+_EXAMPLES = pa.schema([("doc_id", pa.int64()), ("place", pa.int64()), ("good", pa.bool_()), *_VIEW_FIELDS])
+_JUDGED = pa.schema([("place", pa.int64()), ("by_words", pa.bool_()), ("by_page", pa.bool_()), *_VIEW_FIELDS])
+# Places are spread evenly below this number by a hash, so that a bound on them draws a sample.
+_PLACES = 1_000_000_000
 
 
 def words_of(text: str) -> set[str]:
@@ -120,33 +125,36 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     are missing.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    known = labels.select("doc_id", good.alias("good")).dropna().dropDuplicates(["doc_id"])
-    open_ids = docs.select("doc_id").dropna().join(known, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("boolean").alias("good"))
-    chosen = _sampled(known, LABELLED).unionByName(_sampled(open_ids, UNLABELLED))
-    # At most LABELLED + UNLABELLED short rows, so the broadcast is bounded.
-    examples = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id").drop("doc_id").fillna({"text": ""})
-    vocabulary = _telling_words(examples.where("good is not null").select("text", "good"))
+    known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), good.alias("good")).dropna().dropDuplicates(["doc_id"])
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_PLACES)).alias("place")
+    pages = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), place, "text", "lang", "source").fillna({"text": ""})
+    # At most about LABELLED short rows, so the broadcast is bounded.
+    examples = pages.join(F.broadcast(_sampled(known, LABELLED)), "doc_id")
+    vocabulary = _telling_words(examples.select("text", "good"))
+    rows = _described(examples, vocabulary).toArrow()
+    if len(set(rows["good"].to_pylist())) < 2:
+        return None
+    # Documents without an id have no label; their places keep them from meeting in one task.
+    spread = F.when(F.col("doc_id").isNull(), F.col("place")).otherwise(0)
+    described = _described(pages.withColumn("good", F.lit(None).cast("boolean")), vocabulary).withColumn("spread", spread)
+    unlabelled = described.join(known.select("doc_id", F.lit(0).cast("bigint").alias("spread")), ["doc_id", "spread"], "left_anti")
+    return _co_train(vocabulary, rows, keep(unlabelled.select("place", "words", "page")))
+
+
+def _described(examples: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
+    """Both views of documents with doc_id, place, text, lang, source and good."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield as_batch(
                 _EXAMPLES,
                 [
-                    (float("nan") if label is None else float(label), sorted(vocabulary[w] for w in words_of(text) & vocabulary.keys()), page_view(text, lang, source))
-                    for text, lang, source, label in row_tuples(batch)
+                    (doc_id, place, good, sorted(vocabulary[w] for w in words_of(text) & vocabulary.keys()), page_view(text, lang, source))
+                    for doc_id, place, text, lang, source, good in row_tuples(batch)
                 ],
             )
 
-    rows = on_batches(examples, describe, _EXAMPLES).toArrow()
-    y = rows["good"].to_numpy().astype(np.float32)
-    if len({*y[~np.isnan(y)].tolist()}) < 2:
-        return None
-    words = np.zeros((len(y), len(vocabulary) + 1), np.float32)
-    words[:, -1] = 1
-    for row, at in enumerate(rows["words"].to_pylist()):
-        words[row, at] = 1
-    pages = np.stack(rows["page"].to_numpy()).astype(np.float32)
-    return _co_train(vocabulary, words, pages, y)
+    return on_batches(examples.select("doc_id", "place", "text", "lang", "source", "good"), describe, _EXAMPLES)
 
 
 def _telling_words(examples: DataFrame) -> dict[str, int]:
@@ -166,29 +174,65 @@ def _telling_words(examples: DataFrame) -> dict[str, int]:
     return {row.word: i for i, row in enumerate(top)}
 
 
-def _co_train(vocabulary: dict[str, int], words: np.ndarray, pages: np.ndarray, y: np.ndarray) -> QualityModel:
-    labelled = np.flatnonzero(~np.isnan(y))
-    held = labelled[::4] if len(labelled) >= 40 else labelled  # for calibration
-    taught = np.setdiff1d(labelled, held) if len(labelled) >= 40 else labelled
-    unknown = np.flatnonzero(np.isnan(y))
-    views, scales = (words, pages), [None, None]
-    lessons = [(taught, y[taught]), (taught, y[taught])]
+def _matrices(rows: pa.Table | pa.RecordBatch, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of described documents, one row each; the last column of the words is 1."""
+    words = np.zeros((rows.num_rows, vocabulary + 1), np.float32)
+    words[:, -1] = 1
+    for row, at in enumerate(rows["words"].to_pylist()):
+        words[row, at] = 1
+    return words, pc.list_flatten(rows["page"]).to_numpy().reshape(-1, _VIEWS)
+
+
+def _with_one(margins: np.ndarray) -> np.ndarray:
+    return np.stack([margins, np.ones(len(margins))], 1).astype(np.float32)
+
+
+def _co_train(vocabulary: dict[str, int], rows: pa.Table, unlabelled: DataFrame) -> QualityModel:
+    every = np.arange(rows.num_rows)
+    held = every[::4] if len(every) >= 40 else every  # for calibration
+    taught = np.setdiff1d(every, held) if len(every) >= 40 else every
+    y = np.array(rows["good"].to_pylist(), np.float32)
+    known, tests = (_matrices(rows.take(at), len(vocabulary)) for at in (taught, held))
+    lessons = [(view[:0], y[:0]) for view in known]
     for last in [False] * ROUNDS + [True]:
-        weights = [fit_logistic(view[at], goal) for view, (at, goal) in zip(views, lessons, strict=True)]
-        margins = [view @ w for view, w in zip(views, weights, strict=True)]
-        scales = [fit_logistic(np.stack([m[held], np.ones(len(held))], 1).astype(np.float32), y[held]) for m in margins]
-        if last or not len(unknown):
-            break
-        for own, other in ((0, 1), (1, 0)):
-            p = _probability(np.stack([margins[own][unknown], np.ones(len(unknown))], 1) @ scales[own])
-            sure = np.maximum(p, 1 - p) >= CONFIDENT
-            lessons[other] = np.concatenate([taught, unknown[sure]]), np.concatenate([y[taught], np.round(p[sure])])
+        weights = [fit_logistic(np.concatenate([view, more]), np.concatenate([y[taught], goal])) for view, (more, goal) in zip(known, lessons, strict=True)]
+        margins = [view @ w for view, w in zip(tests, weights, strict=True)]
+        scales = [fit_logistic(_with_one(m), y[held]) for m in margins]
+        if not last:
+            lessons = _lessons(unlabelled, weights, scales)
     model = QualityModel(vocabulary, *weights, *scales, np.ones(3))
-    both = [np.stack([m[held], np.ones(len(held))], 1) @ s for m, s in zip(margins, scales, strict=True)]
+    both = [_with_one(m) @ s for m, s in zip(margins, scales, strict=True)]
     model.combined = fit_logistic(np.stack([*both, np.ones(len(held))], 1).astype(np.float32), y[held])
     return model
 
 
+def _lessons(unlabelled: DataFrame, weights: list[np.ndarray], scales: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """What each view learns from the other: rows of its own matrix, and the labels that the other is sure of.
+
+    Both views judge every unlabelled document; of those that one is sure
+    about, the other gets about ``UNLABELLED`` at most.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, at = pc.list_value_length(batch["words"]).to_numpy(), pc.list_flatten(batch["words"]).to_numpy()
+            by_words = np.bincount(np.repeat(np.arange(len(lengths)), lengths), weights[0][at], len(lengths)) + weights[0][-1]
+            by_page = pc.list_flatten(batch["page"]).to_numpy().reshape(-1, _VIEWS) @ weights[1]
+            chances = [_probability(_with_one(m) @ s) for m, s in zip((by_words, by_page), scales, strict=True)]
+            labels = [pa.array(p > 0.5, mask=np.maximum(p, 1 - p) < CONFIDENT) for p in chances]
+            yield pa.RecordBatch.from_arrays([batch["place"], *labels, batch["words"], batch["page"]], schema=_JUDGED)
+
+    judged, names = on_batches(unlabelled, judge, _JUDGED), ("by_words", "by_page")
+    sure = judged.agg(*(F.count(name).alias(name) for name in names)).first()
+    drawn = [F.when(F.col("place") < int(_PLACES * min(1, UNLABELLED / max(1, sure[name]))), F.col(name)).alias(name) for name in names]
+    rows = judged.select(*drawn, "words", "page").where("by_words is not null or by_page is not null").toArrow()
+    out = []
+    for view, other in enumerate(reversed(names)):
+        own = rows.filter(pc.is_valid(rows[other]))
+        out.append((_matrices(own, len(weights[0]) - 1)[view], np.array(own[other].to_pylist(), np.float32)))
+    return out
+
+
 def quality_scores(docs: DataFrame, model: QualityModel | None) -> Column:
     """A struct column (by_words, by_page, quality) for documents with text, lang and source; 1 throughout without a model."""
     ship(docs.sparkSession)
