@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tripgrid.llm import byte_bpe, exact_dedup, line_dedup, multiset_hash, packing, pieces, quality, shard_table, simhash_dedup, suffix_dedup, token_files
+from tripgrid.llm import byte_bpe, corpus_queries, exact_dedup, line_dedup, multiset_hash, packing, pieces, quality, shard_table, simhash_dedup, suffix_dedup, token_files
 from tripgrid.llm.components import connected_components
 from tripgrid.llm.range_coder import decode_ids, encode_ids
 
@@ -249,6 +249,16 @@ def test_shards(docs, scratch, spark):
         shard_table.fill_table(["a"], 10)
 
 
+def test_whole_documents_are_written_to_their_shards(spark, medium, scratch, monkeypatch):
+    monkeypatch.setattr(corpus_queries, "run_folder", lambda *_: f"{scratch}/placed")
+    listed = corpus_queries.document_shards(spark, medium).collect()
+    table = spark.read.parquet(f"{medium}/documents.parquet")
+    placed = shard_table.place_on_shards(table, "doc_id", corpus_queries.SHARDS)
+    assert Counter((r.doc_id, r.shard) for r in listed) == Counter((r.doc_id, r.shard) for r in placed.collect())
+    written = spark.read.parquet(f"{scratch}/placed").select(table.columns)
+    assert written.exceptAll(table).count() == 0 and written.count() == table.count()
+
+
 def test_quality_on_held_out_labels(spark, medium, docs, empty):
     table = spark.read.parquet(f"{medium}/documents.parquet").join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id")
     taught = table.where("doc_id % 3 > 0").select("doc_id", "quality", "toxic")

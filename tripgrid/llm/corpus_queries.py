@@ -59,8 +59,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of each document."""
-    return shard_table.place_on_shards(read_table(spark, tables_dir, "documents"), "doc_id", SHARDS)
+    """Write the whole documents to their shards, and list the shard of each as read back from there."""
+    path = run_folder(spark, "shards")
+    shard_table.write_shards(read_table(spark, tables_dir, "documents"), "doc_id", SHARDS, path)
+    return spark.read.parquet(path).select("doc_id", "shard")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
