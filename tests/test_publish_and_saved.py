@@ -12,6 +12,7 @@ from tripgrid.plans import analyses as AN
 from tripgrid.plans import publish as PB
 from tripgrid.plans import saved as SV
 from tripgrid.plans import versioned
+from tripgrid.sources import files
 from tripgrid.sources.saved_lines import parse_monthly_lines, parse_totals_lines, read_saved_text
 from tripgrid.sources.tables import read_ride_lines, read_rides
 from tripgrid.sources.trip_lines import trips_from_lines
@@ -216,6 +217,17 @@ def test_publish_after_a_stop_equals_one_run(spark, small, scratch):
     assert bag(got.collect()) == bag(AN.monthly_route_counts(trips_from_lines(lines)).collect())
 
 
+def test_second_publish_starts_on_a_partly_written_table(spark, small, scratch, monkeypatch):
+    lines = read_ride_lines(spark, small).where("line not like '%2013-12-%'")
+    expected, found, publish = AN.monthly_route_counts(trips_from_lines(lines)), [], PB.publish_monthly
+    path = f"{scratch}/pub/routes/monthly"
+    monkeypatch.setattr(PB, "publish_monthly", lambda *args: found.extend(files.child_names(spark, path)) or publish(*args))
+    got = PB.publish_after_a_stop(spark, lines, f"{scratch}/pub")
+    months = sorted(r.month for r in expected.select("month").distinct().collect())
+    assert len(months) > 1 and {name for name in found if not name.startswith(".")} == {f"month={m}" for m in months[:-1]}
+    assert bag(got.collect()) == bag(expected.collect())
+
+
 def test_command_line_ranks_again_what_it_published(spark, small, scratch, monkeypatch):
     import tripgrid.__main__ as cli
 

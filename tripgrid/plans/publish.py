@@ -258,15 +258,24 @@ def publish(
     return ranked
 
 
-def publish_after_a_stop(spark: SparkSession, lines: DataFrame, out_dir: str, stop_month: int = 12, year: int = S.DEFAULT_YEAR) -> DataFrame:
-    """Publish the monthly route counts by a run that breaks off at one month and a second run; returns the table.
+def _write_until_last_month(spark: SparkSession, monthly: DataFrame, path: str) -> None:
+    """Write a monthly table but fail in its last month: the months before are left in place, without a _SUCCESS marker."""
+    ensure_checkpoint_dir(spark)
+    monthly = monthly.checkpoint()
+    last = monthly.agg(F.max("month")).first()[0]
+    before, broken = (monthly.where(rows).hint("rebalance", "month") for rows in (F.col("month") < last, F.col("month") == last))
+    for rows, mode in ((before, "overwrite"), (broken.withColumn("label", F.raise_error(F.lit(_STOPPED)).cast("string")), "append")):
+        rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("month").parquet(path)
+
+
+def publish_after_a_stop(spark: SparkSession, lines: DataFrame, out_dir: str, year: int = S.DEFAULT_YEAR) -> DataFrame:
+    """Publish the monthly route counts by a run that breaks off at the last month and a second run; returns the table.
 
-    Shows that a restart needs no cleaning up: whatever the first run wrote is replaced.
+    Shows that a restart needs no cleaning up: the months that the first run wrote are replaced.
     """
-    monthly = monthly_tables(analysis_rows(trips_from_lines(lines), ("routes",), year))
-    broken = F.when(F.col("month") == stop_month, F.raise_error(F.lit(_STOPPED)).cast("int")).otherwise(F.col("month"))
+    monthly = monthly_tables(analysis_rows(trips_from_lines(lines), ("routes",), year)).drop("analysis")
     try:
-        write_published_monthly(spark, monthly.withColumn("month", broken), out_dir, ("routes",))
+        _write_until_last_month(spark, monthly, f"{out_dir.rstrip('/')}/routes/monthly")
     except Exception as stopped:  # the kind depends on where Spark notices it
         if _STOPPED not in str(stopped):
             raise
