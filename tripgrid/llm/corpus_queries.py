@@ -10,7 +10,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripgrid.llm import byte_bpe, exact_dedup, line_dedup, multiset_hash, packing, quality, shard_table, simhash_dedup, suffix_dedup, token_files
+from tripgrid.llm import (
+    byte_bpe,
+    exact_dedup,
+    line_dedup,
+    multiset_hash,
+    packing,
+    quality,
+    quality_rules,
+    shard_table,
+    simhash_dedup,
+    suffix_dedup,
+    token_files,
+)
 from tripgrid.session import run_folder
 from tripgrid.sources.tables import read_table
 
@@ -73,3 +85,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without passages of three or more lines that an earlier one has."""
     return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document's words, symbols, lines and repeats, and whether the quality rules keep it."""
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return quality_rules.judge(read_table(spark, tables_dir, "documents")).select(*counts, "base_failed", "kept", "failed")
