@@ -48,6 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("--output", required=True)
     pub.add_argument("--analyses", default=",".join(PB.ANALYSES))
     pub.add_argument("--year", type=int, default=S.DEFAULT_YEAR)
+    pub.add_argument("--box", type=float, nargs=4, metavar=("WEST", "EAST", "SOUTH", "NORTH"), help="city box of locations and nightlife")
+    pub.add_argument("--hours", type=int, nargs=2, metavar=("FIRST", "LAST"), help="hours of nightlife, the last one included")
+    pub.add_argument("--highest-fare", type=float, default=S.FARE_HIGH)
     pub.add_argument("--k", type=int, default=S.TOP_K)
     pub.add_argument("--text", action="store_true", help="also write the monthly tables as text lines")
     rr = sub.add_parser("rerank", help="top K from saved monthly text output")
@@ -64,9 +67,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "publish":
         lines = read_trip_csv(spark, args.input)
         analyses = tuple(a for a in args.analyses.split(",") if a)
-        ranked = PB.publish(
-            spark, lines, args.output, analyses, args.year, args.k, "text" if args.text else "parquet"
-        )
+        box, hours = S.Box(*args.box) if args.box else S.CITY_BOX, args.hours or (S.NIGHT_FIRST_HOUR, S.NIGHT_LAST_HOUR)
+        rules = S.Rules(args.year, box, S.FARE_LOW, args.highest_fare, *hours)
+        ranked = PB.publish(spark, lines, args.output, analyses, rules, args.k, "text" if args.text else "parquet")
         for row in ranked.orderBy("analysis", "location_type", "rank").collect():
             print("\t".join("" if v is None else str(v) for v in row))
     elif args.command == "rerank":

@@ -59,3 +59,33 @@ def hour_in_window(text: Column | str, first: int, last: int) -> Column:
     """
     hours = list(range(first, last + 1)) if first <= last else list(range(first, 24)) + list(range(0, last + 1))
     return F.substring(_col(text), 12, 2).isin([f"{h:02d}" for h in hours])
+
+
+def _calendar_year(text: Column | str) -> Column:
+    """The year as an int, NULL for 0000, which the calendar lacks."""
+    return F.nullif(year_of(text), F.lit(0))
+
+
+def clock_time(text: Column | str) -> Column:
+    """The pickup clock as a time without zone; NULL unless its digits form a valid date and time.
+
+    Only the digits' places count: years at 1-4, then months, days, hours,
+    minutes and seconds at 6, 9, 12, 15 and 18.
+    """
+    second = digits_at(text, 18, 2)
+    parts = [_calendar_year(text), *(digits_at(text, at, 2) for at in (6, 9, 12, 15))]
+    # A leap second would roll over into the next minute.
+    return F.try_make_timestamp_ntz(*parts, F.when(second < 60, second))
+
+
+def clock_day(text: Column | str) -> Column:
+    """The day of the pickup clock; NULL unless the digits at 1-4, 6-7 and 9-10 form a valid date."""
+    return F.try_make_timestamp_ntz(_calendar_year(text), digits_at(text, 6, 2), digits_at(text, 9, 2), F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
+def in_zone(utc_text: Column | str, zone: str) -> Column:
+    """A UTC clock text as the clock of another zone shows it, with daylight saving; NULL if it is not a valid time.
+
+    Independent of the session's time zone.
+    """
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), clock_time(utc_text)).cast("string")

@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripgrid import settings as S
 from tripgrid.functions import numbers
 
 # Widest decimal that Spark still keeps in a single long.
@@ -53,15 +54,16 @@ def coordinate_text(value: Column | str, precision: int) -> Column:
 
 
 def wide_route(coordinates: Sequence[str], precision: int) -> Column:
-    """The label of a route with a coordinate too large for the grid type, else NULL.
+    """The raw coordinates too large for the grid type, in a struct with one field for each end's part; NULL if all fit.
 
-    Routes are grouped by their snapped coordinates and this text, so no finite
-    coordinate is too large to count.
+    Routes are grouped by their snapped coordinates and this struct, so no finite
+    coordinate is too large to count.  Doubles of that size have fewer decimals
+    than the grid, so nothing is left to round.
     """
     inside = F.lit(True)
     for c in coordinates:
         inside = inside & fits(c, precision)
-    return F.when(~inside, F.concat_ws(",", *(coordinate_text(c, precision) for c in coordinates)))
+    return F.when(~inside, F.struct(*(F.when(~fits(c, precision), F.col(c)).alias(c) for c in coordinates)))
 
 
 def cell_label(lon: Column | str, lat: Column | str) -> Column:
@@ -69,6 +71,9 @@ def cell_label(lon: Column | str, lat: Column | str) -> Column:
     return F.concat_ws(",", *(_col(c).cast("string") for c in (lon, lat)))
 
 
-def route_label(plon: Column | str, plat: Column | str, dlon: Column | str, dlat: Column | str, wide: Column | str) -> Column:
-    """'plon,plat,dlon,dlat' from four snapped coordinates, or the wide label; A to B differs from B to A."""
-    return F.coalesce(_col(wide), F.concat_ws(",", *(_col(c).cast("string") for c in (plon, plat, dlon, dlat))))
+def route_label(plon: str, plat: str, dlon: str, dlat: str, wide: str, precision: int = S.ROUTE_PRECISION) -> Column:
+    """'plon,plat,dlon,dlat' from four snapped coordinates and those too large to snap; A to B differs from B to A."""
+    places = F.lit("0." + "0" * precision)
+    raw = (F.call_function("format_number", F.col(wide)[c], places) for end in S.ENDS.values() for c in end)
+    snapped = (F.col(c).cast("string") for c in (plon, plat, dlon, dlat))
+    return F.concat_ws(",", *(F.coalesce(*texts) for texts in zip(snapped, raw, strict=True)))

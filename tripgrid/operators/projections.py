@@ -8,6 +8,9 @@ text labels that users see.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,17 @@ def snapped_route(precision: int) -> list[F.Column]:
     ]
 
 
+def trips_in_zone(trips: DataFrame, zone: str, year: int) -> DataFrame:
+    """The trips of a year by another zone's clock: their UTC pickup text becomes that clock's.
+
+    Trips whose text is not a valid time are dropped.  A clock is less than a day
+    from UTC, so only neighbouring years are looked at, which the scan can skip by.
+    """
+    column = "pickup_datetime"
+    near = reduce(or_, (calendar.starts_with_year(column, f"{y:04d}") for y in (year - 1, year, year + 1)))
+    return trips.filter(near).withColumn(column, calendar.in_zone(column, zone)).filter(filters.in_year(year))
+
+
 # Keyed forms ---------------------------------------------------------------
 
 
@@ -128,7 +142,7 @@ def nightlife_keys(
 def route_trips(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.ROUTE_PRECISION) -> DataFrame:
     """(key, month, route) for every trip valid for the route analyses."""
     keyed = route_keys(rides, year, precision)
-    return keyed.select("key", "month", grid.route_label(*ROUTE_KEYS).alias("route"))
+    return keyed.select("key", "month", grid.route_label(*ROUTE_KEYS, precision).alias("route"))
 
 
 def expensive_route_trips(
@@ -140,7 +154,7 @@ def expensive_route_trips(
 ) -> DataFrame:
     """(key, month, route, fare_amount) for trips valid for the expensive-route analysis."""
     keyed = expensive_route_keys(rides, year, precision, low, high)
-    return keyed.select("key", "month", grid.route_label(*ROUTE_KEYS).alias("route"), "fare_amount")
+    return keyed.select("key", "month", grid.route_label(*ROUTE_KEYS, precision).alias("route"), "fare_amount")
 
 
 def location_endpoints(

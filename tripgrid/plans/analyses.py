@@ -27,8 +27,8 @@ ROUTE = P.ROUTE_KEYS
 CELL = P.CELL_KEYS
 
 
-def _route() -> F.Column:
-    return grid.route_label(*ROUTE).alias("route")
+def _route(precision: int = S.ROUTE_PRECISION) -> F.Column:
+    return grid.route_label(*ROUTE, precision).alias("route")
 
 
 def _location() -> F.Column:
@@ -42,7 +42,7 @@ def monthly_route_counts(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision
     """(month, route, trip_count): the popular-routes monthly table."""
     keyed = P.route_keys(rides, year, precision, extra=())
     counts = A.count_by(keyed, ["month", *ROUTE])
-    return counts.select("month", _route(), "trip_count")
+    return counts.select("month", _route(precision), "trip_count")
 
 
 def monthly_route_max_fares(
@@ -51,7 +51,7 @@ def monthly_route_max_fares(
     """(month, route, max_fare): the expensive-routes monthly table."""
     keyed = P.expensive_route_keys(rides, year, precision, extra=())
     best = A.max_by_key(keyed, ["month", *ROUTE], "fare_amount", "max_fare")
-    return best.select("month", _route(), "max_fare")
+    return best.select("month", _route(precision), "max_fare")
 
 
 def monthly_location_counts(
@@ -78,13 +78,13 @@ def monthly_nightlife_counts(
 def route_totals(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.ROUTE_PRECISION) -> DataFrame:
     """(route, trip_count) over all months of the year."""
     counts = A.count_by(P.route_keys(rides, year, precision, extra=()), list(ROUTE))
-    return counts.select(_route(), "trip_count")
+    return counts.select(_route(precision), "trip_count")
 
 
 def route_max_fares(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.ROUTE_PRECISION) -> DataFrame:
     """(route, max_fare): each route's highest valid fare of the year."""
     best = A.max_by_key(P.expensive_route_keys(rides, year, precision, extra=()), list(ROUTE), "fare_amount", "max_fare")
-    return best.select(_route(), "max_fare")
+    return best.select(_route(precision), "max_fare")
 
 
 def location_totals(rides: DataFrame, year: int = S.DEFAULT_YEAR, precision: int = S.CELL_PRECISION) -> DataFrame:

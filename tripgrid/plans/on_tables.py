@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripgrid import settings as S
 from tripgrid.operators import filters as FL
 from tripgrid.operators import projections as P
 from tripgrid.operators.aggregates import word_counts as count_words
@@ -28,7 +29,7 @@ from tripgrid.sources import tables as TB
 from tripgrid.sources.saved_lines import parse_monthly_lines as parse_monthly
 from tripgrid.sources.saved_lines import parse_totals_lines as parse_totals
 from tripgrid.sources.trip_lines import parse_trip_lines as parse_lines
-from tripgrid.sources.trip_lines import quarantined_trip_lines
+from tripgrid.sources.trip_lines import quarantined_trip_lines, trips_from_lines
 from tripgrid.streaming import incremental as ST
 from tripgrid.streaming import ingest as IN
 
@@ -383,6 +384,40 @@ def all_analyses_job(spark: SparkSession, d: str) -> DataFrame:
     return _job(spark, d, "all_analyses_job", PB.ANALYSES)
 
 
+def own_settings_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the top ten of 2012 of all analyses, for an inner-city box, the evening rush hours and fares up to 500."""
+    rules = S.Rules(year=2012, box=S.Box(-74.03, -73.90, 40.68, 40.88), fare_high=500.0, first_hour=17, last_hour=19)
+    return PB.publish(spark, TB.read_ride_lines(spark, d), run_folder(spark, "own_settings_job"), rules=rules, k=10)
+
+
+def refresh_one_analysis_job(spark: SparkSession, d: str) -> DataFrame:
+    """All rankings after nightlife alone was published again, from the typed trips instead of the raw lines."""
+    out = run_folder(spark, "refresh_one_analysis_job")
+    PB.publish(spark, TB.read_ride_lines(spark, d), out)
+    PB.publish(spark, _rides(spark, d), out, analyses=("nightlife",))
+    return PB.published_rankings(spark, out)
+
+
+def nightlife_local_time_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the nightlife analysis by New York's clock, from raw lines in UTC."""
+    trips = P.trips_in_zone(trips_from_lines(TB.read_ride_lines(spark, d)), "America/New_York", S.DEFAULT_YEAR)
+    ranked = PB.publish(spark, trips, run_folder(spark, "nightlife_local_time_job"), analyses=("nightlife",))
+    return PB.analysis_view(ranked, "nightlife", ranked=True)
+
+
+def compare_saved_months_job(spark: SparkSession, d: str) -> DataFrame:
+    """Keys on which the saved monthly tables and those computed from the trips differ."""
+    computed = PB.monthly_tables(PB.analysis_rows(_rides(spark, d)))
+    return SV.compare_saved_months(TB.read_monthly_lines(spark, d), computed)
+
+
+def roll_up_saved_months_job(spark: SparkSession, d: str) -> DataFrame:
+    """Saved monthly tables rolled up into totals files, as read back from there."""
+    out = run_folder(spark, "roll_up_saved_months_job")
+    SV.write_saved_totals(TB.read_monthly_lines(spark, d), out)
+    return spark.read.schema("value string, folder string").text(out).select("folder", F.col("value").alias("line"))
+
+
 def trip_csv_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Typed trip table and quarantine from the raw lines; returns the table as written."""
     out = run_folder(spark, "trip_csv_ingest")

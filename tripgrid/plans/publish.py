@@ -29,34 +29,32 @@ from tripgrid import settings as S
 from tripgrid.functions import grid
 from tripgrid.operators import filters
 from tripgrid.operators.ranking import top_k_per_group
-from tripgrid.session import ensure_checkpoint_dir
+from tripgrid.session import ensure_checkpoint_dir, run_folder
 from tripgrid.sources import files, sinks
 from tripgrid.sources.trip_lines import trips_from_lines
 
 ANALYSES = ("routes", "expensive_routes", "locations", "nightlife")
 LABEL_NAMES = {"routes": "route", "expensive_routes": "route", "locations": "location", "nightlife": "location"}
-_KEY = T.DecimalType(18, S.ROUTE_PRECISION)
+_KEY = grid.grid_type(S.ROUTE_PRECISION)
 _SLOTS = ("c1", "c2", "c3", "c4")
+_WIDE = T.StructType([T.StructField(c, T.DoubleType()) for end in S.ENDS.values() for c in end])
+_RULES = S.Rules()
 _STOPPED = "stopped while writing"
 
 
-def _row(analysis: str, location_type: Column | None, coords: Sequence[Column], fare: Column | None, wide: Column | None = None) -> Column:
-    cs = list(coords) + [F.lit(None)] * (4 - len(coords))
+def _row(analysis: str, coords: Sequence[str], location_type: str | None = None, wide: bool = False, fare: bool = False) -> Column:
+    """One analysis's keyed row; what it has no use for is NULL."""
+    slots = [F.col(c).cast(_KEY) for c in coords] + [F.lit(None).cast(_KEY)] * (len(_SLOTS) - len(coords))
     return F.struct(
         F.lit(analysis).alias("analysis"),
-        (location_type if location_type is not None else F.lit(None).cast("string")).alias("location_type"),
-        *[c.cast(_KEY).alias(n) for c, n in zip(cs, _SLOTS)],
-        (wide if wide is not None else F.lit(None).cast("string")).alias("wide"),
-        (fare if fare is not None else F.lit(None).cast("double")).alias("fare"),
+        F.lit(location_type).cast("string").alias("location_type"),
+        *[c.alias(name) for c, name in zip(slots, _SLOTS, strict=True)],
+        (F.col("wide") if wide else F.lit(None).cast(_WIDE)).alias("wide"),
+        (F.col("fare_amount") if fare else F.lit(None).cast("double")).alias("fare"),
     )
 
 
-def analysis_rows(
-    trips: DataFrame,
-    analyses: Sequence[str] = ANALYSES,
-    year: int = S.DEFAULT_YEAR,
-    box: S.Box = S.CITY_BOX,
-) -> DataFrame:
+def analysis_rows(trips: DataFrame, analyses: Sequence[str] = ANALYSES, rules: S.Rules = _RULES) -> DataFrame:
     """(analysis, month, location_type, c1..c4, wide, fare): one row per trip and accepting analysis.
 
     Routes use c1..c4 at 5 decimals; cells use c1, c2 at 4 decimals (held in
@@ -66,27 +64,33 @@ def analysis_rows(
     if unknown:
         raise ValueError(f"unknown analyses: {sorted(unknown)}")
     # The year prefix is the most selective and cheapest test, so it runs first.
-    dated = trips.filter(filters.in_year(year) & filters.valid_month() & filters.not_header())
-    both = ("pickup", "dropoff")
-    route_ok = filters.nonzero(both)
-    wide = grid.wide_route([c for e in both for c in S.ENDS[e]], S.ROUTE_PRECISION)
-    r5 = [grid.snap(c, S.ROUTE_PRECISION) for e in both for c in S.ENDS[e]]
-    c4 = [grid.snap(c, S.CELL_PRECISION) for e in both for c in S.ENDS[e]]
-    options = []
+    dated = trips.filter(filters.in_year(rules.year) & filters.valid_month() & filters.not_header())
+    both, drop = ("pickup", "dropoff"), ("dropoff",)
+    ends = [c for e in both for c in S.ENDS[e]]
+    fine, coarse = ([f"{c}_{p}" for c in ends] for p in (S.ROUTE_PRECISION, S.CELL_PRECISION))
+    # Computed once, in a projection of their own, however many analyses use them.
+    needs, options = {"month": F.substring("pickup_datetime", 6, 2).cast("int"), "fare_amount": F.col("fare_amount")}, []
+    if {"routes", "expensive_routes"} & set(analyses):
+        needs |= {name: grid.snap(c, S.ROUTE_PRECISION) for name, c in zip(fine, ends, strict=True)}
+        needs |= {"wide": grid.wide_route(ends, S.ROUTE_PRECISION), "both_ends": filters.nonzero(both)}
+    if {"locations", "nightlife"} & set(analyses):
+        needs |= {name: grid.snap(c, S.CELL_PRECISION) for name, c in zip(coarse, ends, strict=True)}
     if "routes" in analyses:
-        options.append(F.when(route_ok, _row("routes", None, r5, None, wide)))
+        options.append(F.when(F.col("both_ends"), _row("routes", fine, wide=True)))
     if "expensive_routes" in analyses:
-        options.append(F.when(route_ok & filters.fare_ok(), _row("expensive_routes", None, r5, F.col("fare_amount"), wide)))
+        needs["fare_fits"] = filters.fare_ok(rules.fare_low, rules.fare_high)
+        options.append(F.when(F.col("both_ends") & F.col("fare_fits"), _row("expensive_routes", fine, wide=True, fare=True)))
     if "locations" in analyses:
-        loc_ok = filters.nonzero(both) & filters.inside_box(both, box)
-        options.append(F.when(loc_ok, _row("locations", F.lit(S.PICKUP), c4[:2], None)))
-        options.append(F.when(loc_ok, _row("locations", F.lit(S.DROPOFF), c4[2:], None)))
+        needs["in_city"] = filters.nonzero(both) & filters.inside_box(both, rules.box)
+        options.append(F.when(F.col("in_city"), _row("locations", coarse[:2], S.PICKUP)))
+        options.append(F.when(F.col("in_city"), _row("locations", coarse[2:], S.DROPOFF)))
     if "nightlife" in analyses:
-        night_ok = filters.night_hours() & filters.nonzero(("dropoff",)) & filters.inside_box(("dropoff",), box)
-        options.append(F.when(night_ok, _row("nightlife", None, c4[2:], None)))
-    month = F.substring("pickup_datetime", 6, 2).cast("int").alias("month")
+        at_night = filters.night_hours(rules.first_hour, rules.last_hour)
+        needs["at_night"] = at_night & filters.nonzero(drop) & filters.inside_box(drop, rules.box)
+        options.append(F.when(F.col("at_night"), _row("nightlife", coarse[2:])))
+    ready = dated.select(*(column.alias(name) for name, column in needs.items()))
     # Analyses that reject a trip leave a row of NULLs, dropped here to keep the generator in generated code.
-    return dated.select(month, F.inline(F.array(*options))).filter(F.col("analysis").isNotNull())
+    return ready.select("month", F.inline(F.array(*options))).filter(F.col("analysis").isNotNull())
 
 
 def _label(analysis: Column) -> Column:
@@ -204,20 +208,25 @@ def write_published_monthly(spark: SparkSession, monthly: DataFrame, out_dir: st
             if files.exists(spark, old):
                 none.write.mode("overwrite").text(old)
     if len(analyses) > 1:
-        # One scan and one aggregation feed all tables.
-        ensure_checkpoint_dir(spark)
-        monthly = monthly.checkpoint(eager=True)
+        # One scan and one aggregation feed all tables, and each reads its own part of them.
+        staged = run_folder(spark, "monthly-tables")
+        monthly.hint("rebalance", "analysis").write.partitionBy("analysis").parquet(staged)
+        monthly = spark.read.schema(monthly.schema).parquet(staged)
     for name in analyses:
         own = monthly.filter(F.col("analysis") == name).drop("analysis")
         sinks.write_monthly(own, f"{out}/{name}/monthly", sort_by=("location_type", "label"))
 
 
+def _typed(source: DataFrame) -> DataFrame:
+    return trips_from_lines(source) if "line" in source.columns else source
+
+
 def publish_monthly(
     spark: SparkSession,
-    lines: DataFrame,
+    source: DataFrame,
     out_dir: str,
     analyses: Sequence[str] = ANALYSES,
-    year: int = S.DEFAULT_YEAR,
+    rules: S.Rules = _RULES,
 ) -> None:
     """Stage 1 alone: write the monthly tables under ``out_dir/ANALYSIS/monthly``.
 
@@ -225,27 +234,28 @@ def publish_monthly(
     left, and :func:`read_published_monthly` passes over a folder whose write
     did not commit.
     """
-    write_published_monthly(spark, monthly_tables(analysis_rows(trips_from_lines(lines), analyses, year)), out_dir, analyses)
+    write_published_monthly(spark, monthly_tables(analysis_rows(_typed(source), analyses, rules)), out_dir, analyses)
 
 
 def publish(
     spark: SparkSession,
-    lines: DataFrame,
+    source: DataFrame,
     out_dir: str,
     analyses: Sequence[str] = ANALYSES,
-    year: int = S.DEFAULT_YEAR,
+    rules: S.Rules = _RULES,
     k: int = S.TOP_K,
     monthly_format: str = "parquet",
 ) -> DataFrame:
     """Publish monthly tables and rankings for the analyses; returns the ranked rows.
 
+    ``source`` is the raw trip lines or a typed trip table.
     Every analysis owns the folder ``out_dir/ANALYSIS``, with ``monthly/month=M/``
     and ``ranking/part-*.txt``; publishing it again replaces all of that and
     nothing else.  With ``monthly_format='text'`` a text copy of the monthly
     lines is also written under ``monthly_text/``.
     """
     out = out_dir.rstrip("/")
-    publish_monthly(spark, lines, out, analyses, year)
+    publish_monthly(spark, source, out, analyses, rules)
     saved = read_published_monthly(spark, out, analyses)
     if monthly_format == "text":
         for name in analyses:
@@ -258,6 +268,11 @@ def publish(
     return ranked
 
 
+def published_rankings(spark: SparkSession, out_dir: str, k: int = S.TOP_K) -> DataFrame:
+    """The top K of every analysis published under ``out_dir``, from the monthly tables as they stand now."""
+    return rank_totals(totals(read_published_monthly(spark, out_dir)), k)
+
+
 def _write_until_last_month(spark: SparkSession, monthly: DataFrame, path: str) -> None:
     """Write a monthly table but fail in its last month: the months before are left in place, without a _SUCCESS marker."""
     ensure_checkpoint_dir(spark)
@@ -268,16 +283,16 @@ def _write_until_last_month(spark: SparkSession, monthly: DataFrame, path: str)
         rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("month").parquet(path)
 
 
-def publish_after_a_stop(spark: SparkSession, lines: DataFrame, out_dir: str, year: int = S.DEFAULT_YEAR) -> DataFrame:
+def publish_after_a_stop(spark: SparkSession, lines: DataFrame, out_dir: str, rules: S.Rules = _RULES) -> DataFrame:
     """Publish the monthly route counts by a run that breaks off at the last month and a second run; returns the table.
 
     Shows that a restart needs no cleaning up: the months that the first run wrote are replaced.
     """
-    monthly = monthly_tables(analysis_rows(trips_from_lines(lines), ("routes",), year)).drop("analysis")
+    monthly = monthly_tables(analysis_rows(trips_from_lines(lines), ("routes",), rules)).drop("analysis")
     try:
         _write_until_last_month(spark, monthly, f"{out_dir.rstrip('/')}/routes/monthly")
     except Exception as stopped:  # the kind depends on where Spark notices it
         if _STOPPED not in str(stopped):
             raise
-    publish_monthly(spark, lines, out_dir, ("routes",), year)
+    publish_monthly(spark, lines, out_dir, ("routes",), rules)
     return analysis_view(read_published_monthly(spark, out_dir, ("routes",)), "routes")

@@ -8,6 +8,9 @@ exact text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,3 +117,47 @@ def saved_route_max_fares(lines: DataFrame) -> DataFrame:
     """(month, route, max_fare) of a saved route-fares-by-month table, maximised per key."""
     rows = saved_monthly(lines, "expensive_routes")
     return rows.groupBy("month", F.col("label").alias("route")).agg(F.max("max_fare").alias("max_fare"))
+
+
+def _by_analysis(lines: DataFrame) -> DataFrame:
+    """Parsed monthly rows with the analysis that their folder belongs to; other folders are left out."""
+    folders = F.create_map(*(F.lit(x) for name, folder in S.MONTHLY_FOLDERS.items() for x in (folder, name)))
+    return parse_monthly_lines(lines).withColumn("analysis", folders[F.col("folder")]).filter(F.col("analysis").isNotNull())
+
+
+def saved_totals_lines(lines: DataFrame) -> DataFrame:
+    """(folder, line): saved monthly tables rolled up over months, files and runs, as the text of saved totals.
+
+    Counts are summed and fares maximised.  Keys are taken as written, so the
+    totals parse back to the same keys.
+    """
+    keys = ["analysis", "location_type", "label"]
+    rolled = _by_analysis(lines).groupBy(*keys).agg(F.sum("trip_count").alias("trip_count"), F.max("max_fare").alias("max_fare"))
+    folders = F.create_map(*(F.lit(x) for pair in S.TOTALS_FOLDERS.items() for x in pair))
+    value = F.coalesce(F.col("trip_count").cast("string"), sinks.double_text("max_fare"))
+    return rolled.select(folders[F.col("analysis")].alias("folder"), F.concat(F.concat_ws("__", "location_type", "label"), F.lit("\t"), value).alias("line"))
+
+
+def write_saved_totals(lines: DataFrame, path: str) -> None:
+    """Write the totals of saved monthly lines as text, one folder per analysis, in place of earlier ones."""
+    totals = saved_totals_lines(lines).hint("rebalance", "folder")
+    totals.select("folder", F.col("line").alias("value")).write.mode("overwrite").partitionBy("folder").text(path)
+
+
+def compare_saved_months(lines: DataFrame, computed: DataFrame) -> DataFrame:
+    """Every key of the monthly tables that saved lines and newly computed tables do not agree on.
+
+    ``computed`` is (analysis, month, location_type, label, trip_count, max_fare).
+    Both sides become rows of one table and are aggregated once, so neither is
+    joined to the other, and a key that one side lacks shows as null there.
+    """
+    keys, values = ["analysis", "month", "location_type", "label"], ("trip_count", "max_fare")
+    sides = {"saved": _by_analysis(lines), "computed": computed}
+    tagged = [rows.select(*keys, *(F.col(v).alias(f"{side}_{v}") for v in values)) for side, rows in sides.items()]
+    totals = [
+        *(F.sum(f"{side}_trip_count").alias(f"{side}_trip_count") for side in sides),
+        *(F.max(f"{side}_max_fare").alias(f"{side}_max_fare") for side in sides),
+    ]
+    both = tagged[0].unionByName(tagged[1], allowMissingColumns=True).groupBy(*keys).agg(*totals)
+    same = (F.col(f"saved_{v}").eqNullSafe(F.col(f"computed_{v}")) for v in values)
+    return both.filter(~reduce(and_, same))

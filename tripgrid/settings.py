@@ -105,6 +105,22 @@ class Box:
 # New York City and surroundings.
 CITY_BOX = Box(lon_min=-75.0, lon_max=-72.0, lat_min=39.0, lat_max=42.0)
 
+@dataclass(frozen=True)
+class Rules:
+    """What the analyses take from a trip table: the year, the city box, the fares and the hours of the night.
+
+    Fares lie above ``fare_low`` and up to ``fare_high``.  The hours run from the
+    first through the last, over midnight if the first is the larger one.
+    """
+
+    year: int = DEFAULT_YEAR
+    box: Box = CITY_BOX
+    fare_low: float = FARE_LOW
+    fare_high: float = FARE_HIGH
+    first_hour: int = NIGHT_FIRST_HOUR
+    last_hour: int = NIGHT_LAST_HOUR
+
+
 # Folder names of the saved text outputs, per analysis.
 MONTHLY_FOLDERS = {
     "routes": "routes_by_month",

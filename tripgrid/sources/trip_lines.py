@@ -14,11 +14,13 @@ the projections apart and computes every split, trim and cast once per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripgrid import settings as S
 from tripgrid.functions import numbers, text
+from tripgrid.session import ensure_checkpoint_dir
 
 # Eight fields are read; a ninth part holds the unread rest of the line.
 _READ_FIELDS = 8
@@ -31,6 +33,9 @@ _DOUBLE_FIELDS = {
     6: "dropoff_latitude",
 }
 _INT_FIELD = (7, "passenger_count")
+_MARK_BYTES = 3
+# So many splits are broadcast at most (a few MB); beyond that they are joined by a shuffle.
+_BROADCAST_SPLITS = 20_000
 
 
 def _field(parts: Column, index: int) -> Column:
@@ -105,15 +110,81 @@ def trips_from_lines(lines: DataFrame) -> DataFrame:
     return typed_trips(classify_trip_lines(lines), keep=())
 
 
+def _raw_lines(spark: SparkSession, path: str, name: str | None) -> DataFrame:
+    schema = "value string" if name is None else f"value string, `{name}` string"
+    # Only a newline ends a line; by default Spark would also cut at carriage returns.
+    lines = spark.read.schema(schema).option("lineSep", "\n").text(path)
+    file_name = F.col("_metadata.file_path") if name is None else F.coalesce(F.col(name), F.lit(""))
+    return lines.select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_trip_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trip CSV files as (file_name, byte_offset, line).
+    """Raw trip CSV files as (file_name, line), for jobs that only need the trips."""
+    return _raw_lines(spark, path, None).select("file_name", "line")
+
+
+def read_trip_files(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Raw trip CSV files as (file_name, byte_offset, line), with each line's true place in its file.
 
-    ``byte_offset`` is not known to the text reader, so a per-file line id is
-    used in its place; it identifies the line but is not a byte position.
+    ``byte_offset`` is the number of bytes before the line.  Spark reads a file in
+    splits, each in line order, so an offset is the bytes of all earlier splits of
+    the file and of the earlier lines of its own.  Where the splits lie makes no
+    difference.  ``file_name`` is the file's path, or the value V of the column
+    ``name`` for files in folders called ``name=V``.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("byte_offset"),
-        F.col("value").alias("line"),
+    raw = _raw_lines(spark, path, name)
+    sizes = raw.groupBy("path", "split", "size").agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+    file = Window.partitionBy("path")
+    before = F.coalesce(F.sum("bytes").over(file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # The reader drops a byte-order mark at the start of a file, which then is longer than its lines.  The last line
+    # may lack a newline.
+    missing = F.col("size") - F.sum("bytes").over(file)
+    marked = missing.isin(_MARK_BYTES, _MARK_BYTES - 1)
+    ensure_checkpoint_dir(spark)
+    splits = sizes.select("path", "split", before.alias("before"), marked.alias("marked")).checkpoint()
+    if splits.count() <= _BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    rows = _with_place_in_split(raw.select("file_name", "path", "split", "line")).join(splits, ["path", "split"])
+    first = (F.col("before") == 0) & (F.col("place") == 0)
+    return rows.select(
+        "file_name",
+        (F.col("before") + F.col("place") + F.when(F.col("marked") & ~first, _MARK_BYTES).otherwise(0)).alias("byte_offset"),
+        F.when(F.col("marked") & first, F.concat(F.lit("\ufeff"), F.col("line"))).otherwise(F.col("line")).alias("line"),
     )
-    return raw
+
+
+def _with_place_in_split(lines: DataFrame) -> DataFrame:
+    """The lines with ``place``: the bytes before each line in its split.
+
+    A running sum over rows as they are read; in SQL it would take a shuffle of
+    all lines.  It is computed on whole Arrow columns, not row by row.
+    """
+
+    def add_place(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        last, total, start = None, 0, 0
+        for batch in batches:
+            if batch.num_rows:
+                path, split, line = (batch.column(c) for c in ("path", "split", "line"))
+                ends = total + np.cumsum(pc.binary_length(line).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+                begins = np.concatenate(([total], ends[:-1]))
+                new = np.ones(batch.num_rows, bool)
+                for column in (path, split):
+                    same = pc.equal(column.slice(1), column.slice(0, batch.num_rows - 1)).to_numpy(zero_copy_only=False)
+                    new[1:] &= same.astype(bool)
+                new[1:] = ~new[1:]
+                new[0] = last != (path[0].as_py(), split[0].as_py())
+                starts = np.maximum.accumulate(np.where(new, begins, start))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(begins - starts)], [*batch.schema.names, "place"])
+                last, total, start = (path[-1].as_py(), split[-1].as_py()), int(ends[-1]), int(starts[-1])
+
+    return lines.mapInArrow(add_place, T.StructType([*lines.schema.fields, T.StructField("place", T.LongType())]))
