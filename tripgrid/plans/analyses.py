@@ -160,7 +160,7 @@ def monthly_top_nightlife_spots(rides: DataFrame, year: int = S.DEFAULT_YEAR, k:
 # Every year at once ---------------------------------------------------------------
 
 
-def _years(rides: DataFrame) -> DataFrame:
+def dated_in_any_year(rides: DataFrame) -> DataFrame:
     """Rows with a four-digit year prefix, a valid month and no header key, plus year and month."""
     year = calendar.year_of("pickup_datetime")
     kept = rides.filter(year.isNotNull() & filters.valid_month() & filters.not_header())
@@ -169,7 +169,7 @@ def _years(rides: DataFrame) -> DataFrame:
 
 def yearly_top_routes(rides: DataFrame, k: int = S.TOP_K, precision: int = S.ROUTE_PRECISION) -> DataFrame:
     """(year, rank, route, trip_count): the k most travelled routes of every year in the data."""
-    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff")))
+    kept = dated_in_any_year(rides).filter(filters.nonzero(("pickup", "dropoff")))
     keyed = kept.select("year", *P.snapped_route(precision))
     counts = A.count_by(keyed, ["year", *ROUTE])
     totals = counts.select("year", _route(), "trip_count")
@@ -185,7 +185,7 @@ def yearly_top_nightlife_spots(
     last_hour: int = S.NIGHT_LAST_HOUR,
 ) -> DataFrame:
     """(year, rank, location, trip_count): the k busiest night dropoff cells of every year."""
-    kept = _years(rides).filter(
+    kept = dated_in_any_year(rides).filter(
         filters.night_hours(first_hour, last_hour) & filters.nonzero(("dropoff",)) & filters.inside_box(("dropoff",), box)
     )
     keyed = kept.select(
@@ -206,7 +206,7 @@ def yearly_top_expensive_routes(
     high: float = S.FARE_HIGH,
 ) -> DataFrame:
     """(year, rank, route, max_fare): the k routes with the highest single valid fare in every year."""
-    kept = _years(rides).filter(filters.nonzero(("pickup", "dropoff")) & filters.fare_ok(low, high))
+    kept = dated_in_any_year(rides).filter(filters.nonzero(("pickup", "dropoff")) & filters.fare_ok(low, high))
     keyed = kept.select("year", *P.snapped_route(precision), "fare_amount")
     best = A.max_by_key(keyed, ["year", *ROUTE], "fare_amount", "max_fare")
     totals = best.select("year", _route(), "max_fare")
@@ -218,7 +218,7 @@ def yearly_top_locations(
 ) -> DataFrame:
     """(year, location_type, rank, location, trip_count): the k busiest cells per endpoint type in every year."""
     both = ("pickup", "dropoff")
-    kept = _years(rides).filter(filters.nonzero(both) & filters.inside_box(both, box))
+    kept = dated_in_any_year(rides).filter(filters.nonzero(both) & filters.inside_box(both, box))
     ends = F.array(
         *[
             F.struct(
@@ -233,3 +233,26 @@ def yearly_top_locations(
     counts = A.count_by(keyed, ["year", "location_type", *CELL])
     totals = counts.select("year", "location_type", _location(), "trip_count")
     return top_k_per_group(totals, ["year", "location_type"], "trip_count", "location", k)
+
+
+# Sliding windows ------------------------------------------------------------------
+
+
+def top_locations_by_window(
+    rides: DataFrame, year: int = S.DEFAULT_YEAR, k: int = S.TOP_K, days: int = 7, box: S.Box = S.CITY_BOX
+) -> DataFrame:
+    """(first_day, location_type, rank, location, trip_count): the k busiest cells of every run of days within the year.
+
+    Trips are counted once, per day; only these counts go into each window that
+    holds their day.  Trips without a valid day are left out.
+    """
+    keyed = P.endpoint_keys(rides, year, box=box, extra=("pickup_datetime",))
+    day = calendar.clock_day("pickup_datetime").alias("day")
+    daily = A.count_by(keyed.select(day, "location_type", *CELL).filter("day is not null"), ["day", "location_type", *CELL])
+    first = F.greatest(F.date_sub("day", days - 1), F.make_date(F.lit(year), F.lit(1), F.lit(1)))
+    last = F.least(F.col("day"), F.date_sub(F.make_date(F.lit(year), F.lit(12), F.lit(31)), days - 1))
+    windows = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 day")))
+    held = daily.select(F.explode(windows).alias("first_day"), "location_type", *CELL, "trip_count")
+    totals = A.sum_by(held, ["first_day", "location_type", *CELL], "trip_count")
+    labelled = totals.select("first_day", "location_type", _location(), "trip_count")
+    return top_k_per_group(labelled, ["first_day", "location_type"], "trip_count", "location", k)

@@ -20,6 +20,9 @@ from tripgrid.operators.aggregates import word_counts as count_words
 from tripgrid.operators.validation import trip_reject_counts as reject_counts
 from tripgrid.plans import analyses as AN
 from tripgrid.plans import approximate as AP
+from tripgrid.plans import areas as AR
+from tripgrid.plans import corrections as CO
+from tripgrid.plans import history as HI
 from tripgrid.plans import publish as PB
 from tripgrid.plans import saved as SV
 from tripgrid.plans import versioned
@@ -30,6 +33,7 @@ from tripgrid.sources.saved_lines import parse_monthly_lines as parse_monthly
 from tripgrid.sources.saved_lines import parse_totals_lines as parse_totals
 from tripgrid.sources.trip_lines import parse_trip_lines as parse_lines
 from tripgrid.sources.trip_lines import quarantined_trip_lines, trips_from_lines
+from tripgrid.streaming import corrected as SC
 from tripgrid.streaming import incremental as ST
 from tripgrid.streaming import ingest as IN
 
@@ -204,6 +208,11 @@ def yearly_top_locations(spark: SparkSession, d: str) -> DataFrame:
     return AN.yearly_top_locations(_rides(spark, d))
 
 
+def rolling_week_locations(spark: SparkSession, d: str) -> DataFrame:
+    """The five busiest pickup and dropoff cells of every seven days in a row of 2013."""
+    return AN.top_locations_by_window(_rides(spark, d))
+
+
 def monthly_breakdown(spark: SparkSession, d: str) -> DataFrame:
     """Rows per month of the four monthly tables, from one scan of the trips."""
     monthly = PB.monthly_tables(PB.analysis_rows(_rides(spark, d)))
@@ -418,6 +427,29 @@ def roll_up_saved_months_job(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.schema("value string, folder string").text(out).select("folder", F.col("value").alias("line"))
 
 
+def trip_corrections_job(spark: SparkSession, d: str) -> DataFrame:
+    """The trip table after all valid changes, as written; invalid changes go to a quarantine."""
+    out, changes = run_folder(spark, "trip_corrections_job"), TB.read_trip_changes(spark, d)
+    CO.apply_changes(_rides(spark, d), changes).write.mode("overwrite").parquet(f"{out}/trips")
+    changes.filter(~CO.is_valid()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/trips")
+
+
+def area_flows_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the trips of 2013 between any two areas by month, with the median fare."""
+    out = run_folder(spark, "area_flows_job")
+    flows = AR.area_flows(_rides(spark, d), TB.read_areas(spark, d))
+    sinks.write_monthly(flows, out, sort_by=("from_area", "to_area"))
+    return spark.read.schema(flows.schema).parquet(out).select(*flows.columns)
+
+
+def route_history_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the history of all routes, and look up the five busiest of 2013 in it."""
+    out = run_folder(spark, "route_history_job")
+    HI.write_history(HI.route_history(_rides(spark, d)), out)
+    return HI.look_up(spark, out, HI.busiest_routes(spark, out))
+
+
 def trip_csv_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Typed trip table and quarantine from the raw lines; returns the table as written."""
     out = run_folder(spark, "trip_csv_ingest")
@@ -505,3 +537,12 @@ def stream_trip_ingest(spark: SparkSession, d: str) -> DataFrame:
     q = IN.start_trip_ingest(spark, folder, f"{out}/trips", f"{out}/quarantine", f"{out}/_checkpoint", file_glob=glob)
     ST.run_to_end(q)
     return IN.read_ingested_trips(spark, f"{out}/trips")
+
+
+def stream_corrected_rankings(spark: SparkSession, d: str) -> DataFrame:
+    """All rankings kept current from arriving files of withdrawn, corrected and late trips."""
+    out = run_folder(spark, "stream_corrected_rankings")
+    folder, glob = files.stream_location(spark, TB.table_path(d, "trip_changes"))
+    changes = SC.read_change_stream(spark, folder, file_glob=glob)
+    ST.run_to_end(SC.start_corrected_rankings(_rides(spark, d), changes, out, f"{out}/_checkpoint"))
+    return SC.read_corrected_rankings(spark, out)

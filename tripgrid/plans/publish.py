@@ -54,8 +54,10 @@ def _row(analysis: str, coords: Sequence[str], location_type: str | None = None,
     )
 
 
-def analysis_rows(trips: DataFrame, analyses: Sequence[str] = ANALYSES, rules: S.Rules = _RULES) -> DataFrame:
-    """(analysis, month, location_type, c1..c4, wide, fare): one row per trip and accepting analysis.
+def analysis_rows(
+    trips: DataFrame, analyses: Sequence[str] = ANALYSES, rules: S.Rules = _RULES, extra: Sequence[str] = ()
+) -> DataFrame:
+    """(extra..., month, analysis, location_type, c1..c4, wide, fare): one row per trip and accepting analysis.
 
     Routes use c1..c4 at 5 decimals; cells use c1, c2 at 4 decimals (held in
     the same decimal type, which represents them exactly).
@@ -88,9 +90,9 @@ def analysis_rows(trips: DataFrame, analyses: Sequence[str] = ANALYSES, rules: S
         at_night = filters.night_hours(rules.first_hour, rules.last_hour)
         needs["at_night"] = at_night & filters.nonzero(drop) & filters.inside_box(drop, rules.box)
         options.append(F.when(F.col("at_night"), _row("nightlife", coarse[2:])))
-    ready = dated.select(*(column.alias(name) for name, column in needs.items()))
+    ready = dated.select(*extra, *(column.alias(name) for name, column in needs.items()))
     # Analyses that reject a trip leave a row of NULLs, dropped here to keep the generator in generated code.
-    return ready.select("month", F.inline(F.array(*options))).filter(F.col("analysis").isNotNull())
+    return ready.select(*extra, "month", F.inline(F.array(*options))).filter(F.col("analysis").isNotNull())
 
 
 def _label(analysis: Column) -> Column:
@@ -99,6 +101,12 @@ def _label(analysis: Column) -> Column:
     return F.when(analysis.isin("routes", "expensive_routes"), route).otherwise(cell)
 
 
+def labelled_rows(trips: DataFrame, rules: S.Rules = _RULES) -> DataFrame:
+    """(key, analysis, location_type, label, fare): what every trip counts for; fare is NULL where trips are counted."""
+    rows = analysis_rows(trips, rules=rules, extra=("key",))
+    return rows.select("key", "analysis", "location_type", _label(F.col("analysis")).alias("label"), "fare")
+
+
 def monthly_tables(rows: DataFrame) -> DataFrame:
     """(analysis, month, location_type, label, trip_count, max_fare) from analysis rows.
 

@@ -36,6 +36,16 @@ TRIP_SCHEMA = T.StructType(
     ]
 )
 
+# Changes to a trip table: new values for a trip, or its withdrawal.
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        T.StructField("action", T.StringType()),
+        *TRIP_SCHEMA.fields,
+    ]
+)
+
 # Raw text lines of the trip export, one row per line.
 TRIP_LINE_SCHEMA = T.StructType(
     [

@@ -30,6 +30,16 @@ def read_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_typed(spark, tables_dir, "rides", S.TRIP_SCHEMA)
 
 
+def read_trip_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Withdrawn, corrected and late trips."""
+    return read_typed(spark, tables_dir, "trip_changes", S.CHANGE_SCHEMA)
+
+
+def read_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named areas of the city with their boundaries."""
+    return read_typed(spark, tables_dir, "areas", "area_id bigint, name string, boundary array<struct<lon: double, lat: double>>")
+
+
 def read_ride_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trip CSV lines: (file_name, byte_offset, line)."""
     return read_typed(spark, tables_dir, "ride_lines", S.TRIP_LINE_SCHEMA)
