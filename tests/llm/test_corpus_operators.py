@@ -223,18 +223,38 @@ def test_fingerprints(docs, empty):
         if len(t) > 300 and t != following:
             alike = PASSAGE in t and PASSAGE in following  # all but a few words
             assert row.near_edited > 0.3 and (row.near_next > 0.85 if alike else row.near_next < 0.3)
-    a, b, ab, ba = multiset_hash.fingerprints(["one two\n", "three", "one two\nthree", "three\none two"])
-    assert (a + b == ab).all() and (ab == ba).all() and (ab - b == a).all()
     assert multiset_hash.compare_with_neighbours(empty).count() == 0
 
 
 def test_one_more_word_in_a_long_paragraph_keeps_the_likeness():
     words = _prose(200).split()
     texts = [" ".join(words), *(" ".join([*words[:at], "more", *words[at:]]) for at in (0, 3, 101, 200))]
-    own, *longer = multiset_hash.fingerprints(texts)
+    own, *longer = multiset_hash.sketches(texts)
     assert all(multiset_hash.likeness(own, other) > 0.85 for other in longer)
 
 
+def test_a_stored_fingerprint_takes_in_and_gives_up_paragraphs(docs, empty):
+    stored = {r.doc_id: r for r in multiset_hash.fingerprint_documents(docs).collect()}
+    text = dict(_texts())[9]
+    assert stored[9].fingerprint == multiset_hash.fingerprint(text)
+    longer = multiset_hash.with_paragraph(multiset_hash.with_paragraph(stored[9].fingerprint, "new"), "é last")
+    assert longer == multiset_hash.fingerprint(f"new\n{text}\né last") == multiset_hash.fingerprint(f"é last\nnew\n{text}")
+    assert multiset_hash.without_paragraph(longer, "new") == multiset_hash.fingerprint(f"{text}\né last") != stored[9].fingerprint
+    assert multiset_hash.fingerprint_documents(empty).count() == 0
+
+
+def test_likeness_is_the_share_of_common_runs():
+    def runs(text: str) -> Counter:
+        return Counter(tuple(p.split()[i : i + 4]) for p in text.split("\n") for i in range(len(p.split()) - 3))
+
+    # Made up: texts in which one line comes up to 90 times, and parts of a common text.
+    line, text = _prose(12), _prose(400)
+    pairs = [(f"{text}\n" + f"{line}\n" * n, f"{_prose(n * 5)}\n{text[: len(text) // k]}\n" + f"{line}\n" * (n // k)) for n in (1, 30, 90) for k in (1, 2, 5)]
+    for a, b in pairs:
+        expected = 2 * (runs(a) & runs(b)).total() / (runs(a).total() + runs(b).total())
+        assert abs(multiset_hash.likeness(*multiset_hash.sketches([a, b])) - expected) < 0.15
+
+
 def test_shards(docs, scratch, spark):
     names = [f"s{i}" for i in range(10)]
     table, fewer = shard_table.fill_table(names), shard_table.fill_table(names[:-1])

@@ -1,15 +1,16 @@
 """Order-independent document fingerprints that can be updated and compared.
 
-Every paragraph hashes to a wide vector and a document's fingerprint is the sum
-of its paragraphs' vectors modulo 2**16.  The order of paragraphs therefore
-does not matter, and adding or removing a paragraph adds or subtracts its
-vector without reading the rest.
-
-A paragraph's vector is itself a sum of vectors of +1 and -1 entries: one for
-each run of four words in it, at whichever word it starts (for each word of a
-short paragraph), and one for the paragraph as a whole.  The squared distance of two fingerprints then
-estimates how many runs the documents do not share, which gives a likeness
-between 0 and 1.
+Every paragraph hashes to a wide vector, and a document's fingerprint is the sum
+of its paragraphs' vectors modulo 2**16.  The order of paragraphs therefore does
+not matter, and a stored fingerprint takes in or gives up a paragraph without
+the rest of the text: see :func:`with_paragraph` and :func:`without_paragraph`.
+
+Such sums are equal or not, but say nothing of how alike two documents are.  A
+sketch beside them does: the sum of vectors of +1 and -1 entries, one for each
+run of four words.  The squared distance of two sketches estimates how many runs
+the documents do not share.  A run that comes again in its document counts as a
+run of its own, the second, third and so on, or one line that is repeated often
+would outweigh all the rest.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from tripgrid.llm.frames import as_batch, keep, on_batches, row_tuples, texts
 
 LANES = 512
 RUN_WORDS = 4
-SHORT_WORDS = 16
 _GROUP_CHARS = 500_000
 _NEIGHBOURS = pa.schema(
     [
@@ -46,17 +46,17 @@ _NEIGHBOURS = pa.schema(
 _RESULT = _NEIGHBOURS.names[2:-1]
 
 
-def _runs(text: str) -> list[int]:
-    """Hashes of a text's paragraphs and of the word runs in each."""
+def _runs(text: str) -> np.ndarray:
+    """Hashes of the word runs in each of a text's paragraphs; of a paragraph with fewer words, all of them are one run."""
     out = []
     for paragraph in text.split("\n"):
-        if words := paragraph.split():
-            out.append(xxhash.xxh3_64_intdigest(paragraph, 1))
-            run = RUN_WORDS if len(words) > SHORT_WORDS else 1
-            out += [xxhash.xxh3_64_intdigest(" ".join(words[i : i + run])) for i in range(len(words) - run + 1)]
-        elif paragraph:
-            out.append(xxhash.xxh3_64_intdigest(paragraph, 1))
-    return out
+        words = paragraph.split()
+        out += [xxhash.xxh3_64_intdigest(" ".join(words[i : i + RUN_WORDS])) for i in range(max(len(words) - RUN_WORDS + 1, min(len(words), 1)))]
+    hashes = np.array(out, np.uint64)
+    order = np.argsort(hashes, kind="stable")
+    ranked, places = hashes[order], np.arange(len(hashes))
+    first = np.maximum.accumulate(np.where(np.concatenate(([True], ranked[1:] != ranked[:-1]))[: len(ranked)], places, 0))
+    return ranked + (places - first).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def _signs(hashes: np.ndarray) -> np.ndarray:
@@ -68,31 +68,66 @@ def _signs(hashes: np.ndarray) -> np.ndarray:
     return np.unpackbits((z ^ (z >> np.uint64(31))).view(np.uint8), axis=1)
 
 
-def fingerprints(documents: Sequence[str]) -> np.ndarray:
-    """One row of ``LANES`` unsigned 16-bit sums per document; the empty document is all zero."""
+def sketches(documents: Sequence[str]) -> np.ndarray:
+    """One row of ``LANES`` signed 16-bit sums per document, to be compared by :func:`likeness`."""
     runs = [_runs(text) for text in documents]
     out = np.zeros((len(runs), LANES), np.uint16)
-    for row, own in enumerate(runs):
-        hashes = np.array(own, np.uint64)
+    for row, hashes in enumerate(runs):
         for at in range(0, len(hashes), 255):  # as many as one byte can count
             part = hashes[at : at + 255]
             ones = _signs(part).sum(axis=0, dtype=np.uint8).astype(np.int64)
             out[row] += (2 * ones - len(part)).astype(np.uint16)
-    return out
+    return out.view(np.int16)
+
+
+def _paragraph_vector(paragraph: str) -> np.ndarray:
+    return np.frombuffer(hashlib.shake_128(paragraph.encode()).digest(2 * LANES), "<u2")
+
+
+def fingerprint(text: str) -> bytes:
+    """The sum of the vectors of a text's paragraphs, ``LANES`` little-endian unsigned 16-bit numbers; zero for an empty text."""
+    total = np.zeros(LANES, "<u2")
+    for paragraph in text.split("\n") if text else ():
+        total += _paragraph_vector(paragraph)
+    return total.tobytes()
+
+
+def with_paragraph(stored: bytes, paragraph: str) -> bytes:
+    """The fingerprint of a document after a paragraph was added anywhere in it."""
+    return (np.frombuffer(stored, "<u2") + _paragraph_vector(paragraph)).tobytes()
+
+
+def without_paragraph(stored: bytes, paragraph: str) -> bytes:
+    """The fingerprint of a document after one of its paragraphs was removed."""
+    return (np.frombuffer(stored, "<u2") - _paragraph_vector(paragraph)).tobytes()
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated share of word runs that fingerprints have in common, row by row; 1 for equal ones."""
+    """Estimated share of word runs that documents have in common, from their sketches row by row; 1 for equal ones."""
 
     def squares(x: np.ndarray) -> np.ndarray:
-        return (x.view(np.int16).astype(np.float64) ** 2).sum(axis=-1)
+        return (x.astype(np.float64) ** 2).sum(axis=-1)
 
     total = squares(a) + squares(b)
     return np.where(total > 0, np.clip(1 - squares(a - b) / np.maximum(total, 1), 0, 1), 1.0)
 
 
-def _text_form(vectors: np.ndarray) -> list[str]:
-    return [hashlib.blake2b(v.astype("<u2").tobytes(), digest_size=16).hexdigest() for v in vectors]
+def _short_form(text: str) -> str:
+    return hashlib.blake2b(fingerprint(text), digest_size=16).hexdigest()
+
+
+_FINGERPRINT = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.binary()), ("sketch", pa.binary())])
+
+
+def fingerprint_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, fingerprint, sketch), one row per document, to be stored, updated and compared; a null text counts as empty."""
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in row_tuples(batch):
+                yield as_batch(_FINGERPRINT, [(doc_id, fingerprint(text), sketches([text])[0].astype("<i2").tobytes())])
+
+    return on_batches(texts(docs), step, _FINGERPRINT)
 
 
 def edited_text(text: str, following: str) -> str:
@@ -104,12 +139,12 @@ def edited_text(text: str, following: str) -> str:
 def _compare(rows: list[tuple[int, int, int | None, str, str]]) -> Iterator[tuple]:
     """Result rows for successive documents as (part, row, doc_id, text, following text)."""
     edited = [edited_text(text, following) for *_, text, following in rows]
-    chain, changed = fingerprints([rows[0][3], *(r[4] for r in rows)]), fingerprints(edited)
+    chain, changed = sketches([rows[0][3], *(r[4] for r in rows)]), sketches(edited)
     own, after = chain[:-1], chain[1:]
-    sha = [hashlib.sha256(x.encode()).hexdigest() for x in edited]
-    facts = zip(rows, sha, _text_form(own), _text_form(changed), likeness(own, changed).tolist(), likeness(own, after).tolist(), strict=True)
-    for (part, row, doc_id, text, _), *values in facts:
-        yield part, row, doc_id, len(text), *values, None
+    near = zip(likeness(own, changed).tolist(), likeness(own, after).tolist(), strict=True)
+    for (part, row, doc_id, text, _), other, (near_edited, near_next) in zip(rows, edited, near, strict=True):
+        sha = hashlib.sha256(other.encode()).hexdigest()
+        yield part, row, doc_id, len(text), sha, _short_form(text), _short_form(other), near_edited, near_next, None
 
 
 def compare_with_neighbours(docs: DataFrame) -> DataFrame:
@@ -117,6 +152,7 @@ def compare_with_neighbours(docs: DataFrame) -> DataFrame:
 
     The next document follows in descending doc_id (equal ids: by text; null
     ids last) and the first follows the last.  A null text counts as empty.
+    Fingerprints are given in a short form, a digest of the sum.
     Documents are sorted by range, so a task sees each with its successor; only
     the last row of a range waits for the first of the next one, and these
     pairs, two per range, are compared afterwards.

@@ -127,8 +127,10 @@ def pack(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 bins = evolve(lengths, [_bins(e) for e in elites if e], capacity, district * ISLANDS + number)
                 yield as_batch(_ISLANDS, [(district, number, lengths, _numbered(bins, len(lengths)), len(bins))])
 
+    # A fixed number: the rows are few and small but slow, so Spark would put them all in one task.
+    tasks = min(count * ISLANDS, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     for turn in range(EPOCHS):
-        evolved = keep(on_batches(islands.repartition("district", "island"), epoch, _ISLANDS))
+        evolved = keep(on_batches(islands.repartition(tasks, "district", "island"), epoch, _ISLANDS))
         if turn < EPOCHS - 1:
             neighbour = evolved.select("district", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.col("elite").alias("migrant"))
             islands = evolved.drop("bins").join(neighbour, ["district", "island"])

@@ -6,6 +6,7 @@ import functools
 import os
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 from tripgrid.llm.pieces import PieceCache
 
@@ -13,6 +14,17 @@ END_ID = 0
 ID_BYTES = 4
 
 
+def _byte_letters() -> str:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Printable bytes of Latin-1 stand for themselves; the others take the code
+    points from 256 on, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = count(256)
+    return "".join(chr(byte if byte in printable else next(others)) for byte in range(256))
+
+
 @functools.cache
 def text_encoder(tokenizer_file: str) -> PieceCache:
     """An encoder for a byte-level BPE file of the ``tokenizers`` library, kept for the life of the worker.
@@ -22,11 +34,12 @@ def text_encoder(tokenizer_file: str) -> PieceCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    tokenize, letters = Tokenizer.from_file(tokenizer_file).model.tokenize, dict(enumerate(_byte_letters()))
 
     def encode(pieces: list[str]) -> Iterator[bytes]:
-        return (array("I", coded.ids).tobytes() for coded in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+        # The model alone codes a piece; what the whole tokenizer adds around it is not needed.
+        spelled = (piece.encode().decode("latin-1").translate(letters) for piece in pieces)
+        return (array("I", [token.id for token in tokenize(text)]).tobytes() for text in spelled)
 
     return PieceCache(encode)
 
