@@ -22,6 +22,7 @@ from tripgrid.plans import analyses as AN
 from tripgrid.plans import approximate as AP
 from tripgrid.plans import areas as AR
 from tripgrid.plans import corrections as CO
+from tripgrid.plans import districts as DI
 from tripgrid.plans import history as HI
 from tripgrid.plans import publish as PB
 from tripgrid.plans import saved as SV
@@ -443,6 +444,11 @@ def area_flows_job(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.schema(flows.schema).parquet(out).select(*flows.columns)
 
 
+def nightlife_districts_job(spark: SparkSession, d: str) -> DataFrame:
+    """The nightlife districts of 2013, which no grid line splits."""
+    return DI.nightlife_districts(_rides(spark, d))
+
+
 def route_history_job(spark: SparkSession, d: str) -> DataFrame:
     """Publish the history of all routes, and look up the five busiest of 2013 in it."""
     out = run_folder(spark, "route_history_job")
