@@ -138,7 +138,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     spread = F.when(F.col("doc_id").isNull(), F.col("place")).otherwise(0)
     described = _described(pages.withColumn("good", F.lit(None).cast("boolean")), vocabulary).withColumn("spread", spread)
     unlabelled = described.join(known.select("doc_id", F.lit(0).cast("bigint").alias("spread")), ["doc_id", "spread"], "left_anti")
-    return _co_train(vocabulary, rows, keep(unlabelled.select("place", "words", "page")))
+    model = _co_train(vocabulary, rows, keep(unlabelled.select("place", "words", "page")))
+    del rows
+    pa.default_memory_pool().release_unused()  # else the driver keeps the room of the examples
+    return model
 
 
 def _described(examples: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
@@ -178,8 +181,8 @@ def _matrices(rows: pa.Table | pa.RecordBatch, vocabulary: int) -> tuple[np.ndar
     """Both views of described documents, one row each; the last column of the words is 1."""
     words = np.zeros((rows.num_rows, vocabulary + 1), np.float32)
     words[:, -1] = 1
-    for row, at in enumerate(rows["words"].to_pylist()):
-        words[row, at] = 1
+    lengths = pc.list_value_length(rows["words"]).to_numpy()
+    words[np.repeat(np.arange(rows.num_rows), lengths), pc.list_flatten(rows["words"]).to_numpy()] = 1
     return words, pc.list_flatten(rows["page"]).to_numpy().reshape(-1, _VIEWS)
 
 
