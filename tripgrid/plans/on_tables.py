@@ -19,13 +19,16 @@ from tripgrid.operators import projections as P
 from tripgrid.operators.aggregates import word_counts as count_words
 from tripgrid.operators.validation import trip_reject_counts as reject_counts
 from tripgrid.plans import analyses as AN
+from tripgrid.plans import anonymous as AY
 from tripgrid.plans import approximate as AP
 from tripgrid.plans import areas as AR
 from tripgrid.plans import corrections as CO
 from tripgrid.plans import districts as DI
+from tripgrid.plans import fares as FA
 from tripgrid.plans import history as HI
 from tripgrid.plans import publish as PB
 from tripgrid.plans import saved as SV
+from tripgrid.plans import shared_rides as SR
 from tripgrid.plans import versioned
 from tripgrid.session import ensure_checkpoint_dir, run_folder
 from tripgrid.sources import files, sinks
@@ -456,6 +459,25 @@ def route_history_job(spark: SparkSession, d: str) -> DataFrame:
     return HI.look_up(spark, out, HI.busiest_routes(spark, out))
 
 
+def anonymous_routes_job(spark: SparkSession, d: str) -> DataFrame:
+    """Publish the routes of 2013, coarsened until at least ten trips share each."""
+    out = run_folder(spark, "anonymous_routes_job")
+    AY.anonymous_routes(_rides(spark, d)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def shared_rides_job(spark: SparkSession, d: str) -> DataFrame:
+    """The trips that could have shared a cab, with the number of possible partners."""
+    return SR.possible_partners(_rides(spark, d))
+
+
+def fare_prediction_job(spark: SparkSession, d: str) -> DataFrame:
+    """Learn fares from the trips of 2009 to 2014, and predict those of 2015 with the saved model."""
+    out = run_folder(spark, "fare_prediction_job")
+    FA.learn_fares(FA.priced_trips(_rides(spark, d), range(2009, 2015)), out)
+    return FA.predict_fares(FA.priced_trips(_rides(spark, d), [2015]), out)
+
+
 def trip_csv_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Typed trip table and quarantine from the raw lines; returns the table as written."""
     out = run_folder(spark, "trip_csv_ingest")
