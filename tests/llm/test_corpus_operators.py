@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tripgrid.llm import byte_bpe, corpus_queries, exact_dedup, line_dedup, multiset_hash, packing, pieces, quality, shard_table, simhash_dedup, suffix_dedup, token_files
+from tripgrid.llm import byte_bpe, corpus_queries, exact_dedup, line_dedup, multiset_hash, packing, pieces, quality, range_coder, shard_table, simhash_dedup, suffix_dedup, token_files
 from tripgrid.llm.components import connected_components
 from tripgrid.llm.range_coder import decode_ids, encode_ids
 
@@ -152,6 +152,22 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_windows_equal_a_plain_search(spark):
+    # Made up: documents of few different lines, so that passages repeat within and across them, overlaps included.
+    chance = random.Random(11)
+    rows = [(i, "\n".join(chance.choices(["a", "b", "", "c c"], [5, 2, 1, 1], k=chance.randint(0, 14)))) for i in range(60)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        lines, gone = text.split("\n"), set()
+        for i in range(len(lines) - 2):
+            window = tuple(lines[i : i + 3])
+            gone |= {i, i + 1, i + 2} if window in seen else set()
+            seen.add(window)
+        expected[doc_id] = (len(lines), len(gone), "\n".join(line for i, line in enumerate(lines) if i not in gone))
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == expected and len(found) == len(rows)
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(docs, empty, tokenizers):
     import tiktoken
 
@@ -194,6 +210,22 @@ def test_range_coder_round_trip_and_checksum():
         decode_ids(bytes(damaged))
 
 
+def test_mixed_orders_need_fewer_bits_than_any_single_one(monkeypatch):
+    # Made up: ids that follow a pair, ids that follow a single id, and rare ones.
+    chance, ids = random.Random(5), [1, 2]
+    while len(ids) < 20_000:
+        kind = chance.random()
+        ids.append((ids[-1] * 7 + ids[-2] * 3) % 97 if kind < 0.4 else ids[-1] * 5 % 97 if kind < 0.7 else chance.randrange(97))
+    ids = np.array(ids, np.uint32)
+    sizes = {}
+    for orders in ((), (1,), (2,), (2, 1)):
+        monkeypatch.setattr(range_coder, "_MIXED_ORDERS", orders)
+        coded = encode_ids(ids)
+        assert (decode_ids(coded) == ids).all()
+        sizes[orders] = len(coded)
+    assert sizes.pop((2, 1)) < min(sizes.values())
+
+
 def test_packing(docs, empty, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path).collect()

@@ -3,8 +3,9 @@
 A block's ids are coded one after the other with probabilities learnt from the
 ids before them in the same block.  Three predictions are mixed: order 2 and
 order 1 each name the id that last followed the same two ids or the same id,
-and order 0 counts how often each id occurred, digit by digit.  A range coder
-turns the mixed probabilities into bits.
+and order 0 counts how often each digit followed those before it in an id.  For
+every digit their probabilities are added up, weighted by how often each order
+was right so far, and a range coder turns the sum into bits.
 
 Every block starts with an empty model and has its own checksum, so blocks can
 be read and checked one by one.  That also lets numpy code many blocks in step,
@@ -24,8 +25,13 @@ _U = np.uint64
 _WORD, _LOW_WORD = _U(32), _U(0xFFFFFFFF)
 _LEAST_RANGE = _U(1 << 24)
 _HEAD = struct.Struct("<4sII")
-_MAGIC = b"TGR1"
+_MAGIC = b"TGR2"
 _CONTEXTS = 1 << 10
+_GUESSING_ORDERS = (2, 1)
+# Those of the guessing orders that have a weight; order 0 always has one.
+_MIXED_ORDERS = _GUESSING_ORDERS
+# Sums of counts stay exact in single precision.
+_MOST_WEIGHT = np.float32(1 << 20)
 
 
 class _Coder:
@@ -85,7 +91,8 @@ class _Model:
 
     def __init__(self, lanes: int, digits: int):
         self.digits = digits
-        self.follows = [np.zeros(lanes * _CONTEXTS, np.uint32) for _ in range(2)]
+        self.follows = [np.zeros(lanes * _CONTEXTS, np.uint32) for _ in _GUESSING_ORDERS]
+        # How often order 2, order 1 and only order 0 were right, without and with both guesses alike.
         self.hits = np.tile(np.array([1, 1, 8], np.float32), (lanes * 2, 1))
         # The digits after the third share the counts of the two before them, to save memory.
         self.contexts = [16 ** min(d, 2) for d in range(digits)]
@@ -95,32 +102,47 @@ class _Model:
     def code(self, coder: _Coder, lanes: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
         """Code the next id of each lane; returns the ids."""
         before, last = self.before[: len(lanes)], self.last[: len(lanes)]
-        mixed = last * np.uint32(40503)
-        first_at = lanes * _CONTEXTS + (mixed >> np.uint32(4)) % np.uint32(_CONTEXTS)
-        second_at = lanes * _CONTEXTS + (mixed ^ before * np.uint32(30011)) % np.uint32(_CONTEXTS)
-        first, second = self.follows[0].take(first_at), self.follows[1].take(second_at)
-        row = 2 * lanes + (first == second)
-        which = None if ids is None else np.where(ids == second, 0, np.where(ids == first, 1, 2))
-        which = coder.code_symbol(lanes, np.ascontiguousarray(self.hits.take(row, axis=0).T), which)
-        self.hits.reshape(-1)[3 * row + which] += 6
-        out = np.where(which == 0, second, first) if ids is None else ids
-        missed = np.flatnonzero(which == 2)
-        if len(missed):
-            out[missed] = self._order_0(coder, lanes[missed], None if ids is None else ids[missed])
-        self.follows[0][first_at] = out
-        self.follows[1][second_at] = out
+        key = last * np.uint32(40503)
+        places = [lanes * _CONTEXTS + k % np.uint32(_CONTEXTS) for k in (key ^ before * np.uint32(30011), key >> np.uint32(4))]
+        guesses = [follows.take(at) for follows, at in zip(self.follows, places, strict=True)]
+        row = 2 * lanes + (guesses[0] == guesses[1])
+        out, digits = self._mixed(coder, lanes, guesses, self.hits.take(row, axis=0), ids)
+
+        right = np.where(out == guesses[0], 0, np.where(out == guesses[1], 1, 2))
+        self.hits.reshape(-1)[3 * row + right] += 6
+        missed = np.flatnonzero(right == 2)
+        for counts, at in zip(self.counts, digits, strict=True):
+            counts.reshape(-1)[at[missed]] += 8
+        for follows, at in zip(self.follows, places, strict=True):
+            follows[at] = out
         before[:], last[:] = last, out
         return out
 
-    def _order_0(self, coder: _Coder, lanes: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        done = np.zeros(len(lanes), np.intp)
-        for d, (contexts, counts) in enumerate(zip(self.contexts, self.counts, strict=True)):
-            digit = None if ids is None else (ids >> np.uint32(_DIGIT_BITS * (self.digits - 1 - d)) & np.uint32(15)).astype(np.intp)
-            row = lanes * contexts + (done & (contexts - 1))
-            digit = coder.code_symbol(lanes, np.ascontiguousarray(counts.take(row, axis=0).T), digit)
-            counts.reshape(-1)[16 * row + digit] += 8
-            done = done << _DIGIT_BITS | digit
-        return done
+    def _mixed(self, coder: _Coder, lanes: np.ndarray, guesses: list, hits: np.ndarray, ids: np.ndarray | None) -> tuple[np.ndarray, list]:
+        """Code ids digit by digit with the mixed probabilities; returns them and the places of their digits' counts.
+
+        An order's weight is its share of the hits.  After each digit it is
+        multiplied by the probability that the order gave to that digit, so an order
+        that was wrong about an id has no say in the rest of it.
+        """
+        columns, out, places = np.arange(len(lanes)), np.zeros(len(lanes), np.uint32), []
+        # Weights in relation to that of order 0, which allows every digit.
+        weights = [hits[:, i] / hits[:, 2] * np.float32(order in _MIXED_ORDERS) for i, order in enumerate(_GUESSING_ORDERS)]
+        for d, (contexts, table) in enumerate(zip(self.contexts, self.counts, strict=True)):
+            shift = np.uint32(_DIGIT_BITS * (self.digits - 1 - d))
+            row = lanes * contexts + (out & np.uint32(contexts - 1))
+            counts = np.ascontiguousarray(table.take(row, axis=0).T)
+            total = np.add.reduce(counts, axis=0)
+            guessed = [(guess >> shift & np.uint32(15)).astype(np.intp) for guess in guesses]
+            for digit, weight in zip(guessed, weights, strict=True):
+                # Whole numbers, so that sums are exact and reading repeats what writing did.
+                counts.reshape(-1)[digit * len(lanes) + columns] += np.floor(np.minimum(weight * total, _MOST_WEIGHT))
+            digit = coder.code_symbol(lanes, counts, None if ids is None else (ids >> shift & np.uint32(15)).astype(np.intp))
+            places.append(16 * row + digit)
+            rarity = total / table.take(places[-1])
+            weights = [weight * rarity * (own == digit) for weight, own in zip(weights, guessed, strict=True)]
+            out = out << np.uint32(_DIGIT_BITS) | digit.astype(np.uint32)
+        return out, places
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
