@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
@@ -27,10 +28,25 @@ def ship(spark: SparkSession) -> None:
     setattr(context, _SHIPPED, True)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; idle Python workers stay alive and would keep it from the others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library of most Linux systems has it
+    if trim is not None:
+        trim(0)
+
+
 def on_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
     """Run ``step`` over the Arrow batches of every partition; it yields batches of ``schema``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from step(batches)
+        finally:
+            give_back_memory()
+
     ship(df.sparkSession)
-    return df.mapInArrow(step, from_arrow_schema(schema))
+    return df.mapInArrow(run, from_arrow_schema(schema))
 
 
 def as_batch(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
