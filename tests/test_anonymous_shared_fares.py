@@ -94,6 +94,18 @@ def test_repeated_and_far_away_trips(spark):
         assert job(table.limit(0)).count() == 0
 
 
+def test_both_sides_of_the_partner_search_are_shuffled_once(spark, medium):
+    known = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = shared_rides.possible_partners(read_rides(spark, medium))
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", known)
+    assert plan.count("ReusedExchange") == 1 and "ExistingRDD" not in plan
+
+
 def test_predictions_beat_the_median(spark, medium):
     own, known = defaultdict(list), []
     for trip in read_rides(spark, medium).collect():

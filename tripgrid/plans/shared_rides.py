@@ -1,8 +1,10 @@
 """Trips that could have shared a cab: begun and ended close by at nearly the same time.
 
-Trips are joined by cells of pickup time and place.  A trip looks for partners
-in its own cell only; as a partner it is entered in every cell within its reach.
-Cells are wider than the reach, so that is at most two per axis.
+Trips are joined by cells of pickup time and place.  Each is entered in every
+cell within half its reach, so two trips in reach of each other meet in the cell
+that holds the point halfway between them, and only that cell counts them.
+Cells are several times wider than that, so a trip is in two or three on average.  Both
+sides of the join are the same rows, which Spark shuffles once.
 
 Matches are counted while they are joined.  Only those with a key that has
 several different rows are kept as pairs of keys until the end, because such a
@@ -11,14 +13,13 @@ key may match twice but counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripgrid import settings as S
 from tripgrid.functions import calendar, grid
 from tripgrid.operators import filters
 from tripgrid.plans.analyses import dated_in_any_year
-from tripgrid.session import ensure_checkpoint_dir
 
 DECIMALS = 6
 REACH_SECONDS = 600
@@ -26,8 +27,6 @@ REACH_SECONDS = 600
 REACH_UNITS = 2_000
 
 _COORDINATES = [c for end in S.ENDS.values() for c in end]
-_UNITS = [f"{c}_units" for c in _COORDINATES]
-_CELL = ("at_time", "at_lon", "at_lat")
 
 
 def _seconds(clock: Column) -> Column:
@@ -37,16 +36,23 @@ def _seconds(clock: Column) -> Column:
 
 def _close(coordinate: str, units: int) -> Column:
     """Whether both sides' coordinates, rounded, lie within reach in exact decimals."""
-    one, other = F.col(f"a.{coordinate}"), F.col(f"b.{coordinate}")
-    near = F.abs(F.col(f"a.{coordinate}_units") - F.col(f"b.{coordinate}_units")) <= units
+    near = F.abs(F.col(f"a.{coordinate}") - F.col(f"b.{coordinate}")) <= units
     # Units are null beyond the grid's range; from 1e32 on neighbouring doubles are far apart.
+    one, other = F.col(f"a.wide.{coordinate}"), F.col(f"b.wide.{coordinate}")
     one_wide, other_wide = (c.try_cast(f"decimal(38,{DECIMALS})") for c in (one, other))
     return F.coalesce(near, F.abs(one_wide - other_wide) <= F.lit(units).cast("decimal(10,0)") / 10**DECIMALS, one == other)
 
 
-def _cells(value: Column, reach: float, width: float) -> Column:
-    """The cells within reach of a value; the middle one matters only where doubles are further apart than cells."""
-    return F.array_distinct(F.array(*(F.floor((value + step) / width) for step in (-reach, 0, reach))))
+def _position(axis: str, side: str = "") -> Column:
+    """Where a trip lies on an axis, as a double."""
+    known = F.col(f"{side}{axis}").cast("double")
+    return known if axis == "time" else F.coalesce(known, F.col(f"{side}wide.{axis}") * 10**DECIMALS)
+
+
+def _cells(position: Column, reach: int, width: int) -> Column:
+    """The cells within half the reach of a position, and a little more where doubles are far apart."""
+    half = F.lit(reach / 2) + F.abs(position) * 3.4e-16
+    return F.array_distinct(F.array(*(F.floor(at / width) for at in (position - half, position, position + half))))
 
 
 def possible_partners(trips: DataFrame, seconds: int = REACH_SECONDS, units: int = REACH_UNITS) -> DataFrame:
@@ -56,26 +62,26 @@ def possible_partners(trips: DataFrame, seconds: int = REACH_SECONDS, units: int
     their four coordinates at most ``units`` millionths of a degree.  Trips without
     a valid pickup time match none.
     """
-    ensure_checkpoint_dir(trips.sparkSession)
     kept = dated_in_any_year(trips).filter(filters.nonzero()).withColumn("clock", calendar.clock_time("pickup_datetime"))
-    in_units = [(grid.snap(c, DECIMALS) * 10**DECIMALS).cast("bigint").alias(u) for c, u in zip(_COORDINATES, _UNITS, strict=True)]
-    rows = kept.filter("clock is not null").select("key", _seconds(F.col("clock")).alias("time"), *_COORDINATES, *in_units).distinct()
-    several = rows.groupBy("key").agg((F.count(F.lit(1)) > 1).alias("several"))
-    rows = rows.join(several, "key").checkpoint()
-
-    reach = 1.05 * units / 10**DECIMALS  # a little more, as the rounded coordinates are compared
-    axes = (("time", seconds, 2 * seconds), ("pickup_longitude", reach, 4 * reach), ("pickup_latitude", reach, 4 * reach))
-    own = rows.select("*", *(F.floor(F.col(c) / width).alias(at) for at, (c, _, width) in zip(_CELL, axes, strict=True)))
-    entered = rows
-    for at, (c, far, width) in zip(_CELL, axes, strict=True):
-        entered = entered.withColumn(at, F.explode(_cells(F.col(c), far, width)))
-
-    match = (F.col("a.key") != F.col("b.key")) & (F.abs(F.col("a.time") - F.col("b.time")) <= seconds)
-    for at in _CELL:
-        match &= F.col(f"a.{at}") == F.col(f"b.{at}")
+    in_units = [(grid.snap(c, DECIMALS) * 10**DECIMALS).cast("bigint").alias(c) for c in _COORDINATES]
+    rows = kept.filter("clock is not null").select("key", _seconds(F.col("clock")).alias("time"), *in_units, grid.wide_route(_COORDINATES, DECIMALS).alias("wide"))
+    # Rows of a key are brought together once, both to drop copies and to see which keys have several rows.
+    rows = rows.repartition("key").distinct()
+    entered = rows.withColumn("several", F.count(F.lit(1)).over(Window.partitionBy("key")) > 1)
+
+    # Reach and width of a cell.  Wider cells need fewer entries, but more comparisons.
+    axes = {"time": (seconds, 2 * seconds + 1), "pickup_longitude": (units, 4 * units + 1), "pickup_latitude": (units, 4 * units + 1)}
+    for axis, (reach, width) in axes.items():
+        entered = entered.withColumn(f"{axis}_cell", F.explode(_cells(_position(axis), reach, width)))
+
+    match = F.abs(F.col("a.time") - F.col("b.time")) <= seconds
     for c in _COORDINATES:
         match &= _close(c, units)
+    match &= F.col("a.key") != F.col("b.key")
+    for axis, (_, width) in axes.items():
+        halfway = _position(axis, "a.") / 2 + _position(axis, "b.") / 2
+        match &= (F.col(f"a.{axis}_cell") == F.col(f"b.{axis}_cell")) & (F.col(f"a.{axis}_cell") == F.floor(halfway / width))
     again = F.col("a.several") | F.col("b.several")
-    pairs = own.alias("a").join(entered.alias("b"), match).select(F.col("a.key").alias("key"), F.when(again, F.col("b.key")).alias("partner"))
+    pairs = entered.alias("a").join(entered.alias("b"), match).select(F.col("a.key").alias("key"), F.when(again, F.col("b.key")).alias("partner"))
     counts = pairs.groupBy("key").agg(F.count_if(F.col("partner").isNull()).alias("once"), F.count_distinct("partner").alias("again"))
     return counts.select("key", (F.col("once") + F.col("again")).alias("partner_count"))
