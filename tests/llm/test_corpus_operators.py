@@ -210,6 +210,21 @@ def test_range_coder_round_trip_and_checksum():
         decode_ids(bytes(damaged))
 
 
+def test_range_coder_on_regular_frequencies():
+    # Shares that are powers of two make the coder's range fill a whole word exactly.
+    order = np.random.default_rng(1)
+    for ids in (np.arange(4096).repeat(256), np.arange(256).repeat(4096), np.arange(500_000)):
+        ids = order.permutation(ids).astype(np.uint32)
+        assert (decode_ids(encode_ids(ids)) == ids).all()
+
+
+def test_an_id_is_coded_in_one_step(monkeypatch):
+    steps, narrow = [], range_coder._Coder.narrow
+    monkeypatch.setattr(range_coder._Coder, "narrow", lambda *own: steps.append(1) or narrow(*own))
+    encode_ids(np.arange(50_000, dtype=np.uint32))
+    assert len(steps) == range_coder.BLOCK_IDS
+
+
 def test_mixed_orders_need_fewer_bits_than_any_single_one(monkeypatch):
     # Made up: ids that follow a pair, ids that follow a single id, and rare ones.
     chance, ids = random.Random(5), [1, 2]

@@ -1,15 +1,16 @@
 """Adaptive arithmetic coding of token ids in independent blocks.
 
-A block's ids are coded one after the other with probabilities learnt from the
-ids before them in the same block.  Three predictions are mixed: order 2 and
-order 1 each name the id that last followed the same two ids or the same id,
-and order 0 counts how often each digit followed those before it in an id.  For
-every digit their probabilities are added up, weighted by how often each order
-was right so far, and a range coder turns the sum into bits.
-
-Every block starts with an empty model and has its own checksum, so blocks can
-be read and checked one by one.  That also lets numpy code many blocks in step,
-one id of each at a time.
+A block's ids are coded one after the other with mixed probabilities of three
+orders.  Order 2 and order 1 each name the id that last followed the same two
+ids or the same id in the block, and order 0 knows how often each id occurs in
+all blocks.  For every id their probabilities are added up, weighted by how
+often each order was right so far in the block, and a range coder turns the sum
+into bits.
+
+The frequencies of ids stand once before all blocks.  Apart from them every
+block starts with an empty model and has its own checksum, so blocks can be read
+and checked one by one.  That also lets numpy code many blocks in step, one id
+of each at a time.
 """
 
 from __future__ import annotations
@@ -20,64 +21,80 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 2048
-_DIGIT_BITS = 4
+# An id completes one word at most; two more follow at the end.
+_MOST_WORDS = BLOCK_IDS + 4
 _U = np.uint64
 _WORD, _LOW_WORD = _U(32), _U(0xFFFFFFFF)
-_LEAST_RANGE = _U(1 << 24)
-_HEAD = struct.Struct("<4sII")
-_MAGIC = b"TGR2"
+_HEAD = struct.Struct("<4sIII")
+_MAGIC = b"TGR3"
 _CONTEXTS = 1 << 10
 _GUESSING_ORDERS = (2, 1)
 # Those of the guessing orders that have a weight; order 0 always has one.
 _MIXED_ORDERS = _GUESSING_ORDERS
-# Sums of counts stay exact in single precision.
-_MOST_WEIGHT = np.float32(1 << 20)
+# Ids from here on are numbered by rank, so that tables of all ids stay small.
+_MOST_PLAIN_IDS = 1 << 20
+# The weight of order 0 is a whole number of 256ths.
+_WEIGHT_BITS = 8
+# Weights follow the hits after so many ids.
+_STEPS_PER_WEIGHT = 16
+
+
+class _Frequencies:
+    """Order 0: the share of each symbol in ``1 << bits`` slots, in order of the symbols."""
+
+    def __init__(self, counts: np.ndarray):
+        different = int(np.count_nonzero(counts))
+        self.bits = max(min(different.bit_length() + 4, 20), different.bit_length() + 1)
+        slots, self.symbols = 1 << self.bits, len(counts)
+        own = np.where(counts > 0, 1 + counts * (slots - different) // max(int(counts.sum()), 1), 0)
+        own[own.argmax()] += slots - own.sum()
+        # Two symbols that never occur stand for "nothing has followed yet".
+        self.own = np.concatenate([own, [0, 0]])
+        self.before = np.cumsum(self.own) - self.own
+        self.symbol_at = np.append(np.repeat(np.arange(len(own), dtype=np.uint32), own), np.uint32(0))
 
 
 class _Coder:
     """Range coder states of many blocks; writes words when encoding and reads them when decoding."""
 
-    def __init__(self, lanes: int, words: np.ndarray | None = None):
+    def __init__(self, lanes: int, total_bits: int, words: np.ndarray | None = None):
         self.low, self.range = np.zeros(lanes, _U), np.full(lanes, ~_U(0))
         self.at = np.zeros(lanes, np.int64)
+        self.total_bits, self.least_range = _U(total_bits), _U(1 << max(24, total_bits))
+        self.words = np.zeros((lanes, _MOST_WORDS), np.uint32) if words is None else words
         self.decoding = words is not None
-        self.words = words if self.decoding else np.zeros((lanes, 2 * BLOCK_IDS + 8), np.uint32)
         if self.decoding:
             self.code = words[:, 0].astype(_U) << _WORD | words[:, 1]
             self.at += 2
 
-    def code_symbol(self, lanes: np.ndarray, counts: np.ndarray, symbol: np.ndarray | None) -> np.ndarray:
-        """Code one symbol per lane with probabilities in proportion to the counts; returns the symbols.
-
-        Counts are whole numbers, one column per lane.
-        """
-        sums = np.add.accumulate(counts, axis=0)
-        total = sums[-1]
-        low, unit = self.low.take(lanes), self.range.take(lanes) // total.astype(_U)
-        if self.decoding:
-            value = np.minimum(((self.code.take(lanes) - low) // unit).astype(np.float32), total - 1)
-            symbol = np.add.reduce(sums <= value, axis=0, dtype=np.uint8).astype(np.intp)
-        place = symbol * len(lanes) + np.arange(len(lanes))
-        own = counts.take(place)
-        low += unit * (sums.take(place) - own).astype(_U)
-        width = unit * own.astype(_U)
-        same = (low ^ (low + width - _U(1))) >> _WORD == 0
-        tight = ~same & (width < _LEAST_RANGE)
-        if tight.any():  # cut the range where the upper word would change
+    def value(self, lanes: int) -> np.ndarray:
+        """Where the next symbol of the first lanes lies between 0 and the total."""
+        unit = self.range[:lanes] >> self.total_bits
+        value = (self.code[:lanes] - self.low[:lanes]) // unit
+        return np.minimum(value, (_U(1) << self.total_bits) - _U(1)).view(np.int64)
+
+    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
+        """Code one symbol in each of the first lanes, given its part of the total."""
+        low, width = self.low[: len(start)], self.range[: len(start)]
+        width >>= self.total_bits
+        low += width * start.view(_U)
+        width *= size.view(_U)
+        # Whether even the end has the same upper word; so a width that is shifted stays below 64 bits.
+        same = (low ^ (low + width)) <= _LOW_WORD
+        tight = np.flatnonzero((width < self.least_range) & ~same)
+        if len(tight):  # cut the range where the upper word would change
             width[tight] = (_LOW_WORD - (low[tight] & _LOW_WORD)) + _U(1)
-            same |= tight
-        out = np.flatnonzero(same)
-        if len(out):
-            full = lanes[out]
+            same[tight] = True
+        full = np.flatnonzero(same)
+        if len(full):
+            at = self.at[full]
             if self.decoding:
-                self.code[full] = self.code[full] << _WORD | self.words[full, self.at[full]]
+                self.code[full] = self.code[full] << _WORD | self.words[full, at]
             else:
-                self.words[full, self.at[full]] = low[out] >> _WORD
-            self.at[full] += 1
-            low[out] <<= _WORD
-            width[out] <<= _WORD
-        self.low[lanes], self.range[lanes] = low, width
-        return symbol
+                self.words[full, at] = low[full] >> _WORD
+            self.at[full] = at + 1
+            low[full] <<= _WORD
+            width[full] <<= _WORD
 
     def finish(self) -> list[bytes]:
         rows = np.arange(len(self.at))
@@ -89,95 +106,98 @@ class _Coder:
 class _Model:
     """What each block has taught so far; tables hold the rows of all blocks one after the other."""
 
-    def __init__(self, lanes: int, digits: int):
-        self.digits = digits
-        self.follows = [np.zeros(lanes * _CONTEXTS, np.uint32) for _ in _GUESSING_ORDERS]
-        # How often order 2, order 1 and only order 0 were right, without and with both guesses alike.
-        self.hits = np.tile(np.array([1, 1, 8], np.float32), (lanes * 2, 1))
-        # The digits after the third share the counts of the two before them, to save memory.
-        self.contexts = [16 ** min(d, 2) for d in range(digits)]
-        self.counts = [np.ones((lanes * n, 16), np.float32) for n in self.contexts]
-        self.before, self.last = np.zeros(lanes, np.uint32), np.zeros(lanes, np.uint32)
-
-    def code(self, coder: _Coder, lanes: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-        """Code the next id of each lane; returns the ids."""
-        before, last = self.before[: len(lanes)], self.last[: len(lanes)]
-        key = last * np.uint32(40503)
-        places = [lanes * _CONTEXTS + k % np.uint32(_CONTEXTS) for k in (key ^ before * np.uint32(30011), key >> np.uint32(4))]
-        guesses = [follows.take(at) for follows, at in zip(self.follows, places, strict=True)]
-        row = 2 * lanes + (guesses[0] == guesses[1])
-        out, digits = self._mixed(coder, lanes, guesses, self.hits.take(row, axis=0), ids)
-
-        right = np.where(out == guesses[0], 0, np.where(out == guesses[1], 1, 2))
-        self.hits.reshape(-1)[3 * row + right] += 6
-        missed = np.flatnonzero(right == 2)
-        for counts, at in zip(self.counts, digits, strict=True):
-            counts.reshape(-1)[at[missed]] += 8
+    def __init__(self, lanes: int, frequencies: _Frequencies):
+        self.frequencies = frequencies
+        self.lanes = np.arange(lanes)
+        self.follows = [np.full(lanes * _CONTEXTS, frequencies.symbols + i, np.uint32) for i in range(len(_GUESSING_ORDERS))]
+        # How often order 2, order 1 and only order 0 were right: without a guess of order 2, with one, and with both alike.
+        self.hits = np.tile(np.array([1.0, 1.0, 8.0]), (lanes * 3, 1))
+        self.before, self.last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.steps = 0
+
+    def _weigh(self) -> None:
+        """Share the total out among the orders in proportion to their hits, in whole numbers."""
+        second, first = (self.hits[:, i] * (order in _MIXED_ORDERS) for i, order in enumerate(_GUESSING_ORDERS))
+        guessed, most = second + first, 1 << _WEIGHT_BITS
+        plain = np.clip(np.rint(most * self.hits[:, 2] / (guessed + self.hits[:, 2])), 1, most)
+        rest = (most - plain) * (1 << self.frequencies.bits)
+        own = np.floor(rest * second / np.maximum(guessed, 1))
+        self.weights = [w.astype(np.int64) for w in (plain, own, rest - own)]
+
+    def code(self, coder: _Coder, lanes: int, symbols: np.ndarray | None) -> np.ndarray:
+        """Code the next symbol of each of the first lanes; returns the symbols."""
+        if self.steps % _STEPS_PER_WEIGHT == 0:
+            self._weigh()
+        self.steps += 1
+        before, last, own, slots_before = self.before[:lanes], self.last[:lanes], self.frequencies.own, self.frequencies.before
+        key, base = last * 40503, self.lanes[:lanes] * _CONTEXTS
+        places = [base + (k & (_CONTEXTS - 1)) for k in (key ^ before * 30011, key >> 4)]
+        second, first = (follows.take(at).astype(np.int64) for follows, at in zip(self.follows, places, strict=True))
+        row = 3 * self.lanes[:lanes] + (second < self.frequencies.symbols) + (second == first)
+        plain, second_weight, first_weight = (w.take(row) for w in self.weights)
+
+        # A guess's weight comes before the slots that order 0 gives to the same symbol.
+        if symbols is None:
+            value = coder.value(lanes)
+            start = plain * slots_before.take(second) + first_weight * (first < second)
+            value = value - np.minimum(np.maximum(value - start, 0), second_weight)
+            start = plain * slots_before.take(first)
+            value -= np.minimum(np.maximum(value - start, 0), first_weight)
+            symbols = self.frequencies.symbol_at.take((value / plain).astype(np.int64)).astype(np.int64)
+        second_right, first_right = second == symbols, first == symbols
+        start = plain * slots_before.take(symbols) + second_weight * (second < symbols) + first_weight * (first < symbols)
+        coder.narrow(start, plain * own.take(symbols) + second_weight * second_right + first_weight * first_right)
+
+        self.hits.reshape(-1)[3 * row + np.where(second_right, 0, 2 - first_right)] += 6
         for follows, at in zip(self.follows, places, strict=True):
-            follows[at] = out
-        before[:], last[:] = last, out
-        return out
-
-    def _mixed(self, coder: _Coder, lanes: np.ndarray, guesses: list, hits: np.ndarray, ids: np.ndarray | None) -> tuple[np.ndarray, list]:
-        """Code ids digit by digit with the mixed probabilities; returns them and the places of their digits' counts.
-
-        An order's weight is its share of the hits.  After each digit it is
-        multiplied by the probability that the order gave to that digit, so an order
-        that was wrong about an id has no say in the rest of it.
-        """
-        columns, out, places = np.arange(len(lanes)), np.zeros(len(lanes), np.uint32), []
-        # Weights in relation to that of order 0, which allows every digit.
-        weights = [hits[:, i] / hits[:, 2] * np.float32(order in _MIXED_ORDERS) for i, order in enumerate(_GUESSING_ORDERS)]
-        for d, (contexts, table) in enumerate(zip(self.contexts, self.counts, strict=True)):
-            shift = np.uint32(_DIGIT_BITS * (self.digits - 1 - d))
-            row = lanes * contexts + (out & np.uint32(contexts - 1))
-            counts = np.ascontiguousarray(table.take(row, axis=0).T)
-            total = np.add.reduce(counts, axis=0)
-            guessed = [(guess >> shift & np.uint32(15)).astype(np.intp) for guess in guesses]
-            for digit, weight in zip(guessed, weights, strict=True):
-                # Whole numbers, so that sums are exact and reading repeats what writing did.
-                counts.reshape(-1)[digit * len(lanes) + columns] += np.floor(np.minimum(weight * total, _MOST_WEIGHT))
-            digit = coder.code_symbol(lanes, counts, None if ids is None else (ids >> shift & np.uint32(15)).astype(np.intp))
-            places.append(16 * row + digit)
-            rarity = total / table.take(places[-1])
-            weights = [weight * rarity * (own == digit) for weight, own in zip(weights, guessed, strict=True)]
-            out = out << np.uint32(_DIGIT_BITS) | digit.astype(np.uint32)
-        return out, places
+            follows[at] = symbols
+        before[:], last[:] = last, symbols
+        return symbols
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
     """Code unsigned 32-bit ids; the result holds all that ``decode_ids`` needs."""
     ids = np.ascontiguousarray(ids, "<u4")
-    digits = max(1, -(-int(ids.max(initial=0)).bit_length() // _DIGIT_BITS))
-    blocks = -(-len(ids) // BLOCK_IDS)
-    coder, model = _Coder(blocks), _Model(blocks, digits)
-    lanes = np.arange(blocks)
+    names, symbols = np.zeros(0, "<u4"), ids
+    if ids.max(initial=0) >= _MOST_PLAIN_IDS:
+        names, symbols = np.unique(ids, return_inverse=True)
+    counts = np.bincount(symbols, minlength=1)
+    table = zlib.compress(names.tobytes() + counts.astype("<u4").tobytes())
+    blocks, frequencies = -(-len(ids) // BLOCK_IDS), _Frequencies(counts)
+    coder, model = _Coder(blocks, frequencies.bits + _WEIGHT_BITS), _Model(blocks, frequencies)
     for at in range(min(BLOCK_IDS, len(ids))):
-        own = ids[at::BLOCK_IDS]
-        model.code(coder, lanes[: len(own)], own.astype(np.uint32))
+        own = symbols[at::BLOCK_IDS].astype(np.int64)
+        model.code(coder, len(own), own)
     data = coder.finish()
     checks = [(len(x), zlib.crc32(ids[i * BLOCK_IDS : (i + 1) * BLOCK_IDS].tobytes())) for i, x in enumerate(data)]
-    return _HEAD.pack(_MAGIC, len(ids), digits) + np.array(checks, "<u4").tobytes() + b"".join(data)
+    return _HEAD.pack(_MAGIC, len(ids), len(names), len(table)) + table + np.array(checks, "<u4").tobytes() + b"".join(data)
 
 
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids coded by ``encode_ids``; raises ValueError if a block's checksum does not match."""
-    magic, n, digits = _HEAD.unpack_from(data)
+    magic, n, named, table_size = _HEAD.unpack_from(data)
     if magic != _MAGIC:
         raise ValueError("not a block file of token ids")
+    at = _HEAD.size + table_size
+    try:
+        table = np.frombuffer(zlib.decompress(data[_HEAD.size : at]), "<u4")
+    except zlib.error as error:
+        raise ValueError("the frequencies are damaged") from error
+    names, frequencies = table[:named], _Frequencies(table[named:].astype(np.int64))
     blocks = -(-n // BLOCK_IDS)
-    sizes, checks = np.frombuffer(data, "<u4", 2 * blocks, _HEAD.size).reshape(-1, 2).T
-    words = np.zeros((blocks, int(sizes.max(initial=0)) // 4 + 4), np.uint32)
-    at = _HEAD.size + 8 * blocks
+    sizes, checks = np.frombuffer(data, "<u4", 2 * blocks, at).reshape(-1, 2).T
+    words = np.zeros((blocks, _MOST_WORDS), np.uint32)
+    at += 8 * blocks
     for block, size in enumerate(sizes.tolist()):
         words[block, : size // 4] = np.frombuffer(data, "<u4", size // 4, at)
         at += size
-    out, lanes = np.zeros(n, "<u4"), np.arange(blocks)
+    out = np.zeros(n, "<u4")
     if blocks:
-        coder, model = _Coder(blocks, words), _Model(blocks, digits)
+        coder, model = _Coder(blocks, frequencies.bits + _WEIGHT_BITS, words), _Model(blocks, frequencies)
         for at in range(min(BLOCK_IDS, n)):
             own = out[at::BLOCK_IDS]
-            own[:] = model.code(coder, lanes[: len(own)], None)
+            own[:] = model.code(coder, len(own), None)
+    out = names[out] if named else out
     for block, check in enumerate(checks.tolist()):
         if zlib.crc32(out[block * BLOCK_IDS : (block + 1) * BLOCK_IDS].tobytes()) != check:
             raise ValueError(f"block {block} is damaged")
