@@ -9,7 +9,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import xxhash
 
 from tripgrid.llm import byte_bpe, corpus_queries, exact_dedup, line_dedup, multiset_hash, packing, pieces, quality, range_coder, shard_table, simhash_dedup, suffix_dedup, token_files
@@ -181,6 +183,35 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, empty, tokenizers):
     assert byte_bpe.merge_piece(b"a" * 5000, ranks) == codec.encode_ordinary("a" * 5000)
 
 
+def test_texts_split_together_equal_the_pattern_on_each():
+    # Made up: apostrophes, white space and letters of many kinds in every order, also across the ends of texts.
+    chance = random.Random(7)
+    signs = [*"''''sstmdrevllé漢٣1.🙂!ß", *" " * 6, "\n", "\t", "\xa0", "\x1c", " ", "\x00", "́", "ѥ"]
+    for n in (0, 1, 20_000):
+        texts = ["".join(chance.choices(signs, k=chance.randint(0, 12))) for _ in range(n)]
+        found, before = pieces.split_texts(texts)
+        found = [piece.decode() for piece in found.to_pylist()]
+        assert [found[a:b] for a, b in zip(before, before[1:])] == [regex.findall(pieces.SPLIT_PATTERN, text) for text in texts]
+
+
+def test_a_repeated_piece_is_looked_up_once(monkeypatch):
+    looked_up, look_up = [], pieces.PieceCache._look_up
+    monkeypatch.setattr(pieces.PieceCache, "_look_up", lambda cache, own: looked_up.extend(own) or look_up(cache, own))
+    cache = pieces.PieceCache(lambda new: pa.array(new, pa.large_binary()))
+    texts = ["one two one" + " two one" * 1000, "", " two"]
+    assert list(cache.encode_all(texts)) == [text.encode() for text in texts]
+    assert sorted(looked_up) == [b" one", b" two", b"one"]
+
+
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(pieces, "_groups", lambda texts: ([text] for text in texts))
+    encoded = []
+    cache = pieces.PieceCache(lambda new: encoded.append(new) or pa.array(new, pa.large_binary()), most=2)
+    texts = ["a b c", "b b c", "a b", "a"]
+    assert list(cache.encode_all(texts)) == [text.encode() for text in texts]
+    assert encoded == [[b"a", b" b", b" c"], [b"b"], [b"a"], []]
+
+
 def _ids(text: str, tokenizers: str) -> bytes:
     from tokenizers import Tokenizer
 

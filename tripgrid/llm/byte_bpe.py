@@ -86,7 +86,10 @@ class ByteBpe:
     """Encoder and decoder for one rank file."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._cache = PieceCache(lambda pieces: (array("I", merge_piece(piece.encode(), ranks)).tobytes() for piece in pieces))
+        def encode(pieces: list[bytes]) -> pa.LargeBinaryArray:
+            return pa.array((array("I", merge_piece(piece, ranks)).tobytes() for piece in pieces), pa.large_binary())
+
+        self._cache = PieceCache(encode)
         self._tokens = {rank: token for token, rank in ranks.items()}
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:

@@ -81,8 +81,8 @@ class _Coder:
         width *= size.view(_U)
         # Whether even the end has the same upper word; so a width that is shifted stays below 64 bits.
         same = (low ^ (low + width)) <= _LOW_WORD
-        tight = np.flatnonzero((width < self.least_range) & ~same)
-        if len(tight):  # cut the range where the upper word would change
+        tight = (width < self.least_range) & ~same
+        if tight.any():  # cut the range where the upper word would change
             width[tight] = (_LOW_WORD - (low[tight] & _LOW_WORD)) + _U(1)
             same[tight] = True
         full = np.flatnonzero(same)
@@ -109,7 +109,9 @@ class _Model:
     def __init__(self, lanes: int, frequencies: _Frequencies):
         self.frequencies = frequencies
         self.lanes = np.arange(lanes)
-        self.follows = [np.full(lanes * _CONTEXTS, frequencies.symbols + i, np.uint32) for i in range(len(_GUESSING_ORDERS))]
+        # As few bytes per symbol as will do, so that more of the tables stays in the processor's cache.
+        kind = np.min_scalar_type(frequencies.symbols + len(_GUESSING_ORDERS))
+        self.follows = [np.full(lanes * _CONTEXTS, frequencies.symbols + i, kind) for i in range(len(_GUESSING_ORDERS))]
         # How often order 2, order 1 and only order 0 were right: without a guess of order 2, with one, and with both alike.
         self.hits = np.tile(np.array([1.0, 1.0, 8.0]), (lanes * 3, 1))
         self.before, self.last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
@@ -148,7 +150,8 @@ class _Model:
         start = plain * slots_before.take(symbols) + second_weight * (second < symbols) + first_weight * (first < symbols)
         coder.narrow(start, plain * own.take(symbols) + second_weight * second_right + first_weight * first_right)
 
-        self.hits.reshape(-1)[3 * row + np.where(second_right, 0, 2 - first_right)] += 6
+        right = (np.uint8(2) - first_right.view(np.uint8)) * (~second_right).view(np.uint8)
+        self.hits.reshape(-1)[3 * row + right] += 6
         for follows, at in zip(self.follows, places, strict=True):
             follows[at] = symbols
         before[:], last[:] = last, symbols
